@@ -96,8 +96,14 @@ def upsert(
     schema: T.StructType,
     key: list[str],
     partitions: list[str],
+    version: list[str] | None = None,
 ) -> None:
-    """Merge ``new_rows`` into the history at ``path`` (see the module doc)."""
+    """Merge ``new_rows`` into the history at ``path`` (see the module doc).
+
+    ``version`` names the columns whose largest value wins within a key
+    (``run_timestamp`` by default); new rows win a tie.
+    """
+    version = version or ["run_timestamp"]
     cols = schema.fieldNames()
     new = new_rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).withColumn("_new", F.lit(1))
     staging = f"{path.rstrip('/')}/_staging_{uuid.uuid4().hex}"
@@ -116,7 +122,10 @@ def upsert(
             merged = old.unionByName(new)
         else:
             merged = new
-        latest = latest_versions(merged, key, ["run_timestamp", "_new"]).select(*cols)
+        latest = latest_versions(merged, key, [*version, "_new"]).select(*cols)
+        if not path_exists(spark, path):
+            latest.repartition(*partitions).write.mode("overwrite").partitionBy(*partitions).parquet(path)
+            return
         latest.repartition(*partitions).write.mode("overwrite").partitionBy(*partitions).parquet(staging)
         staged = read_partitioned(spark, staging, schema)
         (

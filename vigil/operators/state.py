@@ -45,6 +45,7 @@ SUMMARY_SCHEMA = T.StructType(
         T.StructField("sum", T.DoubleType()),
         T.StructField("min", T.DoubleType()),
         T.StructField("max", T.DoubleType()),
+        T.StructField("matches", T.LongType()),
         T.StructField("data_date", T.StringType()),
     ]
 )
@@ -58,7 +59,7 @@ FREQUENCY_SCHEMA = T.StructType(
         T.StructField("data_date", T.StringType()),
     ]
 )
-SUMMARY_COLUMNS = ["data_date", "instance", "rows", "non_null", "sum", "min", "max"]
+SUMMARY_COLUMNS = ["data_date", "instance", "rows", "non_null", "sum", "min", "max", "matches"]
 
 
 def _numeric(dtype: T.DataType) -> bool:
@@ -73,20 +74,20 @@ def _exact_sum(col, dtype: T.DataType):
     return F.sum(col.cast("double"))
 
 
-def state_summary(spark: SparkSession, labelled: DataFrame, periods: DataFrame, columns: list[str]) -> DataFrame:
-    """Per planned period and column: rows, non-null values, sum, min, max.
-
-    One wide aggregation; planned periods without rows get rows 0.
-    """
-    schema = labelled.schema
+def summary_aggregates(schema: T.StructType, columns: list[str], predicates: list[str] = ()) -> tuple[list, list]:
+    """``(aggregates, structs)``: the wide per-period aggregates of a summary
+    and the structs that unpivot one aggregated row into summary rows."""
+    none_double = F.lit(None).cast("double")
+    none_long = F.lit(None).cast("bigint")
     exprs = [F.count(F.lit(1)).alias("n_rows")]
     structs = [
         F.struct(
             F.lit("*").alias("instance"),
             F.col("n_rows").alias("non_null"),
-            F.lit(None).cast("double").alias("sum"),
-            F.lit(None).cast("double").alias("min"),
-            F.lit(None).cast("double").alias("max"),
+            none_double.alias("sum"),
+            none_double.alias("min"),
+            none_double.alias("max"),
+            none_long.alias("matches"),
         )
     ]
     for i, c in enumerate(columns):
@@ -99,40 +100,61 @@ def state_summary(spark: SparkSession, labelled: DataFrame, periods: DataFrame,
                 F.min(col).cast("double").alias(f"lo{i}"),
                 F.max(col).cast("double").alias(f"hi{i}"),
             ]
-            structs.append(
-                F.struct(
-                    F.lit(c).alias("instance"),
-                    F.col(f"nn{i}").alias("non_null"),
-                    F.col(f"s{i}").alias("sum"),
-                    F.col(f"lo{i}").alias("min"),
-                    F.col(f"hi{i}").alias("max"),
-                )
-            )
+            s_, lo, hi = F.col(f"s{i}"), F.col(f"lo{i}"), F.col(f"hi{i}")
         else:
-            structs.append(
-                F.struct(
-                    F.lit(c).alias("instance"),
-                    F.col(f"nn{i}").alias("non_null"),
-                    F.lit(None).cast("double").alias("sum"),
-                    F.lit(None).cast("double").alias("min"),
-                    F.lit(None).cast("double").alias("max"),
-                )
+            s_, lo, hi = none_double, none_double, none_double
+        structs.append(
+            F.struct(
+                F.lit(c).alias("instance"),
+                F.col(f"nn{i}").alias("non_null"),
+                s_.alias("sum"),
+                lo.alias("min"),
+                hi.alias("max"),
+                none_long.alias("matches"),
             )
-    wide = labelled.groupBy("data_date").agg(*exprs)
-    long = wide.select("data_date", F.col("n_rows").alias("rows"), F.inline(F.array(*structs)))
-    instances = ["*"] + list(columns)
-    planned = periods.select(
-        "data_date", F.explode(F.array(*[F.lit(i) for i in instances])).alias("instance")
-    )
+        )
+    for j, p in enumerate(predicates):
+        exprs.append(F.count_if(F.expr(p)).alias(f"pm{j}"))
+        structs.append(
+            F.struct(
+                F.lit(p).alias("instance"),
+                none_long.alias("non_null"),
+                none_double.alias("sum"),
+                none_double.alias("min"),
+                none_double.alias("max"),
+                F.col(f"pm{j}").alias("matches"),
+            )
+        )
+    return exprs, structs
+
+
+def unpivot_summary(wide: DataFrame, structs: list) -> DataFrame:
+    return wide.select("data_date", F.col("n_rows").alias("rows"), F.inline(F.array(*structs)))
+
+
+def state_summary(
+    spark: SparkSession, labelled: DataFrame, periods: DataFrame, columns: list[str], predicates: list[str] = ()
+) -> DataFrame:
+    """Per planned period and column (or predicate): rows, non-null values,
+    sum, min, max (and matching rows for a predicate).
+
+    One wide aggregation; planned periods without rows get rows 0.
+    """
+    exprs, structs = summary_aggregates(labelled.schema, columns, predicates)
+    long = unpivot_summary(labelled.groupBy("data_date").agg(*exprs), structs)
+    instances = ["*"] + list(columns) + list(predicates)
+    planned = periods.select("data_date", F.explode(F.array(*[F.lit(i) for i in instances])).alias("instance"))
     out = planned.join(long, ["data_date", "instance"], "left")
+    is_pred = F.col("instance").isin(*predicates) if predicates else F.lit(False)
     return out.select(
         "data_date",
         "instance",
         F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
-        F.coalesce("non_null", F.lit(0)).cast("bigint").alias("non_null"),
+        F.when(is_pred, F.lit(None)).otherwise(F.coalesce("non_null", F.lit(0))).cast("bigint").alias("non_null"),
         "sum",
         "min",
         "max",
+        F.when(is_pred, F.coalesce("matches", F.lit(0))).cast("bigint").alias("matches"),
     )
 
 
@@ -146,15 +168,28 @@ def state_paths(root: str) -> tuple[str, str]:
 
 
 def write_state(
-    spark: SparkSession, labelled: DataFrame, periods: DataFrame, columns: list[str], root: str
+    spark: SparkSession,
+    labelled: DataFrame,
+    periods: DataFrame,
+    columns: list[str],
+    root: str,
+    predicates: list[str] = (),
+    frequency_columns: list[str] | None = None,
 ) -> None:
-    """Write (or replace) the state of every planned period under ``root``."""
+    """Write (or replace) the state of every planned period under ``root``.
+
+    ``frequency_columns`` (default: all ``columns``) get per-value counts.
+    """
     summary_path, frequency_path = state_paths(root)
-    summary = state_summary(spark, labelled, periods, columns)
+    summary = state_summary(spark, labelled, periods, columns, predicates)
     summary.select(*[f.name for f in SUMMARY_SCHEMA.fields]).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("data_date").parquet(summary_path)
-    freq = state_frequency(labelled, columns).select(*[f.name for f in FREQUENCY_SCHEMA.fields])
+    freq_cols = list(columns if frequency_columns is None else frequency_columns)
+    if freq_cols:
+        freq = state_frequency(labelled, freq_cols).select(*[f.name for f in FREQUENCY_SCHEMA.fields])
+    else:
+        freq = spark.createDataFrame([], FREQUENCY_SCHEMA)
     write_with_placeholders(freq, periods.select("data_date"), frequency_path)
 
 
@@ -194,6 +229,7 @@ def metrics_from_state(
         F.sum("sum").alias("sum"),
         F.min("min").alias("min"),
         F.max("max").alias("max"),
+        F.sum("matches").alias("matches"),
     )
     n_rows = s.where(F.col("instance") == "*").select("data_date", F.col("rows").alias("N"))
     s = s.join(n_rows, "data_date")
@@ -207,11 +243,17 @@ def metrics_from_state(
                 F.struct(F.lit("Minimum").alias("name"), F.col("instance"), F.col("min").alias("value")),
                 F.struct(F.lit("Maximum").alias("name"), F.col("instance"), F.col("max").alias("value")),
                 F.struct(F.lit("Mean").alias("name"), F.col("instance"), F.try_divide(F.col("sum"), F.col("non_null")).cast("double").alias("value")),
+                F.struct(F.lit("ComplianceCount").alias("name"), F.col("instance"), F.col("matches").cast("double").alias("value")),
+                F.struct(F.lit("Compliance").alias("name"), F.col("instance"), F.try_divide(F.col("matches"), F.col("N")).cast("double").alias("value")),
             )
         ),
     )
     f = to_period(freq).groupBy("data_date", "instance", *VALUE_SLOTS).agg(F.sum("count").alias("count"))
     freq_long = frequency_metrics_long(frequency_summary(f, ["data_date"]), ["data_date"])
+    # The exact distinct count stands in for an estimate: state keeps every
+    # distinct value, so no sketch is needed.
+    exact_distinct = freq_long.where(F.col("name") == "CountDistinct").withColumn("name", F.lit("ApproxCountDistinct"))
+    freq_long = freq_long.unionByName(exact_distinct)
     computed = plain.unionByName(freq_long)
     out = skeleton(plan.frame(spark), [MetricRequest(r.name, r.instance) for r in requests]).join(
         computed, ["data_date", "name", "instance"], "left"

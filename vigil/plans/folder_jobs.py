@@ -508,7 +508,7 @@ def write_profile_state(spark, data_dir):
     root = f"{new_workspace(spark, 'state')}/order_fact"
     write_state(spark, plan.assign(orders), plan.frame(spark), STATE_COLUMNS, root)
     summary, _ = read_state(spark, root)
-    return summary.where(F.col("instance") != "*")
+    return summary.where(F.col("instance") != "*").drop("matches")
 
 
 def incremental_profile_from_state(spark, data_dir):
@@ -519,7 +519,8 @@ def incremental_profile_from_state(spark, data_dir):
     requests = profile_requests(profile, orders.schema)
     columns = sorted({r.instance for r in requests if r.name != "Size"})
     root = f"{new_workspace(spark, 'state')}/order_fact"
-    write_state(spark, day_plan.assign(orders), day_plan.frame(spark), columns, root)
+    freq_columns = sorted({r.instance for r in requests if r.is_frequency})
+    write_state(spark, day_plan.assign(orders), day_plan.frame(spark), columns, root, frequency_columns=freq_columns)
     summary, freq = read_state(spark, root)
     month_plan = plan_periods(PeriodSpec("monthly", "2024-01", "2024-04", "createdts"), AS_OF)
     return metrics_from_state(spark, summary, freq, month_plan, requests)

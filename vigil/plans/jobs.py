@@ -130,8 +130,10 @@ def profile_metrics(
         labelled_rows = plan.assign(source)
     if storage is not None and storage.state_root:
         columns = sorted({r.instance for r in requests if r.name != "Size"})
+        # Per-value counts only for columns whose metrics need them.
+        freq_columns = sorted({r.instance for r in requests if r.is_frequency})
         folder = state_folder(storage.state_root, profile)
-        write_state(spark, labelled_rows, periods, columns, folder)
+        write_state(spark, labelled_rows, periods, columns, folder, frequency_columns=freq_columns)
         summary, freq = read_state(spark, folder)
         metrics = metrics_from_state(spark, _planned(summary, plan), _planned(freq, plan), plan, requests)
     else:
