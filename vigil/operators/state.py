@@ -237,7 +237,12 @@ def metrics_from_state(
         "data_date",
         F.inline(
             F.array(
-                F.struct(F.lit("Size").alias("name"), F.lit("*").alias("instance"), F.col("N").cast("double").alias("value")),
+                # Size once per period, from the row-count instance.
+                F.struct(
+                    F.when(F.col("instance") == "*", F.lit("Size")).alias("name"),
+                    F.lit("*").alias("instance"),
+                    F.col("N").cast("double").alias("value"),
+                ),
                 F.struct(F.lit("Completeness").alias("name"), F.col("instance"), F.try_divide(F.col("non_null"), F.col("N")).cast("double").alias("value")),
                 F.struct(F.lit("Sum").alias("name"), F.col("instance"), F.col("sum").alias("value")),
                 F.struct(F.lit("Minimum").alias("name"), F.col("instance"), F.col("min").alias("value")),
@@ -248,6 +253,7 @@ def metrics_from_state(
             )
         ),
     )
+    plain = plain.where(F.col("name").isNotNull())
     f = to_period(freq).groupBy("data_date", "instance", *VALUE_SLOTS).agg(F.sum("count").alias("count"))
     freq_long = frequency_metrics_long(frequency_summary(f, ["data_date"]), ["data_date"])
     # The exact distinct count stands in for an estimate: state keeps every
