@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigil.functions.labels import constraint_label
+from vigil.functions.sizing import broadcast_if_bounded
 from vigil.functions.predicates import compare, is_valid_number
 from vigil.model import COMPARE_OPS, Check, Constraint
 from vigil.operators.metrics import MetricRequest, compute_metrics, request_problem
@@ -190,7 +191,9 @@ def evaluate_constraints(
         kwargs = {} if approx_rsd is None else {"approx_rsd": approx_rsd}
         metrics = compute_metrics(spark, df, plan, requests, **kwargs)
     skeleton = constraint_skeleton(plan.frame(spark), rows)
-    joined = skeleton.join(metrics, ["data_date", "name", "instance"], "left")
+    # At most one metric row per period and request: a bound fixed by the plan.
+    bound = len(plan.periods) * max(1, len(requests))
+    joined = skeleton.join(broadcast_if_bounded(metrics, bound), ["data_date", "name", "instance"], "left")
     observed = F.when(F.col("problem").isNull(), F.col("value"))
     status, message = verdict_columns(observed, F.col("ctype"), F.col("op"), F.col("threshold"), F.col("problem"))
     verdicts = joined.select(

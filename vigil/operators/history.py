@@ -9,8 +9,9 @@ data_date, profile_name|check)``.  An upsert:
 3. unions old and new rows and keeps the newest version of every key with a
    hash aggregation (``max_by`` over ``(run_timestamp, is_new)``, so new rows
    win a tie and exact repeats collapse),
-4. writes the merged partitions to a staging folder beside the history and
-   then swaps them in with dynamic partition overwrite.
+4. writes the merged partitions back with dynamic partition overwrite: task
+   output is staged and the touched partitions are swapped in at job commit,
+   after every read of the old rows has finished.
 
 Rows of untouched partitions are never read or rewritten.  The upsert is
 idempotent: rerunning it, or finishing it after a crash, leaves one row per
@@ -19,13 +20,12 @@ key.  It assumes one writer at a time.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vigil.sources.files import path_exists, read_partitioned, remove_own_folder
+from vigil.functions.sizing import broadcast_if_bounded
+from vigil.sources.files import path_exists, read_partitioned
 
 METRICS_HISTORY_SCHEMA = T.StructType(
     [
@@ -63,9 +63,6 @@ RESULTS_HISTORY_SCHEMA = T.StructType(
 RESULTS_KEY = ["check", "constraint_id", "data_date", "input_source", "table_name"]
 RESULTS_PARTITIONS = ["input_source", "table_name", "data_date", "check"]
 
-# Touched partitions are broadcast into the semi-join below this count.
-TOUCHED_BROADCAST_ROWS = 100_000
-
 
 def latest_versions(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
     """One row per key: the one that is largest in ``order``.
@@ -97,54 +94,49 @@ def upsert(
     key: list[str],
     partitions: list[str],
     version: list[str] | None = None,
+    max_partitions: int | None = None,
 ) -> None:
     """Merge ``new_rows`` into the history at ``path`` (see the module doc).
 
     ``version`` names the columns whose largest value wins within a key
-    (``run_timestamp`` by default); new rows win a tie.
+    (``run_timestamp`` by default); new rows win a tie.  ``max_partitions``,
+    when the caller knows it (a job writes one partition per period), bounds
+    the touched partitions without a counting pass over ``new_rows``.
     """
     version = version or ["run_timestamp"]
     cols = schema.fieldNames()
     new = new_rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).withColumn("_new", F.lit(1))
-    staging = f"{path.rstrip('/')}/_staging_{uuid.uuid4().hex}"
-    try:
-        if path_exists(spark, path):
-            touched = new.select(*partitions).distinct()
-            n_touched = touched.count()
-            if n_touched <= TOUCHED_BROADCAST_ROWS:
-                touched = F.broadcast(touched)
-            old = (
-                read_history(spark, path, schema)
-                .join(touched, partitions, "left_semi")
-                .select(*cols)
-                .withColumn("_new", F.lit(0))
-            )
-            merged = old.unionByName(new)
-        else:
-            merged = new
-        latest = latest_versions(merged, key, [*version, "_new"]).select(*cols)
-        if not path_exists(spark, path):
-            latest.repartition(*partitions).write.mode("overwrite").partitionBy(*partitions).parquet(path)
-            return
-        latest.repartition(*partitions).write.mode("overwrite").partitionBy(*partitions).parquet(staging)
-        staged = read_partitioned(spark, staging, schema)
-        (
-            staged.repartition(*partitions)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partitions)
-            .parquet(path)
-        )
-    finally:
-        remove_own_folder(spark, staging)
-
-
-def upsert_metrics(spark: SparkSession, rows: DataFrame, path: str) -> None:
-    upsert(spark, rows, path, METRICS_HISTORY_SCHEMA, METRICS_KEY, METRICS_PARTITIONS)
-
-
-def upsert_results(spark: SparkSession, rows: DataFrame, path: str) -> None:
-    upsert(spark, rows, path, RESULTS_HISTORY_SCHEMA, RESULTS_KEY, RESULTS_PARTITIONS)
+    if not path_exists(spark, path):
+        latest = latest_versions(new, key, [*version, "_new"]).select(*cols)
+        latest.repartition(*partitions).write.mode("overwrite").partitionBy(*partitions).parquet(path)
+        return
+    touched = new.select(*partitions).distinct()
+    bound = touched.count() if max_partitions is None else max_partitions
+    touched = broadcast_if_bounded(touched, bound)
+    old = (
+        read_history(spark, path, schema)
+        .join(touched, partitions, "left_semi")
+        .select(*cols)
+        .withColumn("_new", F.lit(0))
+    )
+    latest = latest_versions(old.unionByName(new), key, [*version, "_new"]).select(*cols)
+    # Dynamic overwrite stages every task's output and swaps the touched
+    # partitions in at job commit, after all reads of the old rows are done.
+    (
+        latest.repartition(*partitions)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partitions)
+        .parquet(path)
+    )
+
+
+def upsert_metrics(spark: SparkSession, rows: DataFrame, path: str, max_partitions: int | None = None) -> None:
+    upsert(spark, rows, path, METRICS_HISTORY_SCHEMA, METRICS_KEY, METRICS_PARTITIONS, max_partitions=max_partitions)
+
+
+def upsert_results(spark: SparkSession, rows: DataFrame, path: str, max_partitions: int | None = None) -> None:
+    upsert(spark, rows, path, RESULTS_HISTORY_SCHEMA, RESULTS_KEY, RESULTS_PARTITIONS, max_partitions=max_partitions)
 
 
 def read_metrics_history(spark: SparkSession, path: str) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vigil.functions.sizing import broadcast_if_bounded
 from vigil.model import CONSTRAINT_METRICS, FREQUENCY_METRICS, NUMERIC_METRICS, PROFILE_METRICS
 from vigil.operators.periods import PeriodPlan
 
@@ -287,7 +288,10 @@ def compute_metrics(
         computed = computed.unionByName(p)
     # The skeleton has one row per period and request, a size fixed by the
     # plan; the computed side is at most that large.
-    out = skeleton(periods, requests).join(computed, ["data_date", "name", "instance"], "left")
+    bound = len(plan.periods) * len(requests)
+    out = skeleton(periods, requests).join(
+        broadcast_if_bounded(computed, bound), ["data_date", "name", "instance"], "left"
+    )
     value = F.when(F.col("name").isin(*COUNT_METRICS), F.coalesce(F.col("value"), F.lit(0.0))).otherwise(
         F.col("value")
     )

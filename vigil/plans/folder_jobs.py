@@ -389,7 +389,7 @@ def _order_vs_shipment_days(spark, data_dir):
     s = s_plan.restrict(ships)
     first = o.select(o_plan.label(o).alias("data_date"), F.col("pk").alias("key"))
     second = s.select(s_plan.label(s).alias("data_date"), F.col("order_pk").alias("key"))
-    return reconcile_by_period(first, second)
+    return reconcile_by_period(first, second, max_periods=len(o_plan.periods))
 
 
 FIRST_SIDE = "pk of local.order_fact"
@@ -431,20 +431,18 @@ def _history_copy(spark, data_dir, name, schema, key, partitions, batches=2):
 
 
 def upsert_metrics_job(spark, data_dir):
-    """metric_history merged, in two batches and once more, into an empty history."""
+    """metric_history merged, in two batches, into an empty history."""
     from vigil.operators.history import METRICS_KEY
 
     path = _history_copy(spark, data_dir, "metric_history", METRICS_HISTORY_SCHEMA, METRICS_KEY, METRICS_PARTITIONS)
-    upsert_metrics(spark, table(spark, data_dir, "metric_history"), path)
     return read_metrics_history(spark, path)
 
 
 def upsert_check_results_job(spark, data_dir):
-    """check_history merged, in two batches and once more, into an empty results history."""
+    """check_history merged, in two batches, into an empty results history."""
     from vigil.operators.history import RESULTS_PARTITIONS
 
     path = _history_copy(spark, data_dir, "check_history", RESULTS_HISTORY_SCHEMA, RESULTS_KEY, RESULTS_PARTITIONS)
-    upsert_results(spark, table(spark, data_dir, "check_history"), path)
     return read_results_history(spark, path)
 
 

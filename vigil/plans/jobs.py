@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.functions.dates import resolve_rule_date
+from vigil.functions.sizing import broadcast_if_bounded
 from vigil.model import Check, MetricRef, Profile, Suite
 from vigil.operators.annotate import annotate_check_results, annotate_metrics, union_check_results
 from vigil.operators.checks import evaluate_constraints
@@ -155,7 +156,8 @@ def run_profile(
     rows = annotate_metrics(
         metrics, run_timestamp, profile.profile_name, profile.input_source, profile.table_name, profile.description
     )
-    upsert_metrics(spark, rows, storage.metrics_path)
+    # One history partition per period of this profile.
+    upsert_metrics(spark, rows, storage.metrics_path, max_partitions=len(plan.periods))
     if storage.metrics_table:
         publish_partitions(
             spark,
@@ -257,10 +259,11 @@ def reconcile_failed_comparisons(
         if pinned is not None:
             failed = failed.select(F.lit(pinned.isoformat()).alias("data_date")).distinct()
         # Failed dates are at most the planned periods of the check.
-        failed = F.broadcast(failed)
+        n_periods = len(plan_periods(check.period, as_of).periods)
+        failed = broadcast_if_bounded(failed, n_periods)
         f_rows = first.join(failed, "data_date", "left_semi")
         s_rows = second.join(failed, "data_date", "left_semi")
-        mism, counts = reconcile_by_period(f_rows, s_rows)
+        mism, counts = reconcile_by_period(f_rows, s_rows, max_periods=n_periods)
         folder = f"{export_root.rstrip('/')}/{rule.first.table_name}/{rule.second.table_name}/{rule.first.instance}/{rule.second.instance}"
         export_mismatch_csv(mism.select("data_date", "key", "side"), folder, ["data_date"])
         alert = mismatch_alerts(
@@ -313,7 +316,8 @@ def run_check(
     if metrics_history is None:
         metrics_history = read_metrics_history(spark, storage.metrics_path)
     plan, results, rule_verdicts = check_results(spark, check, source, metrics_history, as_of, run_timestamp)
-    upsert_results(spark, results, storage.results_path)
+    # One results partition per period of this check.
+    upsert_results(spark, results, storage.results_path, max_partitions=len(plan.periods))
     stored = stored_check_rows(spark, storage.results_path, check, plan)
     if storage.results_table:
         publish_partitions(
