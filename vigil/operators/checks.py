@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vigil.functions.frames import inline_rows
 from vigil.functions.labels import constraint_label
 from vigil.functions.sizing import broadcast_if_bounded
 from vigil.functions.predicates import compare, is_valid_number
@@ -125,18 +126,7 @@ def constraint_skeleton(periods: DataFrame, rows: list[tuple]) -> DataFrame:
 
     Periods x constraints is fixed by configuration and small.
     """
-    fields = _CONSTRAINT_SCHEMA.fields
-    return periods.select(
-        "data_date",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(r, fields)])
-                    for r in rows
-                ]
-            )
-        ),
-    )
+    return periods.select("data_date", inline_rows(rows, _CONSTRAINT_SCHEMA))
 
 
 def verdict_columns(observed: Column, ctype: Column, op: Column, threshold: Column, problem: Column) -> tuple[Column, Column]:

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vigil.functions.frames import inline_rows
 from vigil.functions.sizing import broadcast_if_bounded
 from vigil.model import CONSTRAINT_METRICS, FREQUENCY_METRICS, NUMERIC_METRICS, PROFILE_METRICS
 from vigil.operators.periods import PeriodPlan
@@ -222,19 +223,12 @@ def _unpivot_wide(wide: DataFrame, aliases: list[tuple[str, MetricRequest]]) ->
     )
 
 
+_REQUEST_SCHEMA = T.StructType([T.StructField("name", T.StringType()), T.StructField("instance", T.StringType())])
+
+
 def skeleton(periods: DataFrame, requests: list[MetricRequest]) -> DataFrame:
     """Every requested metric for every planned period."""
-    return periods.select(
-        "data_date",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(r.name).alias("name"), F.lit(r.instance).alias("instance"))
-                    for r in requests
-                ]
-            )
-        ),
-    )
+    return periods.select("data_date", inline_rows([(r.name, r.instance) for r in requests], _REQUEST_SCHEMA))
 
 
 def dedupe(requests) -> list[MetricRequest]:

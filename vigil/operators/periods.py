@@ -27,6 +27,7 @@ from vigil.functions.dates import (
     resolve_token,
     year_start,
 )
+from vigil.functions.frames import literal_frame
 from vigil.functions.predicates import bound_literal, period_filter, period_time_column
 from vigil.model import PeriodSpec
 
@@ -68,8 +69,15 @@ class PeriodPlan:
 
     def frame(self, spark: SparkSession) -> DataFrame:
         """The period table: ``data_date, period_start, period_end``."""
-        rows = [(p.data_date, p.start, p.end) for p in self.periods]
-        return spark.createDataFrame(rows, PERIOD_SCHEMA)
+        rows = [
+            (
+                p.data_date,
+                None if p.start is None else p.start.strftime("%Y-%m-%d %H:%M:%S"),
+                None if p.end is None else p.end.strftime("%Y-%m-%d %H:%M:%S"),
+            )
+            for p in self.periods
+        ]
+        return literal_frame(spark, rows, PERIOD_SCHEMA)
 
     def restrict(self, df: DataFrame) -> DataFrame:
         """Keep the rows of the planned range (pushed down to the scan)."""

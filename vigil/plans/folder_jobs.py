@@ -228,7 +228,9 @@ def scan_parquet_period(spark, data_dir):
 def scan_catalog_table(spark, data_dir):
     """February 2024 of shipment_fact through the catalog, on its raw time text."""
     ws = new_workspace(spark, "catalog")
-    name = register_table(spark, table(spark, data_dir, "shipment_fact"), f"{ws}/shipment_fact", "shipment_fact_raw")
+    name = register_table(
+        spark, table(spark, data_dir, "shipment_fact"), f"{ws}/shipment_fact", "shipment_fact_" + ws.rsplit("-", 1)[-1]
+    )
     return catalog_period_scan(spark, name, "shipped_at_text", datetime(2024, 2, 1), datetime(2024, 3, 1))
 
 

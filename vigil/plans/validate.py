@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vigil.functions.frames import literal_frame
 from vigil.model import COMPARE_OPS, CONSTRAINT_TYPES, NUMERIC_METRICS, PROFILE_METRICS, RUN_TYPES
 
 COLUMN_TYPES = ("iscomplete", "isunique", "hassum", "hascompleteness", "hasapproxcountdistinct")
@@ -25,7 +26,14 @@ def known_columns(spark, schemas: Mapping[str, T.StructType]) -> DataFrame:
         for table, schema in schemas.items()
         for f in schema.fields
     ]
-    return spark.createDataFrame(rows, "table_name string, column string, is_numeric boolean")
+    schema = T.StructType(
+        [
+            T.StructField("table_name", T.StringType()),
+            T.StructField("column", T.StringType()),
+            T.StructField("is_numeric", T.BooleanType()),
+        ]
+    )
+    return literal_frame(spark, rows, schema)
 
 
 def _reasons(*pairs: tuple[Column, str]) -> Column:
