@@ -35,7 +35,12 @@ from vigil.operators.history import (
 from vigil.operators.metric_rules import evaluate_rules
 from vigil.operators.metrics import MetricRequest, compute_metrics, request_problem
 from vigil.operators.periods import PeriodPlan, plan_periods
-from vigil.operators.reconcile import export_mismatch_csv, mismatch_alerts, reconcile_by_period
+from vigil.operators.reconcile import (
+    export_mismatch_csv,
+    mismatch_alerts,
+    reconcile_by_period,
+    uniqueness_alerts,
+)
 from vigil.operators.snapshot import read_snapshot, write_snapshot
 from vigil.operators.state import metrics_from_state, read_state, write_state
 
@@ -307,8 +312,8 @@ def run_check(
 ) -> DataFrame:
     """Check a table: verdicts of its constraints and metric rules per period,
     merged into the results history and published; failed ``=`` comparisons
-    are reconciled when the compared tables are given.  Returns this run's
-    rows as stored.
+    are reconciled when the compared tables are given, and failed uniqueness
+    constraints raise alert rows.  Returns this run's rows as stored.
 
     Metric rules read ``metrics_history`` when given, else the history at
     ``storage.metrics_path``.
@@ -335,6 +340,10 @@ def run_check(
         ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "check", "data_date"
         ).parquet(alerts_path(storage))
+    if storage.mismatch_root:
+        uniqueness_alerts(stored).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "check", "data_date"
+        ).parquet(f"{storage.mismatch_root.rstrip('/')}/_uniqueness_alerts")
     return stored
 
 
