@@ -222,3 +222,16 @@ def test_text_period_column_drops_marker_and_bad_text(spark):
     kept = {r.t for r in df.where(period_filter(df, "t", datetime(2024, 2, 1), datetime(2024, 3, 1))).collect()}
     assert kept == {"2024-02-29 10:00:00", "2024-02-29", "2024-02-10T01:02:03"}
     assert df.where(F.col("t").isNull()).count() == 1
+
+
+def test_broken_predicate_fails_its_constraint_only(spark, orders):
+    check = Check("p", "warning", "d", "local", "orders", DAYS, (
+        Constraint("bad", "satisfies", predicate="no_such_column > 1", op=">", threshold=0.5),
+        Constraint("text", "satisfies", predicate="upper('x')", op=">", threshold=0.5),
+        Constraint("good", "hasSize", column="any", op=">=", threshold=0.0),
+    ))
+    got = {(r.constraint_id, r.data_date): r for r in evaluate_constraints(spark, orders, plan_periods(DAYS, AS_OF), check).collect()}
+    assert got[("bad", "2024-01-01")].constraint_status == "Failure"
+    assert "predicate" in got[("bad", "2024-01-01")].constraint_message
+    assert got[("text", "2024-01-01")].constraint_status == "Failure"
+    assert got[("good", "2024-01-01")].constraint_status == "Success"

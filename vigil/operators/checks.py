@@ -86,6 +86,10 @@ def constraint_problem(c: Constraint, schema: T.StructType) -> str | None:
         problem = f"hasSum needs a numeric column, {c.column!r} is not"
     if problem:
         return problem
+    if c.ctype in ("satisfies", "satisfiesCount"):
+        problem = predicate_problem(c.predicate, schema)
+        if problem:
+            return problem
     if c.ctype not in EXACT_ONE_TYPES:
         if c.op not in COMPARE_OPS:
             return f"unsupported operator {c.op!r}"
@@ -94,6 +98,25 @@ def constraint_problem(c: Constraint, schema: T.StructType) -> str | None:
     return None
 
 
+def predicate_problem(predicate: str, schema: T.StructType) -> str | None:
+    """Why a SQL predicate cannot be evaluated on ``schema``; None if it can.
+
+    The predicate is parsed and analysed against an empty relation of the
+    schema, on the driver, before any data is read.
+    """
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        return None
+    try:
+        dtype = spark.createDataFrame([], schema).select(F.expr(predicate).alias("p")).schema["p"].dataType
+    except Exception as exc:  # parse and analysis errors of user SQL
+        first_line = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
+        return f"predicate cannot be evaluated: {first_line}"
+    if not isinstance(dtype, T.BooleanType):
+        return f"predicate is {dtype.simpleString()}, not boolean"
+    return None
+
+
 def constraint_rows(check: Check, schema: T.StructType) -> list[tuple]:
     """One tuple per known constraint of ``check``, in ``_CONSTRAINT_SCHEMA`` order.
 
