@@ -45,6 +45,11 @@ CASES = [
     (J.check_has_ratio, X.RATIO_RULES),
     (J.check_is_compare, X.COMPARE_RULES),
     (J.check_pinned_date, X.PINNED_RATIO_RULE),
+    (J.run_profile_job_monthly, X.MONTHLY_ORDER_PROFILE),
+    (J.run_profile_job_yearly, X.YEARLY_SHIPMENT_PROFILE),
+    (J.run_profile_job_whole_table, X.WHOLE_ADDRESS_PROFILE),
+    (J.run_profile_job_relative, X.RECENT_SHIPMENT_PROFILE),
+    (J.incremental_profile_from_state, X.MONTHLY_FROM_DAILY_PAIRS),
 ]
 
 

@@ -54,23 +54,62 @@ def _frequency_sub(rows: str, col: str, name: str, keys: str = "data_date") -> s
     )
 
 
-def _daily_order_metric(name: str, columns: list[str]) -> str:
+def _metric_rows(rows_sql: str, periods_sql: str, name: str, columns: list[str]) -> str:
+    """``data_date, instance, value`` of one metric for each period of ``periods_sql``
+    over rows of ``rows_sql`` labelled with their ``data_date``."""
     parts = []
     for c in columns:
         col = "1" if c == "*" else f'"{c}"'
         if name in ("Uniqueness", "Distinctness"):
-            sub = _frequency_sub(_Q1_ORDERS, col, name)
+            sub = _frequency_sub(rows_sql, col, name)
             value = "a.v"
         else:
             agg, value = _metric_expr(name, col)
-            sub = f"SELECT data_date, {agg} AS v FROM ({_Q1_ORDERS}) r GROUP BY data_date"
+            sub = f"SELECT data_date, {agg} AS v FROM ({rows_sql}) r GROUP BY data_date"
         parts.append(
             f"SELECT d.data_date, '{c}' AS instance, CAST({value} AS DOUBLE) AS value "
-            f"FROM ({_Q1_DAYS}) d LEFT JOIN ({sub}) a USING (data_date)"
+            f"FROM ({periods_sql}) d LEFT JOIN ({sub}) a USING (data_date)"
         )
     return "\nUNION ALL\n".join(parts)
 
 
+def _daily_order_metric(name: str, columns: list[str]) -> str:
+    return _metric_rows(_Q1_ORDERS, _Q1_DAYS, name, columns)
+
+
+def _labelled(table: str, time_col: str | None, periods_sql: str) -> str:
+    """Rows of ``table`` with the ``data_date`` of the period holding them."""
+    if time_col is None:
+        return f"SELECT p.data_date, t.* FROM ({periods_sql}) p CROSS JOIN {table} t"
+    return (
+        f"SELECT p.data_date, t.* FROM ({periods_sql}) p JOIN {table} t "
+        f"ON t.{time_col} >= p.lo AND t.{time_col} < p.hi"
+    )
+
+
+def _profile_over_periods(
+    table: str, time_col: str | None, periods_sql: str, pairs: list[tuple[str, str]], profile: str
+) -> str:
+    rows = _labelled(table, time_col, periods_sql)
+    metrics = "\nUNION ALL\n".join(
+        f"SELECT data_date, '{n}' AS name, instance, value FROM ({_metric_rows(rows, periods_sql, n, [c])})"
+        for n, c in pairs
+    )
+    return _profile_rows(
+        metrics,
+        profile,
+        "local",
+        table,
+        f"SELECT any_value(description) FROM profile_spec WHERE profile_name = '{profile}'",
+    )
+
+
+def _periods(*bounds: tuple[str, str, str]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{d}' AS data_date, TIMESTAMP '{lo}' AS lo, TIMESTAMP '{hi}' AS hi" for d, lo, hi in bounds
+    )
+
+
 DAILY_ORDER_SIZE = _daily_order_metric("Size", ["*"])
 DAILY_ORDER_COMPLETENESS = _daily_order_metric(
     "Completeness", ["pk", "p_calculated", "p_totalprice", "p_deliveryaddress", "order_status", "order_note"]
@@ -377,3 +416,78 @@ SELECT constraint_id, data_date, observed_value, constraint_status FROM ({_ratio
     "rule_name = 'hasratio_pinned'",
 )})
 """
+
+MONTHLY_ORDER_PROFILE = _profile_over_periods(
+    "order_fact",
+    "createdts",
+    _periods(("2024-01-01", "2024-01-01", "2024-02-01"), ("2024-02-01", "2024-02-01", "2024-03-15")),
+    [("CountDistinct", "pk"), ("CountDistinct", "customer_id"), ("Sum", "p_totalprice"), ("Uniqueness", "pk")],
+    "order_fact_monthly",
+)
+
+YEARLY_SHIPMENT_PROFILE = _profile_over_periods(
+    "shipment_fact",
+    "received_at",
+    _periods(("2023-01-01", "2023-01-01", "2024-01-01"), ("2024-01-01", "2024-01-01", "2024-03-20")),
+    [("CountDistinct", "order_pk"), ("Distinctness", "order_pk")],
+    "shipment_fact_yearly",
+)
+
+WHOLE_ADDRESS_PROFILE = _profile_over_periods(
+    "delivery_address",
+    None,
+    "SELECT '2024-03-15' AS data_date",
+    [
+        ("Completeness", "postcode"),
+        ("Completeness", "country_code"),
+        ("CountDistinct", "address_id"),
+        ("CountDistinct", "customer_id"),
+        ("Uniqueness", "address_id"),
+    ],
+    "delivery_address_all",
+)
+
+RECENT_SHIPMENT_PROFILE = _profile_over_periods(
+    "shipment_fact",
+    "received_at",
+    "SELECT strftime(d, '%Y-%m-%d') AS data_date, d::TIMESTAMP AS lo, (d + INTERVAL 1 DAY)::TIMESTAMP AS hi "
+    "FROM generate_series(DATE '2024-03-08', DATE '2024-03-14', INTERVAL 1 DAY) t(d)",
+    [
+        ("Completeness", "order_pk"),
+        ("Completeness", "weight_kg"),
+        ("Completeness", "shipped_at_text"),
+        ("CountDistinct", "order_pk"),
+        ("Mean", "weight_kg"),
+        ("Maximum", "weight_kg"),
+    ],
+    "shipment_fact_daily",
+)
+
+# Monthly metrics of the daily profile's pairs, computed directly from rows.
+MONTHLY_FROM_DAILY_PAIRS = f"""
+SELECT data_date, name, instance, value FROM ({_profile_over_periods(
+    "order_fact",
+    "createdts",
+    _periods(
+        ("2024-01-01", "2024-01-01", "2024-02-01"),
+        ("2024-02-01", "2024-02-01", "2024-03-01"),
+        ("2024-03-01", "2024-03-01", "2024-04-01"),
+    ),
+    [
+        ("Completeness", "pk"),
+        ("Completeness", "p_calculated"),
+        ("Completeness", "p_totalprice"),
+        ("Completeness", "p_deliveryaddress"),
+        ("CountDistinct", "pk"),
+        ("CountDistinct", "p_deliveryaddress"),
+        ("Maximum", "p_totalprice"),
+        ("Minimum", "p_totalprice"),
+        ("Mean", "p_totalprice"),
+        ("Uniqueness", "pk"),
+        ("Distinctness", "pk"),
+        ("Sum", "pk"),
+        ("Sum", "p_totalprice"),
+    ],
+    "order_fact_daily",
+)})
+"""
