@@ -50,6 +50,13 @@ CASES = [
     (J.run_profile_job_whole_table, X.WHOLE_ADDRESS_PROFILE),
     (J.run_profile_job_relative, X.RECENT_SHIPMENT_PROFILE),
     (J.incremental_profile_from_state, X.MONTHLY_FROM_DAILY_PAIRS),
+    (J.check_is_complete, X.CHECKS_IS_COMPLETE),
+    (J.check_has_completeness, X.CHECKS_HAS_COMPLETENESS),
+    (J.check_has_size, X.CHECKS_HAS_SIZE),
+    (J.check_has_sum, X.CHECKS_HAS_SUM),
+    (J.check_satisfies_count, X.CHECKS_SATISFIES_COUNT),
+    (J.check_satisfies, X.CHECKS_SATISFIES),
+    (J.check_is_unique, X.CHECKS_IS_UNIQUE),
 ]
 
 

@@ -491,3 +491,137 @@ SELECT data_date, name, instance, value FROM ({_profile_over_periods(
     "order_fact_daily",
 )})
 """
+
+
+# ---------------------------------------------------------------- constraint verdicts
+
+# The periods of the suite's four checks, as of 2024-03-15.
+_CHECK_PERIODS = """
+SELECT 'orders_daily_check' AS check_name, strftime(d, '%Y-%m-%d') AS data_date, d::TIMESTAMP AS lo,
+       (d + INTERVAL 1 DAY)::TIMESTAMP AS hi
+FROM generate_series(DATE '2024-01-01', DATE '2024-03-31', INTERVAL 1 DAY) t(d)
+UNION ALL
+SELECT 'orders_recent_check', strftime(d, '%Y-%m-%d'), d::TIMESTAMP, (d + INTERVAL 1 DAY)::TIMESTAMP
+FROM generate_series(DATE '2024-03-12', DATE '2024-03-14', INTERVAL 1 DAY) t(d)
+UNION ALL SELECT 'shipments_monthly_check', '2024-01-01', TIMESTAMP '2024-01-01', TIMESTAMP '2024-02-01'
+UNION ALL SELECT 'shipments_monthly_check', '2024-02-01', TIMESTAMP '2024-02-01', TIMESTAMP '2024-03-01'
+UNION ALL SELECT 'shipments_monthly_check', '2024-03-01', TIMESTAMP '2024-03-01', TIMESTAMP '2024-04-01'
+UNION ALL SELECT 'address_check', '2024-03-15', NULL, NULL
+"""
+
+# Each checked table: its period column (NULL: whole table), a column that is
+# never NULL (to count rows through an outer join), its columns and its
+# numeric columns.
+_CHECK_TABLES = {
+    "order_fact": (
+        "createdts",
+        "loaded_at",
+        ["pk", "createdts", "loaded_at", "customer_id", "p_deliveryaddress", "p_calculated", "p_totalprice",
+         "currency", "order_status", "channel", "order_note"],
+        ["pk", "customer_id", "p_deliveryaddress", "p_calculated", "p_totalprice"],
+    ),
+    "shipment_fact": (
+        "received_at",
+        "shipment_id",
+        ["shipment_id", "order_pk", "carrier", "shipped_at_text", "received_at", "weight_kg", "declared_value",
+         "shipment_status", "tracking_code"],
+        ["shipment_id", "order_pk", "weight_kg", "declared_value"],
+    ),
+    "delivery_address": (
+        None,
+        "address_id",
+        ["address_id", "customer_id", "line1", "city", "postcode", "country_code", "valid_from"],
+        ["address_id", "customer_id"],
+    ),
+}
+
+# The suite's predicates in DuckDB's dialect, keyed by their Spark SQL text.
+_PREDICATES = {
+    "p_totalprice>5000": "r.p_totalprice > 5000",
+    "p_totalprice < 0": "r.p_totalprice < 0",
+    "upper(trim(order_status)) in ('OPEN','SHIPPED','DELIVERED','CANCELLED','RETURNED')":
+        "upper(trim(r.order_status)) IN ('OPEN','SHIPPED','DELIVERED','CANCELLED','RETURNED')",
+    "weight_kg > 0": "r.weight_kg > 0",
+    "country_code rlike '^[A-Z]{2}$'": "regexp_matches(r.country_code, '^[A-Z]{2}$')",
+}
+
+
+def _by_column(columns: list[str], cast: str) -> str:
+    return "CASE s.column_name " + " ".join(f"WHEN '{c}' THEN r.\"{c}\"::{cast}" for c in columns) + " END"
+
+
+def _by_predicate(tables_predicates: dict) -> str:
+    return "CASE s.predicate " + " ".join(
+        "WHEN '" + k.replace("'", "''") + f"' THEN {v}" for k, v in tables_predicates.items()
+    ) + " END"
+
+
+def _check_rows(ctype: str) -> str:
+    """``constraint_key, data_date, n_rows, non_null, total, matches`` per constraint and period."""
+    parts = []
+    for table, (time_col, filled, columns, numeric) in _CHECK_TABLES.items():
+        on = "TRUE" if time_col is None else f"r.{time_col} >= p.lo AND r.{time_col} < p.hi"
+        preds = {k: v for k, v in _PREDICATES.items() if any(f"r.{c}" in v for c in columns)}
+        parts.append(
+            f"""
+SELECT s.constraint_key, p.data_date,
+       count(r.{filled}) AS n_rows,
+       count({_by_column(columns, 'VARCHAR')}) AS non_null,
+       sum({_by_column(numeric, 'DOUBLE')}) AS total,
+       count(*) FILTER (WHERE {_by_predicate(preds)}) AS matches
+FROM check_spec s JOIN ({_CHECK_PERIODS}) p ON p.check_name = s.check_name
+LEFT JOIN {table} r ON {on}
+WHERE s.table_name = '{table}' AND lower(s.constraint_type) = '{ctype}'
+GROUP BY ALL"""
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+def _unique_rows() -> str:
+    parts = []
+    for table, (time_col, _filled, columns, _numeric) in _CHECK_TABLES.items():
+        on = "TRUE" if time_col is None else f"r.{time_col} >= p.lo AND r.{time_col} < p.hi"
+        parts.append(
+            f"""
+SELECT s.constraint_key, p.data_date, {_by_column(columns, 'VARCHAR')} AS v
+FROM check_spec s JOIN ({_CHECK_PERIODS}) p ON p.check_name = s.check_name
+LEFT JOIN {table} r ON {on}
+WHERE s.table_name = '{table}' AND lower(s.constraint_type) = 'isunique'"""
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+def _verdict(observed: str, ctype: str) -> str:
+    if ctype in ("iscomplete", "isunique"):
+        passes = f"{observed} = 1"
+        obs = observed
+    else:
+        passes = _compare("s.op", observed, "s.threshold")
+        obs = f"CASE WHEN s.op IN ('>', '<', '>=', '<=', '=') THEN {observed} END"
+    return f"""
+SELECT s.constraint_key AS constraint_id, o.data_date, ({obs})::DOUBLE AS observed_value,
+       CASE WHEN ({obs}) IS NOT NULL AND NOT isnan(({obs})::DOUBLE) AND COALESCE({passes}, FALSE)
+            THEN 'Success' ELSE 'Failure' END AS constraint_status
+FROM o JOIN check_spec s ON s.constraint_key = o.constraint_key
+"""
+
+
+def _check_of_type(ctype: str, observed: str) -> str:
+    return f"WITH o AS ({_check_rows(ctype)})\n{_verdict(observed, ctype)}"
+
+
+CHECKS_IS_COMPLETE = _check_of_type("iscomplete", "o.non_null::DOUBLE / NULLIF(o.n_rows, 0)")
+CHECKS_HAS_COMPLETENESS = _check_of_type("hascompleteness", "o.non_null::DOUBLE / NULLIF(o.n_rows, 0)")
+CHECKS_HAS_SIZE = _check_of_type("hassize", "o.n_rows::DOUBLE")
+CHECKS_HAS_SUM = _check_of_type("hassum", "o.total")
+CHECKS_SATISFIES_COUNT = _check_of_type("satisfiescount", "o.matches::DOUBLE")
+CHECKS_SATISFIES = _check_of_type("satisfies", "o.matches::DOUBLE / NULLIF(o.n_rows, 0)")
+CHECKS_IS_UNIQUE = f"""
+WITH f AS (SELECT constraint_key, data_date, v, count(*) AS cnt FROM ({_unique_rows()}) u GROUP BY ALL),
+o AS (
+  SELECT constraint_key, data_date,
+         count(*) FILTER (WHERE v IS NOT NULL AND cnt = 1)::DOUBLE / NULLIF(sum(cnt) FILTER (WHERE v IS NOT NULL), 0) AS u
+  FROM f GROUP BY ALL
+)
+{_verdict("o.u", "isunique")}
+"""
