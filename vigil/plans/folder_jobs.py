@@ -33,7 +33,6 @@ from vigil.operators.history import (
     read_partitioned,
     read_results_history,
     upsert_metrics,
-    upsert_results,
     RESULTS_KEY,
 )
 from vigil.operators.metric_rules import evaluate_rules, lookup_metrics

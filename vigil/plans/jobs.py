@@ -202,8 +202,13 @@ def check_results(
     if metrics_history is None:
         metrics_history = spark.createDataFrame([], METRICS_HISTORY_SCHEMA)
     rules = evaluate_rules(spark, metrics_history, plan, check.rules, as_of, check.check_name)
+    stored_rules = rules.withColumn("observed_value", F.col("result_value"))
     results = annotate_check_results(
-        union_check_results(verdicts, rules), run_timestamp, check.input_source, check.table_name, check.description
+        union_check_results(verdicts, stored_rules),
+        run_timestamp,
+        check.input_source,
+        check.table_name,
+        check.description,
     )
     return plan, results, rules
 
