@@ -9,7 +9,9 @@ data_date, profile_name|check)``.  An upsert:
 3. unions old and new rows and keeps the newest version of every key with a
    hash aggregation (``max_by`` over ``(run_timestamp, is_new)``, so new rows
    win a tie and exact repeats collapse),
-4. writes the merged partitions back with dynamic partition overwrite: task
+4. writes the merged partitions back (rebalanced on the partition columns:
+   one file per partition, a large partition split by adaptive execution)
+   with dynamic partition overwrite: task
    output is staged and the touched partitions are swapped in at job commit,
    after every read of the old rows has finished.
 
@@ -108,7 +110,7 @@ def upsert(
     new = new_rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).withColumn("_new", F.lit(1))
     if not path_exists(spark, path):
         latest = latest_versions(new, key, [*version, "_new"]).select(*cols)
-        latest.repartition(*partitions).write.mode("overwrite").partitionBy(*partitions).parquet(path)
+        latest.hint("rebalance", *partitions).write.mode("overwrite").partitionBy(*partitions).parquet(path)
         return
     touched = new.select(*partitions).distinct()
     bound = touched.count() if max_partitions is None else max_partitions
@@ -123,7 +125,7 @@ def upsert(
     # Dynamic overwrite stages every task's output and swaps the touched
     # partitions in at job commit, after all reads of the old rows are done.
     (
-        latest.repartition(*partitions)
+        latest.hint("rebalance", *partitions)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partitions)

@@ -38,8 +38,11 @@ def write_with_placeholders(
         F.lit(True).alias(PLACEHOLDER),
     )
     rows = labelled.select(*[F.col(f.name) for f in data_cols], F.col(partition), F.lit(None).cast("boolean").alias(PLACEHOLDER))
+    # Rebalancing on the partition column keeps a period's rows together (few
+    # files per period) while adaptive execution still splits a hot period.
     (
         rows.unionByName(placeholders)
+        .hint("rebalance", partition)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)

@@ -182,7 +182,7 @@ def write_state(
     """
     summary_path, frequency_path = state_paths(root)
     summary = state_summary(spark, labelled, periods, columns, predicates)
-    summary.select(*[f.name for f in SUMMARY_SCHEMA.fields]).write.mode("overwrite").option(
+    summary.select(*[f.name for f in SUMMARY_SCHEMA.fields]).hint("rebalance", "data_date").write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("data_date").parquet(summary_path)
     freq_cols = list(columns if frequency_columns is None else frequency_columns)
