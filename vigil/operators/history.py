@@ -163,15 +163,19 @@ def publish_partitions(
     path: str,
     schema: T.StructType,
     partitions: list[str],
-    new_partitions: DataFrame,
+    new_partitions: DataFrame | None = None,
 ) -> None:
-    """Register the history at ``path`` as catalog table ``table`` and add the
-    partitions listed in ``new_partitions`` (columns ``partitions``).
-
-    Both statements are idempotent (``IF NOT EXISTS``); a failure raises.
-    The partition list comes from the rows just written, so it is bounded by
-    the periods of one run; it is added in batches of DDL statements.
+    """Register the history at ``path`` as catalog table ``table`` and make
+    its partitions visible by name.
+
+    A table registered for the first time (or called without
+    ``new_partitions``) recovers every partition folder with Spark's own
+    distributed listing.  Later runs add just the partitions they wrote,
+    listed in ``new_partitions`` (columns ``partitions``; one per period of
+    the run), in batches of DDL statements.  Everything is idempotent
+    (``IF NOT EXISTS``); a failure raises.
     """
+    existed = spark.catalog.tableExists(table)
     data_cols = [f for f in schema.fields if f.name not in partitions]
     part_cols = [schema[p] for p in partitions]
     columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in data_cols + part_cols)
@@ -180,12 +184,15 @@ def publish_partitions(
         f"PARTITIONED BY ({', '.join(_quote(p) for p in partitions)}) "
         f"LOCATION {_sql_literal(path)}"
     )
-    specs = []
-    for row in new_partitions.select(*partitions).distinct().toLocalIterator():
-        specs.append("PARTITION (" + ", ".join(f"{_quote(p)} = {_sql_literal(row[p])}" for p in partitions) + ")")
-        if len(specs) == 500:
+    if not existed or new_partitions is None:
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    else:
+        specs = []
+        for row in new_partitions.select(*partitions).distinct().toLocalIterator():
+            specs.append("PARTITION (" + ", ".join(f"{_quote(p)} = {_sql_literal(row[p])}" for p in partitions) + ")")
+            if len(specs) == 500:
+                spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(specs))
+                specs = []
+        if specs:
             spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(specs))
-            specs = []
-    if specs:
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(specs))
     spark.catalog.refreshTable(table)

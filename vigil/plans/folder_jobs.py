@@ -476,7 +476,7 @@ def publish_history_partitions(spark, data_dir):
     upsert_metrics(spark, rows, path)
     name = "metrics_history_" + ws.rsplit("-", 1)[-1]
     for _ in range(2):  # registering twice is harmless
-        publish_partitions(spark, name, path, METRICS_HISTORY_SCHEMA, METRICS_PARTITIONS, read_metrics_history(spark, path))
+        publish_partitions(spark, name, path, METRICS_HISTORY_SCHEMA, METRICS_PARTITIONS)
     return spark.table(name).groupBy(*METRICS_PARTITIONS).agg(F.count(F.lit(1)).alias("rows"))
 
 
