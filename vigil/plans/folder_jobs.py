@@ -236,7 +236,7 @@ def scan_catalog_table(spark, data_dir):
 # ---------------------------------------------------------------- checks
 
 
-def _checks_of_type(spark, data_dir, ctype: str) -> DataFrame:
+def _verdicts_of_type(spark, data_dir, ctype: str) -> DataFrame:
     tables = data_tables(spark, data_dir)
     out = None
     for check in suite(spark, data_dir).checks:
@@ -255,35 +255,35 @@ def _checks_of_type(spark, data_dir, ctype: str) -> DataFrame:
 
 
 def check_is_complete(spark, data_dir):
-    return _checks_of_type(spark, data_dir, "isComplete")
+    return _verdicts_of_type(spark, data_dir, "isComplete")
 
 
 def check_is_unique(spark, data_dir):
-    return _checks_of_type(spark, data_dir, "isUnique")
+    return _verdicts_of_type(spark, data_dir, "isUnique")
 
 
 def check_has_sum(spark, data_dir):
-    return _checks_of_type(spark, data_dir, "hasSum")
+    return _verdicts_of_type(spark, data_dir, "hasSum")
 
 
 def check_has_completeness(spark, data_dir):
-    return _checks_of_type(spark, data_dir, "hasCompleteness")
+    return _verdicts_of_type(spark, data_dir, "hasCompleteness")
 
 
 def check_has_size(spark, data_dir):
-    return _checks_of_type(spark, data_dir, "hasSize")
+    return _verdicts_of_type(spark, data_dir, "hasSize")
 
 
 def check_has_approx_count_distinct(spark, data_dir):
-    return _checks_of_type(spark, data_dir, "hasApproxCountDistinct")
+    return _verdicts_of_type(spark, data_dir, "hasApproxCountDistinct")
 
 
 def check_satisfies_count(spark, data_dir):
-    return _checks_of_type(spark, data_dir, "satisfiesCount")
+    return _verdicts_of_type(spark, data_dir, "satisfiesCount")
 
 
 def check_satisfies(spark, data_dir):
-    return _checks_of_type(spark, data_dir, "satisfies")
+    return _verdicts_of_type(spark, data_dir, "satisfies")
 
 
 VERIFY_COLUMNS = ["check", "check_level", "check_status", "constraint_id", "data_date", "constraint_status", "observed_value"]
