@@ -3,9 +3,10 @@
 A history is a Parquet folder partitioned by ``(input_source, table_name,
 data_date, profile_name|check)``.  An upsert:
 
-1. finds the partitions the new rows touch (one small distinct),
-2. reads only those partitions of the old history (partition pruning through
-   a semi-join with the touched list),
+1. takes the partitions the new rows touch from the caller (a job knows them
+   from its plan) or finds them with one small distinct,
+2. reads only those partitions of the old history (a glob over the touched
+   folders, or partition pruning through a semi-join),
 3. unions old and new rows and keeps the newest version of every key with a
    hash aggregation (``max_by`` over ``(run_timestamp, is_new)``, so new rows
    win a tie and exact repeats collapse),
@@ -26,8 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vigil.functions.frames import literal_frame
 from vigil.functions.sizing import broadcast_if_bounded
-from vigil.sources.files import path_exists, read_partitioned
+from vigil.sources.files import path_exists, read_partitioned, read_partitions
 
 METRICS_HISTORY_SCHEMA = T.StructType(
     [
@@ -96,14 +98,15 @@ def upsert(
     key: list[str],
     partitions: list[str],
     version: list[str] | None = None,
-    max_partitions: int | None = None,
+    touched: list[tuple] | None = None,
 ) -> None:
     """Merge ``new_rows`` into the history at ``path`` (see the module doc).
 
     ``version`` names the columns whose largest value wins within a key
-    (``run_timestamp`` by default); new rows win a tie.  ``max_partitions``,
-    when the caller knows it (a job writes one partition per period), bounds
-    the touched partitions without a counting pass over ``new_rows``.
+    (``run_timestamp`` by default); new rows win a tie.  ``touched``, when
+    the caller knows it (a job writes one partition per period), lists the
+    partition values ``new_rows`` can hold: then only those folders are
+    listed and read, and no counting pass over ``new_rows`` is needed.
     """
     version = version or ["run_timestamp"]
     cols = schema.fieldNames()
@@ -112,15 +115,20 @@ def upsert(
         latest = latest_versions(new, key, [*version, "_new"]).select(*cols)
         latest.hint("rebalance", *partitions).write.mode("overwrite").partitionBy(*partitions).parquet(path)
         return
-    touched = new.select(*partitions).distinct()
-    bound = touched.count() if max_partitions is None else max_partitions
-    touched = broadcast_if_bounded(touched, bound)
-    old = (
-        read_history(spark, path, schema)
-        .join(touched, partitions, "left_semi")
-        .select(*cols)
-        .withColumn("_new", F.lit(0))
-    )
+    if touched is None:
+        touched_df = new.select(*partitions).distinct()
+        old_rows = read_history(spark, path, schema).join(
+            broadcast_if_bounded(touched_df, touched_df.count()), partitions, "left_semi"
+        )
+    else:
+        part_schema = T.StructType([schema[p] for p in partitions])
+        wanted = {p: {row[i] for row in touched} for i, p in enumerate(partitions)}
+        old_rows = read_partitions(spark, path, schema, partitions, wanted).join(
+            broadcast_if_bounded(literal_frame(spark, list(touched), part_schema), len(touched)),
+            partitions,
+            "left_semi",
+        )
+    old = old_rows.select(*cols).withColumn("_new", F.lit(0))
     latest = latest_versions(old.unionByName(new), key, [*version, "_new"]).select(*cols)
     # Dynamic overwrite stages every task's output and swaps the touched
     # partitions in at job commit, after all reads of the old rows are done.
@@ -133,12 +141,12 @@ def upsert(
     )
 
 
-def upsert_metrics(spark: SparkSession, rows: DataFrame, path: str, max_partitions: int | None = None) -> None:
-    upsert(spark, rows, path, METRICS_HISTORY_SCHEMA, METRICS_KEY, METRICS_PARTITIONS, max_partitions=max_partitions)
+def upsert_metrics(spark: SparkSession, rows: DataFrame, path: str, touched: list[tuple] | None = None) -> None:
+    upsert(spark, rows, path, METRICS_HISTORY_SCHEMA, METRICS_KEY, METRICS_PARTITIONS, touched=touched)
 
 
-def upsert_results(spark: SparkSession, rows: DataFrame, path: str, max_partitions: int | None = None) -> None:
-    upsert(spark, rows, path, RESULTS_HISTORY_SCHEMA, RESULTS_KEY, RESULTS_PARTITIONS, max_partitions=max_partitions)
+def upsert_results(spark: SparkSession, rows: DataFrame, path: str, touched: list[tuple] | None = None) -> None:
+    upsert(spark, rows, path, RESULTS_HISTORY_SCHEMA, RESULTS_KEY, RESULTS_PARTITIONS, touched=touched)
 
 
 def read_metrics_history(spark: SparkSession, path: str) -> DataFrame:

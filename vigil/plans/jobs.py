@@ -27,8 +27,6 @@ from vigil.operators.history import (
     RESULTS_HISTORY_SCHEMA,
     RESULTS_PARTITIONS,
     publish_partitions,
-    read_metrics_history,
-    read_results_history,
     upsert_metrics,
     upsert_results,
 )
@@ -43,6 +41,7 @@ from vigil.operators.reconcile import (
 )
 from vigil.operators.snapshot import read_snapshot, write_snapshot
 from vigil.operators.state import metrics_from_state, read_state, write_state
+from vigil.sources.files import read_partitions
 
 
 @dataclass(frozen=True)
@@ -162,7 +161,7 @@ def run_profile(
         metrics, run_timestamp, profile.profile_name, profile.input_source, profile.table_name, profile.description
     )
     # One history partition per period of this profile.
-    upsert_metrics(spark, rows, storage.metrics_path, max_partitions=len(plan.periods))
+    upsert_metrics(spark, rows, storage.metrics_path, touched=profile_partitions(profile, plan))
     if storage.metrics_table:
         publish_partitions(
             spark,
@@ -170,22 +169,29 @@ def run_profile(
             storage.metrics_path,
             METRICS_HISTORY_SCHEMA,
             METRICS_PARTITIONS,
-            read_metrics_history(spark, storage.metrics_path).where(
-                (F.col("profile_name") == profile.profile_name)
-                & F.col("data_date").isin(*[p.data_date for p in plan.periods])
-            ),
+            stored_profile_rows(spark, storage.metrics_path, profile, plan),
         )
     return stored_profile_rows(spark, storage.metrics_path, profile, plan)
 
 
+def profile_partitions(profile: Profile, plan: PeriodPlan) -> list[tuple]:
+    """The metrics-history partitions a profile run writes, in partition order."""
+    return [(profile.input_source, profile.table_name, p.data_date, profile.profile_name) for p in plan.periods]
+
+
+def check_partitions(check: Check, plan: PeriodPlan) -> list[tuple]:
+    """The results-history partitions a check run writes, in partition order."""
+    return [(check.input_source, check.table_name, p.data_date, check.check_name) for p in plan.periods]
+
+
+def _wanted(rows: list[tuple], partitions: list[str]) -> dict[str, set]:
+    return {p: {r[i] for r in rows} for i, p in enumerate(partitions)}
+
+
 def stored_profile_rows(spark: SparkSession, path: str, profile: Profile, plan: PeriodPlan) -> DataFrame:
-    hist = read_metrics_history(spark, path)
-    return hist.where(
-        (F.col("input_source") == profile.input_source)
-        & (F.col("table_name") == profile.table_name)
-        & (F.col("profile_name") == profile.profile_name)
-        & F.col("data_date").isin(*[p.data_date for p in plan.periods])
-    )
+    """This profile's rows of the metrics history for the plan's periods."""
+    wanted = _wanted(profile_partitions(profile, plan), METRICS_PARTITIONS)
+    return read_partitions(spark, path, METRICS_HISTORY_SCHEMA, METRICS_PARTITIONS, wanted)
 
 
 def check_results(
@@ -324,10 +330,10 @@ def run_check(
     ``storage.metrics_path``.
     """
     if metrics_history is None:
-        metrics_history = read_metrics_history(spark, storage.metrics_path)
+        metrics_history = rule_history(spark, storage.metrics_path, check, as_of)
     plan, results, rule_verdicts = check_results(spark, check, source, metrics_history, as_of, run_timestamp)
     # One results partition per period of this check.
-    upsert_results(spark, results, storage.results_path, max_partitions=len(plan.periods))
+    upsert_results(spark, results, storage.results_path, touched=check_partitions(check, plan))
     stored = stored_check_rows(spark, storage.results_path, check, plan)
     if storage.results_table:
         publish_partitions(
@@ -352,14 +358,28 @@ def run_check(
     return stored
 
 
+def rule_history(spark: SparkSession, path: str, check: Check, as_of: date) -> DataFrame:
+    """The part of the metrics history the check's rules can read: their
+    sources and tables, on the check's period dates and pinned dates."""
+    plan = plan_periods(check.period, as_of)
+    refs = [x for r in check.rules for x in (r.first, r.second)]
+    dates = {p.data_date for p in plan.periods}
+    for r in check.rules:
+        pinned = resolve_rule_date(r.rule_date, as_of)
+        if pinned is not None:
+            dates.add(pinned.isoformat())
+    wanted = {
+        "input_source": {x.input_source for x in refs},
+        "table_name": {x.table_name for x in refs},
+        "data_date": dates,
+    }
+    return read_partitions(spark, path, METRICS_HISTORY_SCHEMA, METRICS_PARTITIONS, wanted)
+
+
 def stored_check_rows(spark: SparkSession, path: str, check: Check, plan: PeriodPlan) -> DataFrame:
-    hist = read_results_history(spark, path)
-    return hist.where(
-        (F.col("input_source") == check.input_source)
-        & (F.col("table_name") == check.table_name)
-        & (F.col("check") == check.check_name)
-        & F.col("data_date").isin(*[p.data_date for p in plan.periods])
-    )
+    """This check's rows of the results history for the plan's periods."""
+    wanted = _wanted(check_partitions(check, plan), RESULTS_PARTITIONS)
+    return read_partitions(spark, path, RESULTS_HISTORY_SCHEMA, RESULTS_PARTITIONS, wanted)
 
 
 def run_suite(
@@ -383,7 +403,7 @@ def run_suite(
             as_of,
             run_timestamp,
             storage,
-            metrics_history=read_metrics_history(spark, storage.metrics_path),
+            metrics_history=rule_history(spark, storage.metrics_path, check, as_of),
             suite=suite,
             tables=tables,
         )

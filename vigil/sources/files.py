@@ -6,9 +6,11 @@ same code works on local disks, HDFS and object stores.
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigil.model import PeriodSpec
@@ -26,6 +28,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a Hadoop glob pattern (``*``, ``{a,b}``); none if nothing matches."""
+    fs, hpath = _fs_path(spark, pattern)
+    statuses = fs.globStatus(hpath)
+    if statuses is None:
+        return []
+    return [str(st.getPath().toString()) for st in statuses]
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created in the same run (staging output)."""
     fs, hpath = _fs_path(spark, path)
@@ -51,6 +62,54 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return df.select(*schema.fieldNames())
 
 
+# Partition values that appear in folder names exactly as written and hold
+# no glob characters.
+_PLAIN_VALUE = re.compile(r"^[A-Za-z0-9_.\-]+$")
+
+
+def read_partitions(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    partitions: list[str],
+    wanted: dict[str, set] | None = None,
+) -> DataFrame:
+    """Rows of the partitions of ``path`` whose values are in ``wanted``.
+
+    ``wanted`` maps a partition column to the values to read (a missing
+    column means any value).  Only the matching folders are listed and read
+    (one glob over the partition levels), so the cost follows the partitions
+    asked for rather than the size of the dataset.  Values that folder names
+    would escape fall back to reading the whole dataset with a filter.  Rows
+    are filtered to ``wanted`` either way.
+    """
+    wanted = wanted or {}
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    plain = all(_PLAIN_VALUE.match(str(v)) for vals in wanted.values() for v in vals)
+    cond = F.lit(True)
+    for col, vals in wanted.items():
+        cond = cond & F.col(col).isin(*sorted(vals))
+    if not plain:
+        return read_partitioned(spark, path, schema).where(cond)
+    if any(len(vals) == 0 for vals in wanted.values()):
+        return spark.createDataFrame([], schema)
+    levels = []
+    for col in partitions:
+        vals = sorted(str(v) for v in wanted.get(col, ()))
+        if col not in wanted:
+            levels.append(f"{col}=*")
+        elif len(vals) == 1:
+            levels.append(f"{col}={vals[0]}")
+        else:
+            levels.append(f"{col}={{{','.join(vals)}}}")
+    folders = glob_paths(spark, path.rstrip("/") + "/" + "/".join(levels))
+    if not folders:
+        return spark.createDataFrame([], schema)
+    df = spark.read.schema(schema).option("basePath", path).parquet(*folders)
+    return df.select(*schema.fieldNames()).where(cond)
+
+
 def scan_parquet(
     spark: SparkSession,
     path: str,
