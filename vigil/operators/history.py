@@ -171,7 +171,7 @@ def publish_partitions(
     path: str,
     schema: T.StructType,
     partitions: list[str],
-    new_partitions: DataFrame | None = None,
+    new_partitions: DataFrame | list[tuple] | None = None,
 ) -> None:
     """Register the history at ``path`` as catalog table ``table`` and make
     its partitions visible by name.
@@ -179,8 +179,9 @@ def publish_partitions(
     A table registered for the first time (or called without
     ``new_partitions``) recovers every partition folder with Spark's own
     distributed listing.  Later runs add just the partitions they wrote,
-    listed in ``new_partitions`` (columns ``partitions``; one per period of
-    the run), in batches of DDL statements.  Everything is idempotent
+    listed in ``new_partitions`` (a DataFrame with columns ``partitions``, or
+    tuples of values in partition order; one per period of the run), in
+    batches of DDL statements.  Everything is idempotent
     (``IF NOT EXISTS``); a failure raises.
     """
     existed = spark.catalog.tableExists(table)
@@ -195,9 +196,13 @@ def publish_partitions(
     if not existed or new_partitions is None:
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     else:
+        if isinstance(new_partitions, DataFrame):
+            values = (tuple(r) for r in new_partitions.select(*partitions).distinct().toLocalIterator())
+        else:
+            values = iter(dict.fromkeys(tuple(v) for v in new_partitions))
         specs = []
-        for row in new_partitions.select(*partitions).distinct().toLocalIterator():
-            specs.append("PARTITION (" + ", ".join(f"{_quote(p)} = {_sql_literal(row[p])}" for p in partitions) + ")")
+        for row in values:
+            specs.append("PARTITION (" + ", ".join(f"{_quote(p)} = {_sql_literal(v)}" for p, v in zip(partitions, row)) + ")")
             if len(specs) == 500:
                 spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(specs))
                 specs = []

@@ -52,7 +52,7 @@ from vigil.plans.jobs import Storage, profile_requests, run_check, run_profile,
 from vigil.plans.suite import suite_from_spec
 from vigil.plans.validate import validate_suite
 from vigil.sources.catalog import catalog_period_scan, register_table
-from vigil.sources.files import read_table
+from vigil.sources.files import read_table, scan_parquet
 from vigil.workspace import new_workspace
 
 AS_OF = date(2024, 3, 15)
@@ -200,8 +200,8 @@ def period_whole_table(spark, data_dir):
 
 def filter_period(spark, data_dir):
     """Order rows created on the leap day 2024-02-29."""
-    orders = table(spark, data_dir, "order_fact")
-    return orders.where(period_filter(orders, "createdts", datetime(2024, 2, 29), datetime(2024, 3, 1)))
+    path = f"{data_dir.rstrip('/')}/order_fact.parquet"
+    return scan_parquet(spark, path, "createdts", datetime(2024, 2, 29), datetime(2024, 3, 1))
 
 
 def filter_relative_period(spark, data_dir):
@@ -220,8 +220,8 @@ def filter_corrupt_marker(spark, data_dir):
 
 def scan_parquet_period(spark, data_dir):
     """February 2024 of order_fact read from Parquet with the range pushed down."""
-    orders = table(spark, data_dir, "order_fact")
-    return orders.where(period_filter(orders, "createdts", datetime(2024, 2, 1), datetime(2024, 3, 1)))
+    path = f"{data_dir.rstrip('/')}/order_fact.parquet"
+    return scan_parquet(spark, path, "createdts", datetime(2024, 2, 1), datetime(2024, 3, 1))
 
 
 def scan_catalog_table(spark, data_dir):

@@ -169,7 +169,7 @@ def run_profile(
             storage.metrics_path,
             METRICS_HISTORY_SCHEMA,
             METRICS_PARTITIONS,
-            stored_profile_rows(spark, storage.metrics_path, profile, plan),
+            profile_partitions(profile, plan),
         )
     return stored_profile_rows(spark, storage.metrics_path, profile, plan)
 
@@ -337,7 +337,12 @@ def run_check(
     stored = stored_check_rows(spark, storage.results_path, check, plan)
     if storage.results_table:
         publish_partitions(
-            spark, storage.results_table, storage.results_path, RESULTS_HISTORY_SCHEMA, RESULTS_PARTITIONS, stored
+            spark,
+            storage.results_table,
+            storage.results_path,
+            RESULTS_HISTORY_SCHEMA,
+            RESULTS_PARTITIONS,
+            check_partitions(check, plan),
         )
     if storage.mismatch_root and tables:
         reconcile_failed_comparisons(
