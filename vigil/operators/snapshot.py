@@ -24,12 +24,15 @@ def snapshot_path(root: str, input_source: str, table_name: str, job_name: str)
 
 
 def write_with_placeholders(
-    labelled: DataFrame, periods: DataFrame, path: str, partition: str = "data_date"
+    labelled: DataFrame, periods: DataFrame, path: str, partition: str = "data_date", rebalance: bool = True
 ) -> None:
     """Replace every planned partition of ``path`` with ``labelled``'s rows.
 
     ``labelled`` carries the partition column; ``periods`` lists the planned
-    partition values in a column of the same name.
+    partition values in a column of the same name.  With ``rebalance`` the
+    rows are first grouped by partition (few files per period, a hot period
+    still split by adaptive execution); without it each task writes its own
+    rows, which avoids a shuffle of large inputs read in load order.
     """
     data_cols = [f for f in labelled.schema.fields if f.name != partition]
     placeholders = periods.select(
@@ -38,12 +41,11 @@ def write_with_placeholders(
         F.lit(True).alias(PLACEHOLDER),
     )
     rows = labelled.select(*[F.col(f.name) for f in data_cols], F.col(partition), F.lit(None).cast("boolean").alias(PLACEHOLDER))
-    # Rebalancing on the partition column keeps a period's rows together (few
-    # files per period) while adaptive execution still splits a hot period.
+    out = rows.unionByName(placeholders)
+    if rebalance:
+        out = out.hint("rebalance", partition)
     (
-        rows.unionByName(placeholders)
-        .hint("rebalance", partition)
-        .write.mode("overwrite")
+        out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition)
         .parquet(path)
@@ -79,7 +81,8 @@ def write_snapshot(
 ) -> str:
     """Save each planned period's input rows, replacing earlier copies."""
     path = snapshot_path(root, input_source, table_name, job_name)
-    write_with_placeholders(labelled, periods.select("data_date"), path)
+    # A snapshot is a full copy of the input: no shuffle before writing it.
+    write_with_placeholders(labelled, periods.select("data_date"), path, rebalance=False)
     return path
 
 
