@@ -70,6 +70,12 @@ class DailyStateStream:
             q.stop()
 
 
+def _batch_days(batch: DataFrame) -> list[tuple]:
+    """The days an update batch touches.  Only days the watermark keeps open
+    can be updated, so the list is bounded by the lateness allowed."""
+    return [(r["data_date"],) for r in batch.select("data_date").distinct().collect()]
+
+
 def start_daily_state_stream(
     spark: SparkSession,
     stream: DataFrame,
@@ -102,18 +108,21 @@ def start_daily_state_stream(
     summary_agg = rows.groupBy("_day", "data_date").agg(*exprs)
 
     def sink_summary(batch: DataFrame, batch_id: int) -> None:
-        long = unpivot_summary(batch, structs).withColumn(
-            "batch_id", F.lit(batch_id).cast("bigint")
-        )
-        upsert(
-            batch.sparkSession,
-            long,
-            summary_path,
-            STREAM_SUMMARY_SCHEMA,
-            ["data_date", "instance"],
-            ["data_date"],
-            version=["batch_id"],
-        )
+        batch = batch.persist()
+        try:
+            long = unpivot_summary(batch, structs).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            upsert(
+                batch.sparkSession,
+                long,
+                summary_path,
+                STREAM_SUMMARY_SCHEMA,
+                ["data_date", "instance"],
+                ["data_date"],
+                version=["batch_id"],
+                touched=_batch_days(batch),
+            )
+        finally:
+            batch.unpersist()
 
     def start(df: DataFrame, sink, name: str) -> StreamingQuery:
         writer = (
@@ -134,22 +143,27 @@ def start_daily_state_stream(
         )
 
         def sink_frequency(batch: DataFrame, batch_id: int) -> None:
-            long = batch.select(
-                "instance",
-                *VALUE_SLOTS,
-                "count",
-                "data_date",
-                F.lit(batch_id).cast("bigint").alias("batch_id"),
-            )
-            upsert(
-                batch.sparkSession,
-                long,
-                frequency_path,
-                STREAM_FREQUENCY_SCHEMA,
-                ["data_date", "instance", *VALUE_SLOTS],
-                ["data_date"],
-                version=["batch_id"],
-            )
+            batch = batch.persist()
+            try:
+                long = batch.select(
+                    "instance",
+                    *VALUE_SLOTS,
+                    "count",
+                    "data_date",
+                    F.lit(batch_id).cast("bigint").alias("batch_id"),
+                )
+                upsert(
+                    batch.sparkSession,
+                    long,
+                    frequency_path,
+                    STREAM_FREQUENCY_SCHEMA,
+                    ["data_date", "instance", *VALUE_SLOTS],
+                    ["data_date"],
+                    version=["batch_id"],
+                    touched=_batch_days(batch),
+                )
+            finally:
+                batch.unpersist()
 
         freq_q = start(freq_agg, sink_frequency, "frequency")
     return DailyStateStream(summary_q, freq_q)
