@@ -127,6 +127,29 @@ def test_monthly_metrics_from_daily_state_equal_a_direct_profile(spark, sf0001):
             assert math.isclose(v, w, rel_tol=1e-9), (k, v, w)
 
 
+def test_read_partitions_reads_only_what_is_asked(spark):
+    from pyspark.sql import types as T
+
+    from vigil.sources.files import read_partitions
+
+    schema = T.StructType(
+        [T.StructField("v", T.LongType()), T.StructField("src", T.StringType()), T.StructField("day", T.StringType())]
+    )
+    rows = [(1, "a", "2024-01-01"), (2, "a", "2024-01-02"), (3, "b", "2024-01-01"), (4, "odd name/x", "2024-01-01")]
+    path = f"{new_workspace(spark, 'test')}/parts"
+    spark.createDataFrame(rows, schema).write.partitionBy("src", "day").parquet(path)
+
+    def values(wanted):
+        return sorted(r.v for r in read_partitions(spark, path, schema, ["src", "day"], wanted).collect())
+
+    assert values({"src": {"a"}, "day": {"2024-01-01", "2024-01-02"}}) == [1, 2]
+    assert values({"day": {"2024-01-01"}}) == [1, 3, 4]
+    assert values({"src": {"c"}}) == []
+    # A value that folder names escape is still found (through a full read).
+    assert values({"src": {"odd name/x"}}) == [4]
+    assert read_partitions(spark, f"{path}-missing", schema, ["src", "day"], {"src": {"a"}}).count() == 0
+
+
 def test_fill_template():
     sql = fill_template(
         "select * from {schema}.{table} where {col} >= {start_date} and {col} < {end_date}",
