@@ -29,6 +29,7 @@ from vigil.functions.dates import (
 )
 from vigil.functions.frames import literal_frame
 from vigil.functions.predicates import bound_literal, period_filter, period_time_column
+from vigil.functions.sizing import broadcast_if_bounded
 from vigil.model import PeriodSpec
 
 PERIOD_SCHEMA = T.StructType(
@@ -184,7 +185,7 @@ def count_rows_per_period(spark: SparkSession, df: DataFrame, plan: PeriodPlan)
         totals = plan.assign(df.select(plan.spec.column)).groupBy("data_date").agg(F.count(F.lit(1)).alias("rows"))
     return (
         plan.frame(spark)
-        .join(F.broadcast(totals), "data_date", "left")
+        .join(broadcast_if_bounded(totals, len(plan.periods)), "data_date", "left")
         .select(
             "data_date",
             "period_start",

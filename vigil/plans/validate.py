@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigil.functions.frames import literal_frame
+from vigil.functions.sizing import broadcast_if_bounded
 from vigil.model import COMPARE_OPS, CONSTRAINT_TYPES, NUMERIC_METRICS, PROFILE_METRICS, RUN_TYPES
 
 COLUMN_TYPES = ("iscomplete", "isunique", "hassum", "hascompleteness", "hasapproxcountdistinct")
@@ -43,9 +44,9 @@ def _reasons(*pairs: tuple[Column, str]) -> Column:
     return F.when(joined != "", joined)
 
 
-def validate_profiles(profile_spec: DataFrame, columns: DataFrame, tables: list[str]) -> DataFrame:
+def validate_profiles(profile_spec: DataFrame, columns: DataFrame, tables: list[str], n_columns: int) -> DataFrame:
     cols = columns.select("table_name", F.col("column").alias("instance"), "is_numeric")
-    j = profile_spec.join(F.broadcast(cols), ["table_name", "instance"], "left")
+    j = profile_spec.join(broadcast_if_bounded(cols, n_columns), ["table_name", "instance"], "left")
     metric, instance = F.col("metric"), F.col("instance")
     has_col = instance.isNotNull() & (metric != "Size")
     reason = _reasons(
@@ -62,9 +63,9 @@ def validate_profiles(profile_spec: DataFrame, columns: DataFrame, tables: list[
     ).where(F.col("reason").isNotNull())
 
 
-def validate_checks(check_spec: DataFrame, columns: DataFrame, tables: list[str]) -> DataFrame:
+def validate_checks(check_spec: DataFrame, columns: DataFrame, tables: list[str], n_columns: int) -> DataFrame:
     cols = columns.select("table_name", F.col("column").alias("column_name"), "is_numeric")
-    j = check_spec.join(F.broadcast(cols), ["table_name", "column_name"], "left")
+    j = check_spec.join(broadcast_if_bounded(cols, n_columns), ["table_name", "column_name"], "left")
     ctype = F.lower(F.trim(F.col("constraint_type")))
     uses_col = ctype.isin(*COLUMN_TYPES)
     reason = _reasons(
@@ -91,12 +92,13 @@ def validate_suite(
     """One row ``source, spec_key, reason`` per invalid spec row; valid rows give nothing."""
     spark = (profile_spec if profile_spec is not None else check_spec).sparkSession
     columns = known_columns(spark, schemas)
+    n_columns = sum(len(s.fields) for s in schemas.values())
     tables = sorted(schemas)
     parts = []
     if profile_spec is not None:
-        parts.append(validate_profiles(profile_spec, columns, tables))
+        parts.append(validate_profiles(profile_spec, columns, tables, n_columns))
     if check_spec is not None:
-        parts.append(validate_checks(check_spec, columns, tables))
+        parts.append(validate_checks(check_spec, columns, tables, n_columns))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
