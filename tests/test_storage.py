@@ -46,6 +46,28 @@ def test_upsert_replaces_only_its_own_keys(spark):
     assert again == got
 
 
+def test_upsert_with_known_partitions_leaves_other_partitions_untouched(spark):
+    import glob
+    import os
+
+    path = f"{new_workspace(spark, 'test')}/metrics"
+    t1, t2 = datetime(2024, 1, 1), datetime(2024, 1, 2)
+    upsert_metrics(spark, metric_rows(spark, [("a", "2024-01-01", 1.0, t1), ("a", "2024-01-02", 2.0, t1)]), path)
+    local = path.replace("file:", "")
+    other = sorted(glob.glob(f"{local}/*/*/data_date=2024-01-02/*/*.parquet"))
+    assert other
+    before = {f: os.stat(f).st_mtime_ns for f in other}
+    upsert_metrics(
+        spark,
+        metric_rows(spark, [("a", "2024-01-01", 9.0, t2)]),
+        path,
+        touched=[("local", "t", "2024-01-01", "p")],
+    )
+    assert {f: os.stat(f).st_mtime_ns for f in other if os.path.exists(f)} == before
+    got = {(r.instance, r.data_date): r.value for r in read_metrics_history(spark, path).collect()}
+    assert got == {("a", "2024-01-01"): 9.0, ("a", "2024-01-02"): 2.0}
+
+
 def test_upsert_keeps_nan_and_null_values(spark):
     path = f"{new_workspace(spark, 'test')}/metrics"
     t = datetime(2024, 1, 1)
