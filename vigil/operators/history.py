@@ -7,18 +7,19 @@ data_date, profile_name|check)``.  An upsert:
    from its plan) or finds them with one small distinct,
 2. reads only those partitions of the old history (a glob over the touched
    folders, or partition pruning through a semi-join),
-3. unions old and new rows and keeps the newest version of every key with a
-   hash aggregation (``max_by`` over ``(run_timestamp, is_new)``, so new rows
+3. unions old and new rows and keeps the newest version of every key with one
+   partial and one final aggregation (``max_by`` over ``(run_timestamp, is_new)``, so new rows
    win a tie and exact repeats collapse),
-4. writes the merged partitions back (rebalanced on the partition columns:
-   one file per partition, a large partition split by adaptive execution)
-   with dynamic partition overwrite: task
+4. writes the merged partitions back, one file per partition and several
+   partitions per task, with dynamic partition overwrite: task
    output is staged and the touched partitions are swapped in at job commit,
    after every read of the old rows has finished.
 
 Rows of untouched partitions are never read or rewritten.  The upsert is
 idempotent: rerunning it, or finishing it after a crash, leaves one row per
-key.  It assumes one writer at a time.
+key.  It assumes one writer at a time.  The commit replaces a partition folder
+after deleting the old one; a crash between the two loses the older rows of that
+partition, so keep the folder in a store with versions if they matter.
 """
 
 from __future__ import annotations
@@ -67,12 +68,13 @@ RESULTS_HISTORY_SCHEMA = T.StructType(
 RESULTS_KEY = ["check", "constraint_id", "data_date", "input_source", "table_name"]
 RESULTS_PARTITIONS = ["input_source", "table_name", "data_date", "check"]
 
+PARTITIONS_PER_WRITER = 64
+
 
 def latest_versions(rows: DataFrame, key: list[str], order: list[str]) -> DataFrame:
     """One row per key: the one that is largest in ``order``.
 
-    A hash aggregation with partial aggregation, so a key with many versions
-    is collapsed on the map side before the shuffle.
+    Partial aggregation collapses a key with many versions before the shuffle.
     """
     payload = [c for c in rows.columns if c not in key]
     best = F.max_by(F.struct(*[F.col(c) for c in payload]), F.struct(*[F.col(c) for c in order]))
@@ -90,6 +92,13 @@ def read_history(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return read_partitioned(spark, path, schema)
 
 
+def _by_partition(rows: DataFrame, partitions: list[str], touched: int) -> DataFrame:
+    """Rows dealt to writer tasks by partition.  History rows are few and their
+    partitions many, so the number of tasks follows the partitions to write."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(1, min(touched, max(2 * cores, touched // PARTITIONS_PER_WRITER))), *partitions)
+
+
 def upsert(
     spark: SparkSession,
     new_rows: DataFrame,
@@ -113,14 +122,15 @@ def upsert(
     new = new_rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).withColumn("_new", F.lit(1))
     if not path_exists(spark, path):
         latest = latest_versions(new, key, [*version, "_new"]).select(*cols)
-        latest.hint("rebalance", *partitions).write.mode("overwrite").partitionBy(*partitions).parquet(path)
+        written = len(touched) if touched is not None else new.select(*partitions).distinct().count()
+        _by_partition(latest, partitions, written).write.mode("overwrite").partitionBy(*partitions).parquet(path)
         return
     if touched is None:
         touched_df = new.select(*partitions).distinct()
-        old_rows = read_history(spark, path, schema).join(
-            broadcast_if_bounded(touched_df, touched_df.count()), partitions, "left_semi"
-        )
+        written = touched_df.count()
+        old_rows = read_history(spark, path, schema).join(broadcast_if_bounded(touched_df, written), partitions, "left_semi")
     else:
+        written = len(touched)
         part_schema = T.StructType([schema[p] for p in partitions])
         wanted = {p: {row[i] for row in touched} for i, p in enumerate(partitions)}
         old_rows = read_partitions(spark, path, schema, partitions, wanted).join(
@@ -133,7 +143,7 @@ def upsert(
     # Dynamic overwrite stages every task's output and swaps the touched
     # partitions in at job commit, after all reads of the old rows are done.
     (
-        latest.hint("rebalance", *partitions)
+        _by_partition(latest, partitions, written)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partitions)

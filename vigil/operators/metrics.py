@@ -32,7 +32,7 @@ from vigil.model import CONSTRAINT_METRICS, FREQUENCY_METRICS, NUMERIC_METRICS,
 from vigil.operators.periods import PeriodPlan
 
 # Relative standard error of the distinct-count sketch.
-DEFAULT_APPROX_RSD = 0.05
+DEFAULT_APPROX_RSD = 0.02
 
 # Metrics that are counts: 0 on a period without rows, never NULL.
 COUNT_METRICS = ("Size", "CountDistinct", "ApproxCountDistinct", "ComplianceCount")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vigil.sources.files import path_exists
+from vigil.sources.files import path_exists, read_partitions
 
 PLACEHOLDER = "_placeholder"
 
@@ -24,15 +24,14 @@ def snapshot_path(root: str, input_source: str, table_name: str, job_name: str)
 
 
 def write_with_placeholders(
-    labelled: DataFrame, periods: DataFrame, path: str, partition: str = "data_date", rebalance: bool = True
+    labelled: DataFrame, periods: DataFrame, path: str, partition: str = "data_date"
 ) -> None:
     """Replace every planned partition of ``path`` with ``labelled``'s rows.
 
     ``labelled`` carries the partition column; ``periods`` lists the planned
-    partition values in a column of the same name.  With ``rebalance`` the
-    rows are first grouped by partition (few files per period, a hot period
-    still split by adaptive execution); without it each task writes its own
-    rows, which avoids a shuffle of large inputs read in load order.
+    partition values in a column of the same name.  Rows are first grouped by
+    partition, so the number of files follows the data of a period and not the
+    number of tasks; adaptive execution splits a large period.
     """
     data_cols = [f for f in labelled.schema.fields if f.name != partition]
     placeholders = periods.select(
@@ -41,9 +40,7 @@ def write_with_placeholders(
         F.lit(True).alias(PLACEHOLDER),
     )
     rows = labelled.select(*[F.col(f.name) for f in data_cols], F.col(partition), F.lit(None).cast("boolean").alias(PLACEHOLDER))
-    out = rows.unionByName(placeholders)
-    if rebalance:
-        out = out.hint("rebalance", partition)
+    out = rows.unionByName(placeholders).hint("rebalance", partition)
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -52,21 +49,24 @@ def write_with_placeholders(
     )
 
 
-def read_without_placeholders(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Rows of a placeholder-carrying folder; ``data_date`` stays a string."""
+def read_without_placeholders(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, dates: list[str] | None = None
+) -> DataFrame:
+    """Rows of a placeholder-carrying folder; ``data_date`` stays a string.
+    With ``dates``, only the folders of those periods are listed and read."""
     if not path_exists(spark, path):
         if schema is None:
             raise FileNotFoundError(path)
         return spark.createDataFrame([], schema)
-    files_schema = spark.read.option("basePath", path).parquet(path).schema
     if schema is None:
+        files_schema = spark.read.option("basePath", path).parquet(path).schema
         fields = [f for f in files_schema.fields if f.name not in (PLACEHOLDER, "data_date")]
         schema = T.StructType(fields + [T.StructField("data_date", T.StringType())])
     read_schema = T.StructType(
         [f for f in schema.fields if f.name != "data_date"]
         + [T.StructField(PLACEHOLDER, T.BooleanType()), T.StructField("data_date", T.StringType())]
     )
-    df = spark.read.schema(read_schema).option("basePath", path).parquet(path)
+    df = read_partitions(spark, path, read_schema, ["data_date"], None if dates is None else {"data_date": set(dates)})
     return df.where(F.col(PLACEHOLDER).isNull()).select(*schema.fieldNames())
 
 
@@ -81,8 +81,7 @@ def write_snapshot(
 ) -> str:
     """Save each planned period's input rows, replacing earlier copies."""
     path = snapshot_path(root, input_source, table_name, job_name)
-    # A snapshot is a full copy of the input: no shuffle before writing it.
-    write_with_placeholders(labelled, periods.select("data_date"), path, rebalance=False)
+    write_with_placeholders(labelled, periods.select("data_date"), path)
     return path
 
 
@@ -94,12 +93,9 @@ def read_snapshot(
     job_name: str,
     data_date: str | None = None,
     schema: T.StructType | None = None,
+    dates: list[str] | None = None,
 ) -> DataFrame:
-    """The rows a job saw for one period (or all periods when ``data_date`` is None).
-
-    The date filter is on the partition column, so only that folder is read.
-    """
-    df = read_without_placeholders(spark, snapshot_path(root, input_source, table_name, job_name), schema)
-    if data_date is not None:
-        df = df.where(F.col("data_date") == F.lit(data_date))
-    return df
+    """The rows a job saw for the period ``data_date``, those of ``dates``, or all.
+    Only the folders of these periods are read."""
+    wanted = dates if data_date is None else [data_date]
+    return read_without_placeholders(spark, snapshot_path(root, input_source, table_name, job_name), schema, wanted)

@@ -193,10 +193,11 @@ def write_state(
     write_with_placeholders(freq, periods.select("data_date"), frequency_path)
 
 
-def read_state(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def read_state(spark: SparkSession, root: str, dates: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Stored state of the given period starts (default: of every period)."""
     summary_path, frequency_path = state_paths(root)
-    summary = read_without_placeholders(spark, summary_path, SUMMARY_SCHEMA).select(*SUMMARY_COLUMNS)
-    freq = read_without_placeholders(spark, frequency_path, FREQUENCY_SCHEMA)
+    summary = read_without_placeholders(spark, summary_path, SUMMARY_SCHEMA, dates).select(*SUMMARY_COLUMNS)
+    freq = read_without_placeholders(spark, frequency_path, FREQUENCY_SCHEMA, dates)
     return summary, freq
 
 
@@ -217,7 +218,8 @@ def metrics_from_state(
     requests = dedupe(requests)
     if not requests:
         return spark.createDataFrame([], METRICS_SCHEMA)
-    day_plan = PeriodPlan(dataclasses.replace(plan.spec, column="_day"), plan.as_of, plan.periods)
+    # A whole-table plan has no period column: every stored row is in its one period.
+    day_plan = plan if plan.whole_table else PeriodPlan(dataclasses.replace(plan.spec, column="_day"), plan.as_of, plan.periods)
 
     def to_period(df: DataFrame) -> DataFrame:
         with_day = df.withColumn("_day", F.to_date("data_date")).drop("data_date")

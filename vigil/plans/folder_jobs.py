@@ -133,7 +133,7 @@ def metric_distinctness(spark, data_dir):
 
 
 def metric_approx_count_distinct(spark, data_dir):
-    """HyperLogLog estimate (5% relative standard error) of distinct values per day."""
+    """HyperLogLog estimate (2% relative standard error) of distinct values per day."""
     return _order_day_metric(spark, data_dir, "ApproxCountDistinct", ["pk", "customer_id", "p_deliveryaddress"])
 
 
@@ -145,7 +145,6 @@ def metric_compliance(spark, data_dir):
         for r in spec.where((F.col("table_name") == "order_fact") & F.col("predicate").isNotNull())
         .select("predicate")
         .distinct()
-        .limit(10_000)
         .collect()
     )
     orders = table(spark, data_dir, "order_fact")
@@ -417,7 +416,7 @@ def alerts_mismatch(spark, data_dir):
 # ---------------------------------------------------------------- histories
 
 
-def _history_copy(spark, data_dir, name, schema, key, partitions, batches=2):
+def _history_copy(spark, data_dir, name, schema, key, partitions, batches=1):
     """Upsert every row of a stored history table, in batches, into a new history."""
     from vigil.operators.history import upsert
 
@@ -432,7 +431,7 @@ def _history_copy(spark, data_dir, name, schema, key, partitions, batches=2):
 
 
 def upsert_metrics_job(spark, data_dir):
-    """metric_history merged, in two batches, into an empty history."""
+    """metric_history merged into an empty history."""
     from vigil.operators.history import METRICS_KEY
 
     path = _history_copy(spark, data_dir, "metric_history", METRICS_HISTORY_SCHEMA, METRICS_KEY, METRICS_PARTITIONS)
@@ -440,7 +439,7 @@ def upsert_metrics_job(spark, data_dir):
 
 
 def upsert_check_results_job(spark, data_dir):
-    """check_history merged, in two batches, into an empty results history."""
+    """check_history merged into an empty results history."""
     from vigil.operators.history import RESULTS_PARTITIONS
 
     path = _history_copy(spark, data_dir, "check_history", RESULTS_HISTORY_SCHEMA, RESULTS_KEY, RESULTS_PARTITIONS)

@@ -10,15 +10,15 @@ row per key.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
-from datetime import date, datetime
+from dataclasses import dataclass, replace
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.functions.dates import resolve_rule_date
+from vigil.functions.dates import midnight, resolve_rule_date
 from vigil.functions.sizing import broadcast_if_bounded
-from vigil.model import Check, MetricRef, Profile, Suite
+from vigil.model import Check, MetricRef, MetricRule, PeriodSpec, Profile, Suite
 from vigil.operators.annotate import annotate_check_results, annotate_metrics, union_check_results
 from vigil.operators.checks import evaluate_constraints
 from vigil.operators.history import (
@@ -32,18 +32,25 @@ from vigil.operators.history import (
 )
 from vigil.operators.metric_rules import evaluate_rules
 from vigil.operators.metrics import MetricRequest, compute_metrics, request_problem
-from vigil.operators.periods import PeriodPlan, plan_periods
+from vigil.operators.periods import Period, PeriodPlan, plan_periods
 from vigil.operators.reconcile import (
     export_mismatch_csv,
     mismatch_alerts,
     reconcile_by_period,
     uniqueness_alerts,
 )
-from vigil.operators.snapshot import read_snapshot, write_snapshot
+from vigil.operators.snapshot import read_snapshot, read_without_placeholders, write_snapshot, write_with_placeholders
 from vigil.operators.state import metrics_from_state, read_state, write_state
 from vigil.sources.files import read_partitions
 
 
+MISMATCH_ALERTS = (
+    "check string, constraint_id string, data_date string, subject string, message string, "
+    "larger_side string, first_count bigint, second_count bigint"
+)
+UNIQUENESS = "uniqueness"
+
+
 @dataclass(frozen=True)
 class Storage:
     """Where a job keeps its outputs.
@@ -96,11 +103,6 @@ def state_folder(root: str, profile: Profile) -> str:
     return f"{root.rstrip('/')}/{profile.input_source}/{profile.table_name}/{profile.profile_name}"
 
 
-def _planned(df: DataFrame, plan: PeriodPlan) -> DataFrame:
-    dates = [p.data_date for p in plan.periods]
-    return df.where(F.col("data_date").isin(*dates))
-
-
 def profile_metrics(
     spark: SparkSession,
     profile: Profile,
@@ -129,8 +131,9 @@ def profile_metrics(
             profile.table_name,
             profile.profile_name,
             schema=labelled.schema,
+            dates=[p.data_date for p in plan.periods],
         )
-        labelled_rows = _planned(snap, plan)
+        labelled_rows = snap
     else:
         labelled_rows = plan.assign(source)
     if storage is not None and storage.state_root:
@@ -139,8 +142,8 @@ def profile_metrics(
         freq_columns = sorted({r.instance for r in requests if r.is_frequency})
         folder = state_folder(storage.state_root, profile)
         write_state(spark, labelled_rows, periods, columns, folder, frequency_columns=freq_columns)
-        summary, freq = read_state(spark, folder)
-        metrics = metrics_from_state(spark, _planned(summary, plan), _planned(freq, plan), plan, requests)
+        summary, freq = read_state(spark, folder, [p.data_date for p in plan.periods])
+        metrics = metrics_from_state(spark, summary, freq, plan, requests)
     else:
         metrics = compute_metrics(spark, labelled_rows, plan, requests, labelled=True)
     return plan, metrics
@@ -220,15 +223,14 @@ def check_results(
 
 
 def _ref_rows(
-    spark: SparkSession,
     ref: MetricRef,
     suite: Suite | None,
     tables: Mapping[str, DataFrame],
-    as_of: date,
+    plan: PeriodPlan,
 ) -> DataFrame | None:
     """``data_date, key`` for one side of a comparison: the referenced column
-    of the referenced table, labelled by the period of the profile that
-    produced the metric."""
+    of the referenced table over the periods of ``plan``.  The time column is
+    that of the profile that produced the metric."""
     table = tables.get(ref.table_name)
     if table is None or ref.instance not in table.columns:
         return None
@@ -240,9 +242,17 @@ def _ref_rows(
                 break
     if profile is None or profile.period.whole_table:
         return None
-    day_plan = plan_periods(profile.period, as_of)
-    labelled = day_plan.restrict(table)
-    return labelled.select(day_plan.label(labelled).alias("data_date"), F.col(ref.instance).alias("key"))
+    own = replace(plan, spec=replace(plan.spec, column=profile.period.column))
+    labelled = own.restrict(table)
+    return labelled.select(own.label(labelled).alias("data_date"), F.col(ref.instance).alias("key"))
+
+
+def _compared_plan(check: Check, rule_date: date | None, as_of: date) -> PeriodPlan:
+    """The periods whose keys a rule compares: the check's, or its fixed date."""
+    if rule_date is None:
+        return plan_periods(check.period, as_of)
+    day = Period(rule_date.isoformat(), midnight(rule_date), midnight(rule_date + timedelta(days=1)))
+    return PeriodPlan(PeriodSpec("daily", check.period.column, None, None), as_of, (day,))
 
 
 def reconcile_failed_comparisons(
@@ -252,36 +262,36 @@ def reconcile_failed_comparisons(
     suite: Suite | None,
     tables: Mapping[str, DataFrame],
     as_of: date,
-    export_root: str,
-) -> DataFrame:
+    storage: Storage,
+) -> None:
     """Export keys on one side only for each failed ``=`` comparison and
-    return one alert row per failing rule and date.
+    write one alert row per failing rule and date.  Every period that a rule
+    compared is replaced, so a failure that is gone leaves neither.
 
     Each side is the compared column of its table, over the rows of the day
     the metric describes.  Rules whose tables are not given are skipped.
     """
-    alerts = []
-    for rule in check.rules:
-        if rule.kind != "compare" or rule.compare_sign != "=":
+    for rule in equality_rules(check):
+        pinned = resolve_rule_date(rule.rule_date, as_of)
+        plan = _compared_plan(check, pinned, as_of)
+        if plan.whole_table:
             continue
-        first = _ref_rows(spark, rule.first, suite, tables, as_of)
-        second = _ref_rows(spark, rule.second, suite, tables, as_of)
+        first, second = _ref_rows(rule.first, suite, tables, plan), _ref_rows(rule.second, suite, tables, plan)
         if first is None or second is None:
             continue
         failed = rule_verdicts.where(
             (F.col("constraint_id") == rule.rule_name) & (F.col("constraint_status") == "Failure")
         ).select("data_date")
-        pinned = resolve_rule_date(rule.rule_date, as_of)
         if pinned is not None:
             failed = failed.select(F.lit(pinned.isoformat()).alias("data_date")).distinct()
-        # Failed dates are at most the planned periods of the check.
-        n_periods = len(plan_periods(check.period, as_of).periods)
+        # Failed dates are at most the planned periods.
+        n_periods = len(plan.periods)
         failed = broadcast_if_bounded(failed, n_periods)
         f_rows = first.join(failed, "data_date", "left_semi")
         s_rows = second.join(failed, "data_date", "left_semi")
         mism, counts = reconcile_by_period(f_rows, s_rows, max_periods=n_periods)
-        folder = f"{export_root.rstrip('/')}/{rule.first.table_name}/{rule.second.table_name}/{rule.first.instance}/{rule.second.instance}"
-        export_mismatch_csv(mism.select("data_date", "key", "side"), folder, ["data_date"])
+        folder = f"{storage.mismatch_root.rstrip('/')}/{check.check_name}/{rule.rule_name}"
+        export_mismatch_csv(mism, folder, ["data_date"], plan.frame(spark).select("data_date"))
         alert = mismatch_alerts(
             counts,
             f"{rule.first.instance} of {rule.first.input_source}.{rule.first.table_name}",
@@ -297,17 +307,7 @@ def reconcile_failed_comparisons(
             "first_count",
             "second_count",
         )
-        alerts.append(alert)
-    if not alerts:
-        return spark.createDataFrame(
-            [],
-            "check string, constraint_id string, data_date string, subject string, message string, "
-            "larger_side string, first_count bigint, second_count bigint",
-        )
-    out = alerts[0]
-    for a in alerts[1:]:
-        out = out.unionByName(a)
-    return out
+        write_with_placeholders(alert, plan.frame(spark).select("data_date"), alerts_path(storage, check, rule.rule_name))
 
 
 def run_check(
@@ -331,6 +331,8 @@ def run_check(
     """
     if metrics_history is None:
         metrics_history = rule_history(spark, storage.metrics_path, check, as_of)
+    if storage.snapshot_root and check.save_input_data:
+        source = save_tested_rows(spark, check, source, as_of, storage.snapshot_root)
     plan, results, rule_verdicts = check_results(spark, check, source, metrics_history, as_of, run_timestamp)
     # One results partition per period of this check.
     upsert_results(spark, results, storage.results_path, touched=check_partitions(check, plan))
@@ -345,24 +347,25 @@ def run_check(
             check_partitions(check, plan),
         )
     if storage.mismatch_root and tables:
-        reconcile_failed_comparisons(
-            spark,
-            check,
-            stored.where(F.col("constraint_id").isin(*[r.rule_name for r in check.rules])),
-            suite,
-            tables,
-            as_of,
-            storage.mismatch_root,
-        ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "check", "data_date"
-        ).parquet(alerts_path(storage))
+        rules = stored.where(F.col("constraint_id").isin(*[r.rule_name for r in check.rules]))
+        reconcile_failed_comparisons(spark, check, rules, suite, tables, as_of, storage)
     if storage.mismatch_root:
-        uniqueness_alerts(stored).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "check", "data_date"
-        ).parquet(f"{storage.mismatch_root.rstrip('/')}/_uniqueness_alerts")
+        repeated = uniqueness_alerts(stored)
+        write_with_placeholders(repeated, plan.frame(spark).select("data_date"), alerts_path(storage, check, UNIQUENESS))
     return stored
 
 
+def save_tested_rows(spark: SparkSession, check: Check, source: DataFrame, as_of: date, root: str) -> DataFrame:
+    """Saves the rows of the check's periods and returns the saved ones, so that
+    the verdicts are about exactly these."""
+    plan = plan_periods(check.period, as_of)
+    labelled = plan.assign(source)
+    names = (root, check.input_source, check.table_name, check.check_name)
+    write_snapshot(spark, labelled, plan.frame(spark), *names)
+    saved = read_snapshot(spark, *names, schema=labelled.schema, dates=[p.data_date for p in plan.periods])
+    return saved.select(source.columns)
+
+
 def rule_history(spark: SparkSession, path: str, check: Check, as_of: date) -> DataFrame:
     """The part of the metrics history the check's rules can read: their
     sources and tables, on the check's period dates and pinned dates."""
@@ -418,8 +421,19 @@ def run_suite(
     return out
 
 
-def alerts_path(storage: Storage) -> str | None:
-    """Folder of the mismatch alerts a check run wrote (partitioned by check and date)."""
-    if not storage.mismatch_root:
-        return None
-    return f"{storage.mismatch_root.rstrip('/')}/_alerts"
+def equality_rules(check: Check) -> list[MetricRule]:
+    return [r for r in check.rules if r.kind == "compare" and r.compare_sign == "="]
+
+
+def alerts_path(storage: Storage, check: Check, source: str) -> str:
+    """Folder of the alerts by date that one rule, or the uniqueness constraints,
+    of a check raised."""
+    return f"{storage.mismatch_root.rstrip('/')}/_alerts/{check.check_name}/{source}"
+
+
+def read_mismatch_alerts(spark: SparkSession, storage: Storage, check: Check) -> DataFrame:
+    """Alerts that are still standing after the latest run of each period."""
+    found = spark.createDataFrame([], MISMATCH_ALERTS)
+    for rule in equality_rules(check):
+        found = found.unionByName(read_without_placeholders(spark, alerts_path(storage, check, rule.rule_name), found.schema))
+    return found

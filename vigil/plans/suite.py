@@ -24,17 +24,8 @@ from vigil.model import (
     Suite,
 )
 
-# A suite larger than this is not configuration.
-MAX_SPEC_ROWS = 100_000
-
-
 def _config_rows(df: DataFrame | None) -> list:
-    if df is None:
-        return []
-    rows = df.limit(MAX_SPEC_ROWS + 1).collect()
-    if len(rows) > MAX_SPEC_ROWS:
-        raise ValueError(f"a spec table holds more than {MAX_SPEC_ROWS} rows; it is not configuration")
-    return rows
+    return [] if df is None else df.collect()
 
 
 def _num(value) -> float | None:
@@ -212,7 +203,6 @@ def suite_from_dict(document: dict) -> Suite:
         params = job.get("input_data_params", {})
         constraints = []
         rules = []
-        n = 0
         for raw_type, args in (job.get("check_params") or {}).items():
             if raw_type.lower() == "checkmetrics":
                 for entry in args or []:
@@ -234,10 +224,10 @@ def suite_from_dict(document: dict) -> Suite:
                 continue
             ctype = canonical_constraint_type(raw_type)
             for arg in args or []:
-                key = f"{job['check_name']}_{n:02d}"
-                n += 1
+                # Named for what is tested, so ids stay when others are added.
+                key = f"{job['check_name']}:{ctype}"
                 if isinstance(arg, str):
-                    constraints.append(Constraint(key, ctype, column=arg, raw_type=raw_type))
+                    constraints.append(Constraint(f"{key}:{arg}", ctype, column=arg, raw_type=raw_type))
                     continue
                 for target, cond in arg.items():
                     cond = dict(cond)
@@ -246,7 +236,7 @@ def suite_from_dict(document: dict) -> Suite:
                         is_pred = ctype in ("satisfies", "satisfiesCount")
                         constraints.append(
                             Constraint(
-                                key,
+                                f"{key}:{target}:{op}",
                                 ctype,
                                 column=None if is_pred else target,
                                 predicate=target if is_pred else None,

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vigil.model import PeriodSpec
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -37,13 +36,6 @@ def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [str(st.getPath().toString()) for st in statuses]
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this library created in the same run (staging output)."""
-    fs, hpath = _fs_path(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """A Parquet dataset with the schema stored in its files."""
     return spark.read.parquet(path)
@@ -128,11 +120,3 @@ def scan_parquet(
     if column:
         df = df.where(period_filter(df, column, start, end))
     return df
-
-
-def scan_period(spark: SparkSession, path: str, period: PeriodSpec, as_of) -> DataFrame:
-    """Rows of a Parquet dataset within the whole planned range of ``period``."""
-    from vigil.operators.periods import plan_periods
-
-    plan = plan_periods(period, as_of)
-    return plan.restrict(read_table(spark, path))
