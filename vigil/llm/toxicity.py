@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from vigil.llm.arrow_text import offsets_of, slices, span_indices
+from vigil.llm.components import durable
 
 # Names of groups that are exchanged for each other, the neutral word first.
 GROUPS = (
@@ -66,18 +67,14 @@ def word_rows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
     return pairs // len(names), pairs % len(names), list(names)
 
 
-def feature_rows(
-    row: np.ndarray, word: np.ndarray, names: list[str], known: dict[str, float] | None = None
-) -> tuple[np.ndarray, np.ndarray, list[str]]:
+def feature_rows(row: np.ndarray, word: np.ndarray, names: list[str], known: dict[str, float]) -> tuple[np.ndarray, np.ndarray, list[str]]:
     """Each different feature of each text once, as ``word_rows`` has the words.
-    Features are words and their beginnings; only those in ``known``, if given."""
+    Features are those words and beginnings of words that are in ``known``."""
     numbers: dict[str, int] = {}
     own: list[int] = []
     counts = np.zeros(len(names), dtype=np.int64)
     for i, name in enumerate(names):
-        forms = [name, *(name[:n] + "*" for n in BEGINNINGS if len(name) > n)]
-        if known is not None:
-            forms = [form for form in forms if form in known]
+        forms = [form for form in (name, *(name[:n] + "*" for n in BEGINNINGS if len(name) > n)) if form in known]
         own += [numbers.setdefault(form, len(numbers)) for form in forms]
         counts[i] = len(forms)
     if not own:
@@ -92,8 +89,9 @@ def swapped(features: dict[str, int]) -> list[tuple[int, int]]:
     return [(features[a], features[b]) for group in GROUPS for a in group for b in group if a != b and a in features and b in features]
 
 
-def fit(row: np.ndarray, word: np.ndarray, names: list[str], toxic: np.ndarray, fairness: float = 10.0, ridge: float = 0.1) -> Model:
-    """Logistic regression on features that are unlikely to be even across labels.
+def fit(row: np.ndarray, feature: np.ndarray, names: list[str], toxic: np.ndarray, fairness: float = 10.0, ridge: float = 0.1) -> Model:
+    """Logistic regression over the features ``names``; ``row`` and ``feature``
+    tell which text has which, each pair once.
 
     ``fairness`` weighs the squared score change of each exchange of group names
     in a labelled text, ``ridge`` the squared weights.
@@ -101,66 +99,69 @@ def fit(row: np.ndarray, word: np.ndarray, names: list[str], toxic: np.ndarray,
     n, share = len(toxic), float(toxic.mean()) if len(toxic) else 0.0
     if not 0 < share < 1:
         return Model(bias=4.0 * (share > 0) - 2.0, weights={})
-    row, word, names = feature_rows(row, word, names)
-    seen = np.bincount(word, minlength=len(names))
-    hits = np.bincount(word, weights=toxic[row], minlength=len(names))
-    z = (hits - seen * share) / np.sqrt(np.maximum(seen * share * (1 - share), 1e-9))
-    telling = np.argsort(-np.abs(z))[:MOST_FEATURES]
-    chosen = set(telling[(np.abs(z[telling]) >= LEAST_Z) & (seen[telling] >= 5)].tolist())
-    group_names = {name for group in GROUPS for name in group}
-    chosen |= {i for i, name in enumerate(names) if name in group_names}
-    features = {names[i]: k for k, i in enumerate(sorted(chosen))}
-    place = np.full(len(names), -1)
-    place[sorted(chosen)] = np.arange(len(chosen))
-    used = place[word] >= 0
-    row, word = row[used], place[word[used]]
-
     # The score changes by the difference of two weights, once for each text.
-    mentions = np.bincount(word, minlength=len(features))
-    pairs = swapped(features)
-    even = np.zeros((len(features), len(features)))
-    for a, b in pairs:
-        even[[a, b, a, b], [a, b, b, a]] += np.array([1, 1, -1, -1]) * fairness * mentions[a] / n
-
-    x = np.zeros((n, len(features) + 1), dtype=np.float32)
-    x[row, word], x[:, -1] = 1, 1
-    penalty = np.zeros((len(features) + 1,) * 2)
-    penalty[:-1, :-1] = even + ridge / n * np.eye(len(features))
-    w = np.zeros(len(features) + 1)
+    mentions = np.bincount(feature, minlength=len(names))
+    penalty = ridge / n * np.eye(len(names) + 1)
+    penalty[-1, -1] = 1e-9
+    for a, b in swapped({name: k for k, name in enumerate(names)}):
+        penalty[[a, b, a, b], [a, b, b, a]] += np.array([1, 1, -1, -1]) * fairness * mentions[a] / n
+
+    x = np.zeros((n, len(names) + 1), dtype=np.float32)
+    x[row, feature], x[:, -1] = 1, 1
+    w = np.zeros(len(names) + 1)
     for _ in range(25):  # Newton's method
         p = 1 / (1 + np.exp(-(x @ w)))
         slope = x.T @ (p - toxic) / n + penalty @ w
-        curve = (x * (p * (1 - p))[:, None]).T @ x / n + penalty + 1e-9 * np.eye(len(w))
+        curve = (x * (p * (1 - p))[:, None].astype(np.float32)).T @ x / n + penalty
         step = np.linalg.solve(curve, slope)
         w = w - step
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < 1e-4:
             break
-    return Model(bias=float(w[-1]), weights={name: float(w[k]) for name, k in features.items()})
+    return Model(bias=float(w[-1]), weights={name: float(w[k]) for k, name in enumerate(names)})
+
+
+def telling_features(sample: DataFrame) -> list[str]:
+    """Features (column ``features``) that are unlikely to be as frequent in toxic
+    texts as in others, at most MOST_FEATURES, and all group names."""
+    texts, share = sample.agg(F.count("*"), F.avg("toxic")).first()
+    names = [name for group in GROUPS for name in group]
+    if not texts or not 0 < share < 1:
+        return names
+    counts = sample.select("toxic", F.explode("features").alias("feature")).groupBy("feature")
+    counts = counts.agg(F.count("*").alias("seen"), F.sum("toxic").alias("hits")).where("seen >= 5")
+    z = F.abs(F.col("hits") - F.col("seen") * share) / F.sqrt(F.col("seen") * share * (1 - share))
+    best = counts.select("feature", z.alias("z")).where(F.col("z") >= LEAST_Z).orderBy(F.desc("z"), "feature").limit(MOST_FEATURES)
+    return sorted({*names, *(r.feature for r in best.collect())})
 
 
 def train(docs: DataFrame, labels: DataFrame, most_texts: int = 12_000, fairness: float = 10.0) -> Model:
     """Fits a model on at most ``most_texts`` labelled texts, chosen by a hash of
     their id.  Rows of ``labels`` (``doc_id``, ``toxic``) with a null are not used.
-    Only the words of these texts reach Spark's driver."""
+    Only the chosen features of these texts reach Spark's driver."""
     chosen = labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic")
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_texts)
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in slices(batches, "text"):
             row, word, names = word_rows(rows.column("text"))
-            own = pa.ListArray.from_arrays(
-                pa.array(offsets_of(np.bincount(row, minlength=rows.num_rows)).astype(np.int32)), pa.array(names, type=pa.string()).take(pa.array(word))
-            )
+            ends = pa.array(offsets_of(np.bincount(row, minlength=rows.num_rows)).astype(np.int32))
+            own = pa.ListArray.from_arrays(ends, pa.array(names, type=pa.string()).take(pa.array(word)))
             yield pa.RecordBatch.from_arrays([rows.column("toxic"), own], ["toxic", "words"])
 
+    def forms(word: Column) -> Column:
+        beginnings = [F.when(F.length(word) > n, F.concat(F.substring(word, 1, n), F.lit("*"))) for n in BEGINNINGS]
+        return F.array_compact(F.array(word, *beginnings))
+
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.col("toxic").cast("int").alias("toxic"), "text")
-    sample = texts.mapInArrow(words, "toxic int, words array<string>").toArrow().combine_chunks()
-    own = pa.chunked_array(sample["words"]).combine_chunks()
-    if not len(own):
-        return fit(np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), [], np.empty(0), fairness)
-    coded = own.flatten().dictionary_encode()
+    seen = durable(texts.mapInArrow(words, "toxic int, words array<string>"))
+    sample = seen.select("toxic", F.array_distinct(F.flatten(F.transform("words", forms))).alias("features"))
+    names = telling_features(sample)
+    number = F.create_map(*(F.lit(x) for pair in zip(names, range(len(names))) for x in pair))
+    kept = F.transform(F.array_intersect("features", F.array(*map(F.lit, names))), lambda f: number[f])
+    found = sample.select("toxic", kept.alias("features")).toArrow().combine_chunks()
+    own = pa.chunked_array(found["features"], type=pa.list_(pa.int32())).combine_chunks()
     row = np.repeat(np.arange(len(own)), np.asarray(pc.list_value_length(own)))
-    return fit(row, np.asarray(coded.indices).astype(np.int64), coded.dictionary.to_pylist(), np.asarray(sample["toxic"]).astype(float), fairness)
+    return fit(row, np.asarray(own.flatten()), names, np.asarray(found["toxic"]).astype(float), fairness)
 
 
 def score_documents(docs: DataFrame, model: Model, text_col: str = "text", score_col: str = "score") -> DataFrame:
