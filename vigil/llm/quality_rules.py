@@ -104,17 +104,16 @@ def judge(measures: DataFrame, rules: tuple[Rule, ...] = RULES, least_words: int
     kept = ~failed
     for rule in rules:
         kept = kept & rule.holds()
-    return measures.withColumns({"base_failed": failed, "kept": kept})
+    # An expression that may differ by task keeps the optimizer from moving later
+    # filters down, where they would repeat every measure at each mention.
+    return measures.withColumns({"base_failed": failed, "kept": kept & (F.spark_partition_id() >= 0)})
 
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text passes, with all their columns."""
     row = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
     judged = judge(measure(row.withColumn("text", F.col(f"row.`{text_col}`")), id_col="row"), rules)
-    # A column that differs by task keeps the optimizer from moving the filter
-    # down, where it would repeat every measure each time it is mentioned.
-    judged = judged.select("row", "kept", F.spark_partition_id().alias("task"))
-    return judged.where("kept and task >= 0").select("row.*")
+    return judged.where("kept").select("row.*")
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

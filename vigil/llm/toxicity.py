@@ -89,7 +89,7 @@ def swapped(features: dict[str, int]) -> list[tuple[int, int]]:
     return [(features[a], features[b]) for group in GROUPS for a in group for b in group if a != b and a in features and b in features]
 
 
-def fit(row: np.ndarray, feature: np.ndarray, names: list[str], toxic: np.ndarray, fairness: float = 10.0, ridge: float = 0.1) -> Model:
+def fit(row: np.ndarray, feature: np.ndarray, names: list[str], toxic: np.ndarray, fairness: float = 100.0, ridge: float = 0.1) -> Model:
     """Logistic regression over the features ``names``; ``row`` and ``feature``
     tell which text has which, each pair once.
 
@@ -134,7 +134,7 @@ def telling_features(sample: DataFrame) -> list[str]:
     return sorted({*names, *(r.feature for r in best.collect())})
 
 
-def train(docs: DataFrame, labels: DataFrame, most_texts: int = 12_000, fairness: float = 10.0) -> Model:
+def train(docs: DataFrame, labels: DataFrame, most_texts: int = 12_000, fairness: float = 100.0) -> Model:
     """Fits a model on at most ``most_texts`` labelled texts, chosen by a hash of
     their id.  Rows of ``labels`` (``doc_id``, ``toxic``) with a null are not used.
     Only the chosen features of these texts reach Spark's driver."""
