@@ -127,7 +127,9 @@ def telling_features(sample: DataFrame) -> list[str]:
     names = [name for group in GROUPS for name in group]
     if not texts or not 0 < share < 1:
         return names
-    counts = sample.select("toxic", F.explode("features").alias("feature")).groupBy("feature")
+    # A group's name counts as a whole, as only whole names are exchanged.
+    partial = sorted({name[:n] + "*" for name in names for n in BEGINNINGS if len(name) > n})
+    counts = sample.select("toxic", F.explode("features").alias("feature")).where(~F.col("feature").isin(partial)).groupBy("feature")
     counts = counts.agg(F.count("*").alias("seen"), F.sum("toxic").alias("hits")).where("seen >= 5")
     z = F.abs(F.col("hits") - F.col("seen") * share) / F.sqrt(F.col("seen") * share * (1 - share))
     best = counts.select("feature", z.alias("z")).where(F.col("z") >= LEAST_Z).orderBy(F.desc("z"), "feature").limit(MOST_FEATURES)
