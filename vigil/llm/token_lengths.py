@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from vigil.llm.arrow_text import slices
 from vigil.llm.bpe import default_vocabulary, load
+from vigil.llm.components import durable
 
 LENGTHS_PER_BLOCK = 1024
 
@@ -40,7 +41,8 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     whole, so the first length with at least 0.9 is the 90% quantile.
     An empty table gives no rows.
     """
-    counted = lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs"))
+    # Kept, because it is read twice below and costs the encoding of all texts.
+    counted = durable(lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs")))
     counted = counted.withColumn("block", F.floor(F.col("n_tokens") / LENGTHS_PER_BLOCK))
     # Sums of whole blocks first, so that no task holds the histogram in one piece.
     blocks = counted.groupBy("block").agg(F.sum("n_docs").alias("docs"), F.sum(F.col("n_docs") * F.col("n_tokens")).alias("tokens"))
