@@ -34,6 +34,8 @@ CASES = [
     (J.reconcile_order_keys, X.DAILY_ORDER_KEYS_ON_ONE_SIDE),
     (J.upsert_metrics_job, X.CURRENT_METRICS),
     (J.upsert_check_results_job, X.CURRENT_RESULTS),
+    (J.metric_anomalies_job, X.METRICS_FAR_FROM_EARLIER_ONES),
+    (J.scan_warehouse_named_format, X.SHIPMENTS_RECEIVED_IN_FEBRUARY),
     (J.read_metrics_path, X.ALL_METRICS),
     (J.read_metrics_catalog, X.ALL_METRICS),
     (J.publish_history_partitions, X.HISTORY_PARTITIONS),

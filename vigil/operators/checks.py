@@ -9,6 +9,9 @@ the small per-period metric table.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -117,18 +120,32 @@ def predicate_problem(predicate: str, schema: T.StructType) -> str | None:
     return None
 
 
-def constraint_rows(check: Check, schema: T.StructType) -> list[tuple]:
+def failing_predicates(df: DataFrame, plan: PeriodPlan, check: Check) -> dict[str, str]:
+    """Constraints whose predicate raises an error on some row of the periods,
+    with the first line of that error.  Reads the rows once for each predicate,
+    so it is meant for finding the cause after a check has failed."""
+    rows, found = plan.restrict(df), {}
+    for c in check.constraints:
+        if c.ctype in ("satisfies", "satisfiesCount") and constraint_problem(c, df.schema) is None:
+            try:
+                rows.agg(F.count_if(F.expr(c.predicate))).collect()
+            except PySparkException as exc:
+                found[c.key] = f"predicate cannot be evaluated: {str(exc).strip().splitlines()[0]}"
+    return found
+
+
+def constraint_rows(check: Check, schema: T.StructType, failing: Mapping[str, str] | None = None) -> list[tuple]:
     """One tuple per known constraint of ``check``, in ``_CONSTRAINT_SCHEMA`` order.
 
     Unknown constraint types are skipped; a constraint that cannot be
-    evaluated keeps its row with a ``problem`` and will fail.
+    evaluated, or is in ``failing``, keeps its row with a ``problem`` and will fail.
     """
     rows = []
     for c in check.constraints:
         if c.ctype not in CONSTRAINT_METRIC:
             continue
         req = constraint_metric(c)
-        problem = constraint_problem(c, schema)
+        problem = constraint_problem(c, schema) or (failing or {}).get(c.key)
         rows.append(
             (
                 c.key,
@@ -185,6 +202,7 @@ def evaluate_constraints(
     check: Check,
     metrics: DataFrame | None = None,
     approx_rsd: float | None = None,
+    failing: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Verdict of every constraint of ``check`` on every planned period.
 
@@ -196,7 +214,7 @@ def evaluate_constraints(
     that hold at 0.
     """
     schema = df.schema
-    rows = constraint_rows(check, schema)
+    rows = constraint_rows(check, schema, failing)
     if not rows:
         return spark.createDataFrame([], _verdict_schema())
     requests = [MetricRequest(r[2], r[3]) for r in rows if r[7] is None]

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from vigil.functions.frames import inline_rows
 from vigil.functions.sizing import broadcast_if_bounded
 from vigil.model import CONSTRAINT_METRICS, FREQUENCY_METRICS, NUMERIC_METRICS, PROFILE_METRICS
-from vigil.operators.periods import PeriodPlan
+from vigil.operators.periods import PERIOD, PeriodPlan, with_own_names
 
 # Relative standard error of the distinct-count sketch.
 DEFAULT_APPROX_RSD = 0.02
@@ -166,11 +166,10 @@ def stacked_values(rows: DataFrame, columns: list[str], keys: list[str]) -> Data
     )
 
 
-def value_frequencies(rows: DataFrame, columns: list[str], keys: list[str]) -> DataFrame:
-    """``keys..., instance, v_long, v_double, v_text, count`` of non-null values."""
-    return stacked_values(rows, columns, keys).groupBy(*keys, "instance", *VALUE_SLOTS).agg(
-        F.count(F.lit(1)).alias("count")
-    )
+def value_frequencies(labelled: DataFrame, columns: list[str]) -> DataFrame:
+    """``data_date, instance, v_long, v_double, v_text, count`` of non-null values."""
+    stacked = stacked_values(with_own_names(labelled), columns, [PERIOD]).withColumnRenamed(PERIOD, "data_date")
+    return stacked.groupBy("data_date", "instance", *VALUE_SLOTS).agg(F.count(F.lit(1)).alias("count"))
 
 
 def frequency_summary(freq: DataFrame, keys: list[str]) -> DataFrame:
@@ -260,21 +259,20 @@ def compute_metrics(
     requests = dedupe(requests)
     if not requests:
         return spark.createDataFrame([], METRICS_SCHEMA)
-    schema = df.schema
-    rows = df if labelled else plan.assign(df)
+    labelled_rows = df if labelled else plan.assign(df)
+    rows = with_own_names(labelled_rows)
     periods = plan.frame(spark)
 
     parts = []
     plain = [r for r in requests if not r.is_frequency]
     if plain:
         aliases = [(f"m{i}", r) for i, r in enumerate(plain)]
-        wide = rows.groupBy("data_date").agg(
-            *[plain_aggregate(r, schema, approx_rsd).alias(a) for a, r in aliases]
-        )
+        wide = rows.groupBy(PERIOD).agg(*[plain_aggregate(r, rows.schema, approx_rsd).alias(a) for a, r in aliases])
+        wide = wide.withColumnRenamed(PERIOD, "data_date")
         parts.append(_unpivot_wide(wide, aliases))
     freq_columns = sorted({r.instance for r in requests if r.is_frequency})
     if freq_columns:
-        summary = frequency_summary(value_frequencies(rows, freq_columns, ["data_date"]), ["data_date"])
+        summary = frequency_summary(value_frequencies(labelled_rows, freq_columns), ["data_date"])
         parts.append(frequency_metrics_long(summary, ["data_date"]))
 
     computed = parts[0]

@@ -32,6 +32,11 @@ from vigil.functions.predicates import bound_literal, period_filter, period_time
 from vigil.functions.sizing import broadcast_if_bounded
 from vigil.model import PeriodSpec
 
+# A source's own column of the label's name is kept under OWN_DATA_DATE while
+# rows are labelled; PERIOD is the label once that column has its name back.
+OWN_DATA_DATE = "_own_data_date"
+PERIOD = "_period"
+
 PERIOD_SCHEMA = T.StructType(
     [
         T.StructField("data_date", T.StringType(), False),
@@ -103,9 +108,16 @@ class PeriodPlan:
         return start.cast("string")
 
     def assign(self, df: DataFrame, name: str = "data_date") -> DataFrame:
-        """Rows of the range, each with its period label in column ``name``."""
+        """Rows of the range, each with its period label in column ``name``.
+        A source column ``data_date`` moves to ``OWN_DATA_DATE``."""
         kept = self.restrict(df)
-        return kept.withColumn(name, self.label(kept))
+        labelled = kept.withColumn(PERIOD, self.label(kept))
+        return labelled.withColumnRenamed("data_date", OWN_DATA_DATE).withColumnRenamed(PERIOD, name)
+
+
+def with_own_names(labelled: DataFrame) -> DataFrame:
+    """Labelled rows with all columns named as in their source, label in ``PERIOD``."""
+    return labelled.withColumnRenamed("data_date", PERIOD).withColumnRenamed(OWN_DATA_DATE, "data_date")
 
 
 def plan_periods(spec: PeriodSpec, as_of: date | datetime | str) -> PeriodPlan:
@@ -196,10 +208,13 @@ def count_rows_per_period(spark: SparkSession, df: DataFrame, plan: PeriodPlan)
 
 
 __all__ = [
+    "OWN_DATA_DATE",
+    "PERIOD",
     "PERIOD_SCHEMA",
     "Period",
     "PeriodPlan",
     "bound_literal",
     "count_rows_per_period",
     "plan_periods",
+    "with_own_names",
 ]

@@ -6,6 +6,9 @@ found no rows: one placeholder row per planned period (all data columns NULL,
 ``_placeholder`` true) is written with the data in a single dynamic-overwrite
 job, and readers drop placeholders.  A period is therefore replaced whole by
 one job commit, and a rerun never leaves rows of two runs in one period.
+
+``data_date`` is the period; a source column of that name is saved as
+``_own_data_date``.
 """
 
 from __future__ import annotations

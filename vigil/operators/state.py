@@ -34,7 +34,7 @@ from vigil.operators.metrics import (
     skeleton,
     value_frequencies,
 )
-from vigil.operators.periods import PeriodPlan
+from vigil.operators.periods import PERIOD, PeriodPlan, with_own_names
 from vigil.operators.snapshot import read_without_placeholders, write_with_placeholders
 
 SUMMARY_SCHEMA = T.StructType(
@@ -140,8 +140,9 @@ def state_summary(
 
     One wide aggregation; planned periods without rows get rows 0.
     """
-    exprs, structs = summary_aggregates(labelled.schema, columns, predicates)
-    long = unpivot_summary(labelled.groupBy("data_date").agg(*exprs), structs)
+    rows = with_own_names(labelled)
+    exprs, structs = summary_aggregates(rows.schema, columns, predicates)
+    long = unpivot_summary(rows.groupBy(PERIOD).agg(*exprs).withColumnRenamed(PERIOD, "data_date"), structs)
     instances = ["*"] + list(columns) + list(predicates)
     planned = periods.select("data_date", F.explode(F.array(*[F.lit(i) for i in instances])).alias("instance"))
     out = planned.join(long, ["data_date", "instance"], "left")
@@ -159,7 +160,7 @@ def state_summary(
 
 
 def state_frequency(labelled: DataFrame, columns: list[str]) -> DataFrame:
-    return value_frequencies(labelled, columns, ["data_date"])
+    return value_frequencies(labelled, columns)
 
 
 def state_paths(root: str) -> tuple[str, str]:

@@ -237,6 +237,21 @@ QUALIFY row_number() OVER (PARTITION BY "check", constraint_id, data_date, input
                            ORDER BY run_timestamp DESC) = 1
 """
 ALL_METRICS = "SELECT * FROM metric_history"
+METRICS_FAR_FROM_EARLIER_ONES = f"""
+WITH m AS (SELECT * FROM ({CURRENT_METRICS}) WHERE value IS NOT NULL AND isfinite(value))
+SELECT a.instance, a.name, a.data_date, a.profile_name, a.input_source, a.table_name, a.value,
+       count(b.value)::BIGINT AS earlier, avg(b.value) AS mean,
+       CASE WHEN count(b.value) < 2 THEN NULL
+            WHEN min(b.value) = max(b.value) THEN a.value <> min(b.value)
+            ELSE abs(a.value - avg(b.value)) > 3 * stddev_samp(b.value) END AS anomalous
+FROM m a LEFT JOIN m b
+  ON a.instance = b.instance AND a.name = b.name AND a.profile_name = b.profile_name
+ AND a.input_source = b.input_source AND a.table_name = b.table_name AND b.data_date < a.data_date
+GROUP BY 1, 2, 3, 4, 5, 6, 7
+"""
+SHIPMENTS_RECEIVED_IN_FEBRUARY = """
+SELECT * FROM shipment_fact WHERE received_at >= TIMESTAMP '2024-02-01' AND received_at < TIMESTAMP '2024-03-01'
+"""
 
 HISTORY_PARTITIONS = """
 SELECT input_source, table_name, data_date, profile_name, count(*)::BIGINT AS rows

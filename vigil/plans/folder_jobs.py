@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from vigil.functions.dates import midnight, resolve_token
 from vigil.functions.predicates import period_filter, without_corrupt_marker
 from vigil.model import Check, PeriodSpec
+from vigil.operators.anomalies import metric_anomalies
 from vigil.operators.annotate import annotate_check_results, union_check_results
 from vigil.operators.checks import evaluate_constraints
 from vigil.operators.history import (
@@ -38,6 +39,7 @@ from vigil.operators.history import (
 from vigil.operators.metric_rules import evaluate_rules, lookup_metrics
 from vigil.operators.metrics import MetricRequest, compute_metrics
 from vigil.operators.periods import count_rows_per_period, plan_periods
+from vigil.operators.quarantine import split_rows
 from vigil.operators.reconcile import (
     export_mismatch_csv,
     mismatch_alerts,
@@ -53,6 +55,7 @@ from vigil.plans.suite import suite_from_spec
 from vigil.plans.validate import validate_suite
 from vigil.sources.catalog import catalog_period_scan, register_table
 from vigil.sources.files import read_table, scan_parquet
+from vigil.sources.jdbc import scan_warehouse_format
 from vigil.workspace import new_workspace
 
 AS_OF = date(2024, 3, 15)
@@ -223,6 +226,14 @@ def scan_parquet_period(spark, data_dir):
     return scan_parquet(spark, path, "createdts", datetime(2024, 2, 1), datetime(2024, 3, 1))
 
 
+def scan_warehouse_named_format(spark, data_dir):
+    """Shipments received in February, through a reader format given by name."""
+    options = {"path": f"{data_dir.rstrip('/')}/shipment_fact.parquet"}
+    return scan_warehouse_format(
+        spark, "parquet", options, "received_at", midnight(date(2024, 2, 1)), midnight(date(2024, 3, 1))
+    )
+
+
 def scan_catalog_table(spark, data_dir):
     """February 2024 of shipment_fact through the catalog, on its raw time text."""
     ws = new_workspace(spark, "catalog")
@@ -365,6 +376,19 @@ def alerts_uniqueness(spark, data_dir):
     return uniqueness_alerts(current_rows(table(spark, data_dir, "check_history"), RESULTS_KEY))
 
 
+def metric_anomalies_job(spark, data_dir):
+    """Current metrics of the history, judged by the earlier values of each."""
+    return metric_anomalies(table(spark, data_dir, "metric_history"))
+
+
+def quarantine_shipments(spark, data_dir):
+    """Shipments that violate a row constraint of their monthly check; the clean
+    ones go to a table beside them."""
+    check = suite(spark, data_dir).check("shipments_monthly_check")
+    shipments = table(spark, data_dir, "shipment_fact")
+    return split_rows(shipments, plan_periods(check.period, AS_OF), check, new_workspace(spark, "quarantine"))[1]
+
+
 # ---------------------------------------------------------------- reconciliation
 
 

@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from vigil.functions.dates import midnight, resolve_rule_date
 from vigil.functions.sizing import broadcast_if_bounded
 from vigil.model import Check, MetricRef, MetricRule, PeriodSpec, Profile, Suite
 from vigil.operators.annotate import annotate_check_results, annotate_metrics, union_check_results
-from vigil.operators.checks import evaluate_constraints
+from vigil.operators.checks import evaluate_constraints, failing_predicates
 from vigil.operators.history import (
     METRICS_HISTORY_SCHEMA,
     METRICS_PARTITIONS,
@@ -32,7 +33,7 @@ from vigil.operators.history import (
 )
 from vigil.operators.metric_rules import evaluate_rules
 from vigil.operators.metrics import MetricRequest, compute_metrics, request_problem
-from vigil.operators.periods import Period, PeriodPlan, plan_periods
+from vigil.operators.periods import Period, PeriodPlan, plan_periods, with_own_names
 from vigil.operators.reconcile import (
     export_mismatch_csv,
     mismatch_alerts,
@@ -204,10 +205,12 @@ def check_results(
     metrics_history: DataFrame | None,
     as_of: date,
     run_timestamp: datetime,
+    failing: Mapping[str, str] | None = None,
 ) -> tuple[PeriodPlan, DataFrame, DataFrame]:
-    """``(plan, results, rule_verdicts)``: annotated rows of all constraints and rules."""
+    """``(plan, results, rule_verdicts)``: annotated rows of all constraints and
+    rules.  Constraints in ``failing`` fail for the reason given there."""
     plan = plan_periods(check.period, as_of)
-    verdicts = evaluate_constraints(spark, source, plan, check)
+    verdicts = evaluate_constraints(spark, source, plan, check, failing=failing)
     if metrics_history is None:
         metrics_history = spark.createDataFrame([], METRICS_HISTORY_SCHEMA)
     rules = evaluate_rules(spark, metrics_history, plan, check.rules, as_of, check.check_name)
@@ -333,9 +336,21 @@ def run_check(
         metrics_history = rule_history(spark, storage.metrics_path, check, as_of)
     if storage.snapshot_root and check.save_input_data:
         source = save_tested_rows(spark, check, source, as_of, storage.snapshot_root)
-    plan, results, rule_verdicts = check_results(spark, check, source, metrics_history, as_of, run_timestamp)
-    # One results partition per period of this check.
-    upsert_results(spark, results, storage.results_path, touched=check_partitions(check, plan))
+    plan = plan_periods(check.period, as_of)
+
+    def store(failing: Mapping[str, str]) -> None:
+        results = check_results(spark, check, source, metrics_history, as_of, run_timestamp, failing)[1]
+        # One results partition per period of this check.
+        upsert_results(spark, results, storage.results_path, touched=check_partitions(check, plan))
+
+    try:
+        store({})
+    except PySparkException:
+        # A predicate can pass analysis and still fail on a value it meets.
+        failing = failing_predicates(source, plan, check)
+        if not failing:
+            raise
+        store(failing)
     stored = stored_check_rows(spark, storage.results_path, check, plan)
     if storage.results_table:
         publish_partitions(
@@ -363,7 +378,7 @@ def save_tested_rows(spark: SparkSession, check: Check, source: DataFrame, as_of
     names = (root, check.input_source, check.table_name, check.check_name)
     write_snapshot(spark, labelled, plan.frame(spark), *names)
     saved = read_snapshot(spark, *names, schema=labelled.schema, dates=[p.data_date for p in plan.periods])
-    return saved.select(source.columns)
+    return with_own_names(saved).select(source.columns)
 
 
 def rule_history(spark: SparkSession, path: str, check: Check, as_of: date) -> DataFrame:

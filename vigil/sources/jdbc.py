@@ -9,6 +9,8 @@
 * :func:`scan_warehouse_query` runs a template once per period (a template
   may aggregate or use the period date, so it cannot be regrouped) and tags
   each result with its ``data_date``.
+* :func:`scan_warehouse_format` reads a period through any other installed
+  reader format, such as a warehouse's own connector.
 
 Credentials travel as reader options (``user``, ``password``), never inside
 the URL.  The JDBC driver of the database is supplied by the user.
@@ -55,7 +57,8 @@ def fill_template(
 
 
 def _reader(spark: SparkSession, url: str, options: Mapping[str, str] | None):
-    reader = spark.read.format("jdbc").option("url", url)
+    # Database timestamps without a zone keep their wall-clock time.
+    reader = spark.read.format("jdbc").option("url", url).option("preferTimestampNTZ", "true")
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return reader
@@ -120,6 +123,20 @@ def scan_warehouse_table(
     return df.where(period_filter(df, column, start, end))
 
 
+def scan_warehouse_format(
+    spark: SparkSession,
+    reader_format: str,
+    options: Mapping[str, str],
+    column: str,
+    start: datetime,
+    end: datetime,
+) -> DataFrame:
+    """One period of a warehouse table, read through ``reader_format``.  Spark
+    raises an error for a format that is not installed."""
+    df = spark.read.format(reader_format).options(**options).load()
+    return df.where(period_filter(df, column, start, end))
+
+
 def scan_warehouse_query(
     spark: SparkSession,
     url: str,

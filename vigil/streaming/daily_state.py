@@ -11,9 +11,11 @@ watermark, so Spark's state store keeps each day open for late rows (up to
 the watermark delay) and then drops it; state does not grow with the length
 of the stream.  In
 update mode every emitted row is the full current aggregate of its key, so
-the ``foreachBatch`` sink merges it into the state tables of
-:mod:`vigil.operators.state` with a keyed upsert (newest batch wins).  A
-replayed batch rewrites the same values: the sink is idempotent and the
+the summary sink merges it into the state tables of
+:mod:`vigil.operators.state` with a keyed upsert (newest batch wins).  Value
+counts are many, so each batch only adds those that it changed, in a folder of
+its own; counts never fall, so readers take the largest of a value.  A
+replayed batch rewrites the same values: both sinks are idempotent and the
 checkpoint makes the whole pipeline exactly-once.
 
 Metrics and constraint verdicts are then read off the state with
@@ -30,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from vigil.operators.history import upsert
+from vigil.operators.history import read_partitioned, upsert
 from vigil.operators.metrics import VALUE_SLOTS, stacked_values
 from vigil.operators.periods import PeriodPlan
 from vigil.operators.state import (
@@ -143,32 +145,22 @@ def start_daily_state_stream(
         )
 
         def sink_frequency(batch: DataFrame, batch_id: int) -> None:
-            batch = batch.persist()
-            try:
-                long = batch.select(
-                    "instance",
-                    *VALUE_SLOTS,
-                    "count",
-                    "data_date",
-                    F.lit(batch_id).cast("bigint").alias("batch_id"),
-                )
-                upsert(
-                    batch.sparkSession,
-                    long,
-                    frequency_path,
-                    STREAM_FREQUENCY_SCHEMA,
-                    ["data_date", "instance", *VALUE_SLOTS],
-                    ["data_date"],
-                    version=["batch_id"],
-                    touched=_batch_days(batch),
-                )
-            finally:
-                batch.unpersist()
+            changed = batch.select(*FREQUENCY_SCHEMA.fieldNames(), F.lit(batch_id).cast("bigint").alias("batch_id"))
+            changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
+                frequency_path
+            )
 
         freq_q = start(freq_agg, sink_frequency, "frequency")
     return DailyStateStream(summary_q, freq_q)
 
 
+def current_frequencies(spark: SparkSession, state_root: str) -> DataFrame:
+    """The value counts of all batches so far, one row per day, column and value."""
+    changes = read_partitioned(spark, state_paths(state_root)[1], STREAM_FREQUENCY_SCHEMA)
+    counts = changes.groupBy("data_date", "instance", *VALUE_SLOTS).agg(F.max("count").alias("count"))
+    return counts.select(*FREQUENCY_SCHEMA.fieldNames())
+
+
 def _stream_requests(requests) -> tuple[list[str], list[str], list[str]]:
     """``(columns, frequency_columns, predicates)`` the state must hold."""
     columns, freq, preds = set(), set(), set()
@@ -200,7 +192,7 @@ def stream_metrics(
         spark, stream, plan, columns, freq, preds, state_root, checkpoint_root, lateness, available_now=True
     )
     running.await_termination()
-    summary, frequency = read_state(spark, state_root)
+    summary, frequency = read_state(spark, state_root)[0], current_frequencies(spark, state_root)
     days = [p.data_date for p in plan.periods]
     return metrics_from_state(
         spark,
