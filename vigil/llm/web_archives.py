@@ -5,6 +5,7 @@ lines: five in version 1, ten in version 2.  Each record is such a line and as
 many bytes as it declares.  The converter reads them, and gives every record
 what WARC asks for: an identifier, a date, a type and digests.  Captures whose
 payload was seen before become ``revisit`` records that refer to the first one.
+Bytes that belong to no readable record are kept as ``metadata`` records.
 
 Archives are gzip files in a folder, read and written by Spark's own file
 sources, so the folder may be in any store that Spark reaches.
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import gzip
 import io
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -25,6 +27,10 @@ ARC_FIELDS = {
     1: ("url", "ip", "date", "mime", "length"),
     2: ("url", "ip", "date", "mime", "status", "checksum", "location", "offset", "filename", "length"),
 }
+VERSIONS = {str(version).encode(): version for version in ARC_FIELDS}
+DATE = re.compile("(?:19|20)[0-9]{10,12}")
+LENGTH = re.compile("[0-9]{1,18}")
+READ_BYTES = 1 << 18
 REVISIT_FROM_BYTES = 100
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 BATCH_BYTES = 4 << 20
@@ -39,32 +45,95 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
     return head + blank, body
 
 
+class Replay:
+    """Bytes of ``stream``, held from the last ``forget`` on, so that reading can
+    go back to any place ``at`` since then."""
+
+    def __init__(self, stream: io.BufferedIOBase):
+        self.stream, self.held, self.at = stream, bytearray(), 0
+
+    def more(self) -> bool:
+        found = self.stream.read(READ_BYTES)
+        self.held += found
+        return bool(found)
+
+    def read(self, size: int) -> bytes:
+        while len(self.held) < self.at + size and self.more():
+            pass
+        start, self.at = self.at, min(self.at + size, len(self.held))
+        return bytes(memoryview(self.held)[start : self.at])
+
+    def readline(self) -> bytes:
+        seen = self.at
+        while (end := self.held.find(b"\n", seen)) < 0:
+            seen = len(self.held)
+            if not self.more():
+                return self.read(seen - self.at)
+        return self.read(end + 1 - self.at)
+
+    def forget(self) -> None:
+        del self.held[: self.at]
+        self.at = 0
+
+
+def arc_header(line: bytes, fields: tuple[str, ...], dated: bool = True) -> dict | None:
+    """Fields of a header line; null if it is none.  Text within a broken record
+    may look like one, so by default the date must be right as well."""
+    text = line.decode("utf-8", "replace").rstrip("\r\n")
+    if text.startswith("filedesc:"):
+        # The version stands in the block, so its own line is split at every blank.
+        values = text.split(" ")
+        return dict(zip(ARC_FIELDS[1], [*values[:4], values[-1]])) if len(values) >= 5 and LENGTH.fullmatch(values[-1]) else None
+    # The version block may be what is broken, so a dated line may be of any version.
+    for names in (fields, *ARC_FIELDS.values()) if dated else (fields,):
+        # A URL may hold blanks; the other fields may not.
+        values = text.rsplit(" ", len(names) - 1)
+        if len(values) == len(names) and LENGTH.fullmatch(values[-1]) and (not dated or DATE.fullmatch(values[2])):
+            return dict(zip(names, values))
+    return None
+
+
 def read_arc(stream: io.BufferedIOBase) -> Iterator[dict]:
     """Records of one ARC file: its version block as mime ``text/plain`` with a
-    ``filedesc:`` URL, then the captures.  Ends at the first broken record."""
-    fields = ARC_FIELDS[1]
-    position = 0
-    while line := stream.readline():
-        if not line.strip():
+    ``filedesc:`` URL, then the captures.
+
+    A record is broken if its header line cannot be read, or if its declared
+    length does not lead to the end of a line or of the file.  Reading goes on at
+    the next line that is a header, and the bytes up to there are a record
+    without URL and IP, dated like the one beside it.
+    """
+    source, fields, position, date = Replay(stream), ARC_FIELDS[1], 0, None
+    while True:
+        broken = source.at  # so many bytes held belong to no record
+        line = source.readline()
+        if not broken and line and not line.strip():
+            source.forget()
+            continue
+        after = source.at
+        header = arc_header(line, fields) or (None if broken else arc_header(line, fields, dated=False))
+        if header:
+            block = source.read(int(header["length"]))
+            end = source.at
+            following = source.readline()
+            source.at = end
+            about = header["url"].startswith("filedesc:")
+            version = VERSIONS.get(block.split(b" ", 1)[0]) if about else None
+            whole = len(block) == int(header["length"]) and (not following.strip() or arc_header(following, fields))
+            if not whole or (about and not version):
+                header = None
+        if line and not header:
+            source.at = after
             continue
-        url = line.decode("utf-8", "replace").rstrip("\r\n")
-        if url.startswith("filedesc:"):
-            # The version stands in the block, so its own line is split by length.
-            values = url.split(" ")
-            block = stream.read(int(values[-1]))
-            fields = ARC_FIELDS[int(block.split(b" ", 1)[0])]
-            yield {"position": position, "url": values[0], "ip": values[1], "date": values[2], "mime": values[3], "head": b"", "payload": block}
-        else:
-            # A URL may hold blanks; the other fields may not.
-            values = url.rsplit(" ", len(fields) - 1)
-            if len(values) != len(fields) or not values[-1].isdigit():
-                return
-            record = dict(zip(fields, values))
-            block = stream.read(int(record["length"]))
-            if len(block) < int(record["length"]):
-                return
-            head, payload = split_http(block)
-            yield {k: record[k] for k in ("url", "ip", "date", "mime")} | {"position": position, "head": head, "payload": payload}
+        if broken:
+            date = date or (header and header["date"])
+            yield {"position": position, "url": None, "ip": None, "date": date, "mime": "application/octet-stream", "head": b"", "payload": bytes(source.held[:broken])}
+            position += 1
+        if not line:
+            return
+        source.forget()
+        fields, date = ARC_FIELDS[version] if about else fields, header["date"]
+        head, payload = (b"", block) if about else split_http(block)
+        yield {k: header[k] for k in ("url", "ip", "date", "mime")} | {"position": position, "head": head, "payload": payload}
         position += 1
 
 
@@ -127,13 +196,14 @@ def convert_archives(spark: SparkSession, source: str, target: str, order: Colum
     Of captures with the same payload of at least 100 bytes, the first becomes a
     ``response`` and the others ``revisit`` records without the payload.  The
     first is that with the least ``order`` (an expression over the record; nulls
-    come last), then the earliest date, URL and place.  Version blocks become ``warcinfo`` records.
+    come last), then the earliest date, URL and place.  Version blocks become
+    ``warcinfo`` records, and the bytes of broken records ``metadata`` records.
     """
     found = arc_records(spark, source).withColumns(
         {
             "digest": F.sha2("payload", 256),
             "size": F.octet_length("payload"),
-            "about": F.col("url").startswith("filedesc:"),
+            "capture": ~F.coalesce(F.col("url").startswith("filedesc:"), F.lit(True)),
             "order": F.lit(None).cast("long") if order is None else order.cast("long"),
         }
     )
@@ -144,20 +214,20 @@ def convert_archives(spark: SparkSession, source: str, target: str, order: Colum
     found = found.withColumn("day", day)
 
     place = F.struct(F.col("order").isNull().alias("unordered"), "order", "day", "url", "file", "position", "record_id")
-    shared = found.where((F.col("size") >= REVISIT_FROM_BYTES) & ~F.col("about"))
+    shared = found.where((F.col("size") >= REVISIT_FROM_BYTES) & F.col("capture"))
     first = shared.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("captures")).where("captures > 1")
     joined = found.join(first.select("digest", "first"), "digest", "left")
-    again = ~F.col("about") & (F.col("first.record_id") != F.col("record_id"))
+    again = F.col("capture") & (F.col("first.record_id") != F.col("record_id"))
     again = F.coalesce(again & (F.col("size") >= REVISIT_FROM_BYTES), F.lit(False))
 
     block = F.when(again, F.col("head")).otherwise(F.concat("head", "payload"))
     http = F.octet_length("head") > 0
     lines = [
-        ("WARC-Type", F.when(F.col("about"), "warcinfo").when(again, "revisit").otherwise("response")),
+        ("WARC-Type", F.when(again, "revisit").when(F.col("capture"), "response").when(F.col("url").isNull(), "metadata").otherwise("warcinfo")),
         ("WARC-Record-ID", F.col("record_id")),
         ("WARC-Date", F.col("day")),
-        ("WARC-Target-URI", F.when(~F.col("about"), F.col("url"))),
-        ("WARC-IP-Address", F.when(~F.col("about"), F.col("ip"))),
+        ("WARC-Target-URI", F.when(F.col("capture"), F.col("url"))),
+        ("WARC-IP-Address", F.when(F.col("capture"), F.col("ip"))),
         ("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")),
         ("WARC-Payload-Length", F.col("size").cast("string")),
         ("WARC-Block-Digest", F.concat(F.lit("sha256:"), F.sha2(block, 256))),
@@ -174,7 +244,7 @@ def convert_archives(spark: SparkSession, source: str, target: str, order: Colum
 
 def capture_report(spark: SparkSession, folder: str, number_field: str) -> DataFrame:
     """What the WARC files in ``folder`` hold for each capture.  Captures are
-    named by the number in the HTTP field ``number_field``."""
+    named by the number in the HTTP field ``number_field``; broken records have none."""
     kind = F.col("fields")["warc-type"]
     records = warc_records(spark, folder).where(kind != "warcinfo")
     captures = records.select(
