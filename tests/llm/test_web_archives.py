@@ -1,6 +1,7 @@
 """Archives with broken records are read to their end, and nothing in them is lost."""
 
 import gzip
+import hashlib
 import io
 
 import pytest
@@ -63,3 +64,15 @@ def test_broken_records_are_converted_and_reported(spark, tmp_path):
     report = {r.page_id: r for r in web_archives.capture_report(spark, folder, "X-Number").collect()}
     assert {n: r.record_type for n, r in report.items()} == {1: "response", 2: "revisit", None: "metadata"}
     assert report[None].payload_bytes == len(BROKEN["no header"]) and report[2].refers_to == 1
+
+
+def test_report_tells_of_the_payload_that_is_there(spark, tmp_path):
+    folder = converted(spark, tmp_path, version_block(1) + capture(1, b"a" * 200) + capture(2, b"a" * 200))
+    (tmp_path / "damaged").mkdir()
+    # Made up for the test: a payload damaged after its fields were written.
+    written = b"".join(gzip.decompress(f.read_bytes()) for f in (tmp_path / "warc").glob("*.gz"))
+    (tmp_path / "damaged" / "a.warc.gz").write_bytes(gzip.compress(written.replace(b"a" * 200, b"a" * 199 + b"b")))
+    for place, payload in ((folder, b"a" * 200), (str(tmp_path / "damaged"), b"a" * 199 + b"b")):
+        report = {r.page_id: r for r in web_archives.capture_report(spark, place, "X-Number").collect()}
+        assert (report[1].payload_bytes, report[1].payload_digest) == (200, hashlib.sha256(payload).hexdigest())
+        assert (report[2].payload_bytes, report[2].payload_digest) == (200, hashlib.sha256(b"a" * 200).hexdigest())

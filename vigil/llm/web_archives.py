@@ -244,13 +244,16 @@ def convert_archives(spark: SparkSession, source: str, target: str, order: Colum
 
 def capture_report(spark: SparkSession, folder: str, number_field: str) -> DataFrame:
     """What the WARC files in ``folder`` hold for each capture.  Captures are
-    named by the number in the HTTP field ``number_field``; broken records have none."""
+    named by the number in the HTTP field ``number_field``; broken records have none.
+    Size and digest are those of the payload found; a ``revisit`` has none, so its
+    fields tell them."""
     kind = F.col("fields")["warc-type"]
+    again = kind == "revisit"
     records = warc_records(spark, folder).where(kind != "warcinfo")
     captures = records.select(
         http_field(F.col("head"), number_field).cast("long").alias("page_id"),
-        F.col("fields")["warc-payload-length"].cast("long").alias("payload_bytes"),
-        F.substring_index(F.col("fields")["warc-payload-digest"], ":", -1).alias("payload_digest"),
+        F.when(again, F.col("fields")["warc-payload-length"].cast("long")).otherwise(F.octet_length("payload")).alias("payload_bytes"),
+        F.when(again, F.substring_index(F.col("fields")["warc-payload-digest"], ":", -1)).otherwise(F.sha2("payload", 256)).alias("payload_digest"),
         kind.alias("record_type"),
         F.col("fields")["warc-record-id"].alias("record_id"),
         F.col("fields")["warc-refers-to"].alias("refers_to_record"),
