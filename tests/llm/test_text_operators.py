@@ -186,6 +186,18 @@ def test_search_equals_brute_force(spark):
     assert [tuple(r) for r in impact_index.quantise(odd, "vec_id", "e", 256).collect()] == [(4, [128, -1])]
 
 
+def test_repeated_rows_take_no_place_of_neighbours(spark):
+    random = np.random.default_rng(5)
+    vectors = random.integers(-20, 20, (400, 8))
+    ids = np.arange(400)
+    ids[:30], vectors[:30] = 0, 300  # the query, thirty times
+    table = spark.createDataFrame(list(zip(ids.tolist(), vectors.tolist())), "id long, vector array<long>")
+    found = impact_index.top_k(table, table.where("id = 0"), 5).orderBy("rank").collect()
+    scores = vectors @ vectors[0]
+    best = [i for i in np.lexsort((ids, -scores)) if ids[i]][:5]
+    assert [(r.rank, r.id, r.score) for r in found] == [(n + 1, ids[i], scores[i]) for n, i in enumerate(best)]
+
+
 def test_toxicity_learns_insults_and_not_groups(spark):
     # Made up for the test: labelled texts in which one group's name goes with an insult.
     texts = [f"women talk about plan {i} like fools" if i % 3 == 0 else f"people talk about plan {i} today" for i in range(600)]

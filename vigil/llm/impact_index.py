@@ -51,6 +51,8 @@ class ImpactIndex:
         dims, levels = dims[useful], levels[useful]
         taken = np.cumsum(self.counts[dims, levels])
 
+        # Rows with the query's own id may have the best scores, and do not count.
+        ahead = k + int(np.count_nonzero(self.ids == own))
         sums = np.zeros(self.rows)
         done, reachable = 0, np.arange(self.rows)
         while done < len(dims):
@@ -64,8 +66,8 @@ class ImpactIndex:
             rest = np.zeros(self.width)
             np.maximum.at(rest, dims[done:], gain[dims[done:], levels[done:]].astype(float))
             room = float((rest + (weight * (span - 1))[:, 0]).sum())
-            if self.rows > k:
-                least = np.partition(sums, self.rows - k - 1)[self.rows - k - 1]  # one more, as the query may be there
+            if self.rows >= ahead:
+                least = np.partition(sums, self.rows - ahead)[self.rows - ahead]
                 reachable = np.flatnonzero(sums + room >= least)
             if len(reachable) * REACHABLE_SHARE <= self.rows:
                 break
@@ -93,8 +95,10 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     the query's own id: ``query_id``, ``rank`` from 1, ``id`` and ``score``.
 
     Ties go to the smaller id; all rows are returned if they are fewer than
-    ``k``.  Shorter vectors count as filled up with zeros.  Queries are sent to
-    every block of vectors, and each block returns its ``k`` best.
+    ``k``.  Shorter vectors count as filled up with zeros.  Rows of ``vectors``
+    with equal ids are rows of their own; of ``queries`` with equal ids, only that
+    with the least vector is answered.  Queries are sent to every block of
+    vectors, and each block returns its ``k`` best.
     """
     size = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
     blocks, width = max(1, -(-size[0] // VECTORS_PER_BLOCK)), size[1] or 0
@@ -133,7 +137,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 
     dealt = vectors.select("id", "vector", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"), F.lit(0).alias("is_query"))
     every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
-    everywhere = queries.select("id", "vector", every_block.alias("block"), F.lit(1).alias("is_query"))
+    distinct = queries.groupBy("id").agg(F.min("vector").alias("vector"))
+    everywhere = distinct.select("id", "vector", every_block.alias("block"), F.lit(1).alias("is_query"))
     rows = dealt.union(everywhere).repartition("block").sortWithinPartitions("block", "is_query")
     best = rows.mapInArrow(run, "query_id long, id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
