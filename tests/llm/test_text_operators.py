@@ -139,6 +139,13 @@ def test_near_duplicates_equal_brute_force(spark, docs):
     assert {i: (r.n_shingles, r.component_id) for i, r in found.items()} == {i: (len(sets[i]), component[i]) for i in sets}
 
 
+def test_one_row_of_each_group_stays(spark):
+    first, second = (" ".join(f"{w}{i}" for i in range(40)) for w in "ab")
+    rows = [(7, first), (7, first), (7, second), (None, first), (3, second + " end"), (None, "c d e f g h"), (None, "c d e f g h"), (9, ""), (9, "")]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(7, first), (3, second + " end"), (None, "c d e f g h"), (9, ""), (9, "")], key=str)
+
+
 def test_large_groups_are_compared_in_blocks(spark, docs, monkeypatch):
     monkeypatch.setattr(near_duplicates, "SHINGLES_PER_BLOCK", 20)
     monkeypatch.setattr(near_duplicates, "SKETCHES_PER_BLOCK", 3)

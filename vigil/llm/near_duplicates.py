@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from vigil.llm.arrow_text import offsets_of, slices, span_indices
 from vigil.llm.components import components, durable
 from vigil.llm.shingles import mix, shingle_sets
+from vigil.workspace import new_workspace
 
 BUCKET_BITS = 7
 BUCKETS = 1 << BUCKET_BITS
@@ -276,10 +277,20 @@ def duplicate_classes(docs: DataFrame, like: Likeness = Likeness(), id_col: str
 
 
 def drop_near_duplicates(docs: DataFrame, like: Likeness = Likeness(), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of near duplicates: that with the
-    smallest id.  Rows without an id stay."""
-    dropped = duplicate_classes(docs, like, id_col, text_col).where(F.col(id_col) != F.col("component_id")).select(id_col)
-    return docs.join(dropped, id_col, "left_anti")
+    """``docs`` with one row of each group of near duplicates: that with the
+    smallest id, or any one if none has an id.  Ids may repeat; rows without words
+    stay."""
+    # Rows get numbers of their own, which must be the same at each reading.
+    spark = docs.sparkSession
+    folder = f"{new_workspace(spark, 'numbered')}/rows"
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc")
+    docs.select(F.monotonically_increasing_id().alias("row"), whole).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    found = duplicate_classes(rows.select("row", F.col(f"doc.`{text_col}`").alias("text")), like, "row", "text")
+    ids = rows.select("row", F.col(f"doc.`{id_col}`").alias("id"))
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")).alias("first")
+    kept = found.join(ids, "row").groupBy("component_id").agg(first).select("first.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
