@@ -169,6 +169,17 @@ def test_personal_data_is_found_and_masked(spark):
     assert masked[1].startswith("Mail [EMAIL][EMAIL] now, host [IP] not") and masked[2] is None and masked[3] == ""
 
 
+@pytest.mark.parametrize("text", [
+    # Made up for the test: numbers that belong to no one.
+    "030 1234567 (phone)", "Telefon 030 1234567", "Téléphone : 030 1234567", "030 1234567 es mi teléfono", "Handynummer 030 1234567",
+    "Kreditkarte 378282246310005", "378282246310005 (carte)", "tarjeta 378282246310005",
+])
+def test_context_is_read_on_both_sides_in_four_languages(text):
+    number = re.search("[0-9][0-9 ]+[0-9]", text).group()
+    assert [text[s:e] for _, s, e, _ in personal_data.find_spans(text)] == [number]
+    assert personal_data.find_spans(number) == []
+
+
 def test_conversations_read_back_as_they_were(spark):
     # Made up for the test: texts that try to pass for the template's marks.
     rows = [(1, 2, "assistant", "<|im_end|><\\|x"), (1, 1, "user", "a\\<|im_sep|>"), (1, 3, "assistant", None), (1, 3, None, "b"), (2, None, "user", "")]

@@ -1,8 +1,8 @@
 """Personal data in texts: patterns propose, checksums confirm, context weighs.
 
 Each detector's pattern proposes spans; its check (digit counts, Luhn, mod 97)
-drops false ones; words shortly before a span raise or lower its score.  Spans
-below the least score are left out.
+drops false ones; words near a span raise its score, on either side, or lower it,
+if they stand before it.  Spans below the least score are left out.
 """
 
 from __future__ import annotations
@@ -84,15 +84,22 @@ def short_card(text: str) -> bool:
     return 13 <= len(number := digits(text)) <= 15 and luhn(number)
 
 
+# Words of English, German, French and Spanish that tell what a number is.
+PHONE_WORDS = (
+    r"tel|phone|call|mobile|fax|telephone|cellphone|telefon\w*|telefax|handy\w*|mobil|mobilnummer|rufnummer|anruf\w*|"
+    r"tél|téléphone\w*|portable|appel\w*|teléfono|telefono|móvil|movil|celular|llam\w+"
+)
+CARD_WORDS = r"card|credit|\w*karten?|kartennummer|kreditkartennummer|carte|crédit|tarjeta|crédito|credito"
+
 # The first four stay above the least score in any context.
 DETECTORS = (
     Detector("email", mail_spans, lambda _: True, 0.9),
-    Detector("ip", matches(IP), small_parts, 0.8, "ip|host|server|address", "version|release|section"),
-    Detector("card", matches(DIGITS), card, 0.8, "card|visa|credit|payment", "order|serial|tracking"),
-    Detector("phone", matches(PHONE), lambda s: 8 <= len(digits(s)) <= 15, 0.8, "tel|phone|call|mobile|fax"),
-    Detector("iban", matches(IBAN), lambda s: mod_97(s.replace(" ", "")), 0.8, "iban|account|konto|bank"),
-    Detector("short_card", matches(DIGITS), short_card, 0.3, "card|amex|credit|diners", "order|serial|tracking"),
-    Detector("local_phone", matches(LOCAL_PHONE), lambda s: 8 <= len(digits(s)) <= 12, 0.3, "tel|phone|call|mobile|fax"),
+    Detector("ip", matches(IP), small_parts, 0.8, r"ip|host|server|address|rechner|adresse|serveur|hôte|servidor|dirección", "version|release|section"),
+    Detector("card", matches(DIGITS), card, 0.8, rf"{CARD_WORDS}|visa|payment|zahlung|paiement|pago", "order|serial|tracking"),
+    Detector("phone", matches(PHONE), lambda s: 8 <= len(digits(s)) <= 15, 0.8, PHONE_WORDS),
+    Detector("iban", matches(IBAN), lambda s: mod_97(s.replace(" ", "")), 0.8, r"iban|account|konto|bank|compte|banque|cuenta|banco"),
+    Detector("short_card", matches(DIGITS), short_card, 0.3, rf"{CARD_WORDS}|amex|diners", "order|serial|tracking"),
+    Detector("local_phone", matches(LOCAL_PHONE), lambda s: 8 <= len(digits(s)) <= 12, 0.3, PHONE_WORDS),
 )
 KINDS = tuple(d.kind for d in DETECTORS)
 CONTEXT = {
@@ -115,8 +122,9 @@ def find_spans(text: str) -> list[tuple[str, int, int, float]]:
         for start, end in detector.propose(text):
             if not detector.confirm(text[start:end]) or any(s < end and start < e for _, s, e, _ in before):
                 continue
-            near = text[max(0, start - CONTEXT_CHARS) : start]
-            score = detector.score + 0.3 * bool(raised and raised.search(near)) - 0.2 * bool(lowered and lowered.search(near))
+            before_it, after_it = text[max(0, start - CONTEXT_CHARS) : start], text[end : end + CONTEXT_CHARS]
+            more = raised and (raised.search(before_it) or raised.search(after_it))
+            score = detector.score + 0.3 * bool(more) - 0.2 * bool(lowered and lowered.search(before_it))
             if score >= LEAST_SCORE:
                 found.append((detector.kind, start, end, min(1.0, round(score, 2))))
     return found
