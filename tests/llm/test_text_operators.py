@@ -112,6 +112,14 @@ def test_quality_measures_equal_brute_force(docs, spark, sf0001):
     assert {r.doc_id for r in quality_rules.keep_good(more).collect()} == kept
 
 
+def test_texts_in_other_languages_need_no_listed_stop_words(spark):
+    text = " ".join(f"слово{i}" for i in range(30))
+    rows = [(1, text, "ru"), (2, text, "en"), (3, text, "de-AT"), (4, text, None), (5, "# " * 30, "ru")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert [r.doc_id for r in quality_rules.keep_good(table).collect()] == [1]
+    assert quality_rules.keep_good(table.drop("lang")).count() == 0
+
+
 def test_near_duplicates_equal_brute_force(spark, docs):
     random = np.random.default_rng(3)
     base = random.integers(0, 5000, 120)

@@ -16,7 +16,8 @@ BLANKS = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 8
 
-# Frequent function words of English, German, French and Spanish.
+# Frequent function words of these languages: English, German, French and Spanish.
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
 STOP_WORDS = (
     "the and of to in is it that for with was on are as be by this from an at or "
     "der die das und in den von zu mit ist im nicht ein eine sich des auf für dem als "
@@ -97,27 +98,41 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
     )
 
 
-def judge(measures: DataFrame, rules: tuple[Rule, ...] = RULES, least_words: int = 20, most_repeated: int = 30) -> DataFrame:
+def has_stop_words(language: Column) -> Column:
+    """Whether texts of a language (a code such as ``en`` or ``en-GB``) are
+    expected to hold some of STOP_WORDS; so are those of unknown language."""
+    code = F.lower(F.regexp_extract(language.cast("string"), "^[A-Za-z]*", 0))
+    return F.coalesce((code == "") | code.isin(*STOP_WORD_LANGUAGES), F.lit(True))
+
+
+def judge(
+    measures: DataFrame, rules: tuple[Rule, ...] = RULES, least_words: int = 20, most_repeated: int = 30, language: Column | None = None
+) -> DataFrame:
     """``measures`` with ``base_failed`` (too short, or more than
-    ``most_repeated`` percent of the words repeat) and ``kept`` (all rules hold)."""
+    ``most_repeated`` percent of the words repeat) and ``kept`` (all rules hold).
+    Rules on stop words do not bind a ``language`` that has no list of them."""
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     kept = ~failed
     for rule in rules:
-        kept = kept & rule.holds()
+        free = language is not None and rule.part == "n_stop_words"
+        kept = kept & (rule.holds() | ~has_stop_words(language) if free else rule.holds())
     # An expression that may differ by task keeps the optimizer from moving later
     # filters down, where they would repeat every measure at each mention.
     return measures.withColumns({"base_failed": failed, "kept": kept & (F.spark_partition_id() >= 0)})
 
 
-def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text passes, with all their columns."""
+def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """The rows of ``docs`` whose text passes, with all their columns.  Without a
+    column ``lang_col``, all texts are taken to be in STOP_WORD_LANGUAGES."""
     row = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
-    judged = judge(measure(row.withColumn("text", F.col(f"row.`{text_col}`")), id_col="row"), rules)
+    language = F.col(f"row.`{lang_col}`") if lang_col in docs.columns else None
+    judged = judge(measure(row.withColumn("text", F.col(f"row.`{text_col}`")), id_col="row"), rules, language=language)
     return judged.where("kept").select("row.*")
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdict of every document."""
-    return judge(measure(spark.read.parquet(f"{data_dir}/documents.parquet"))).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_stop_words", "n_lines"
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select(F.struct("doc_id", "lang").alias("doc"), "text")
+    return judge(measure(docs, id_col="doc"), language=F.col("doc.lang")).select(
+        "doc.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_stop_words", "n_lines"
     )
