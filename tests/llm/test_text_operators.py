@@ -154,6 +154,17 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(map(tuple, kept), key=str) == sorted([(7, first), (3, second + " end"), (None, "c d e f g h"), (9, ""), (9, "")], key=str)
 
 
+def test_low_thresholds_lose_no_links(spark):
+    # Pairs that share 50 of 100 words, just at the threshold.
+    rows = [(2 * n + side, " ".join(f"p{n}w{i}" for i in range(25 * side, 75 + 25 * side))) for n in range(60) for side in (0, 1)]
+    like = near_duplicates.Likeness(words=1, percent=50)
+    found = near_duplicates.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"), like).collect()
+    assert all(r.component_id == r.doc_id // 2 * 2 for r in found)
+    assert [near_duplicates.Likeness(percent=p).band for p in (85, 80, 70, 50)] == [5, 5, 3, 2]
+    with pytest.raises(ValueError):
+        near_duplicates.Likeness(percent=5)
+
+
 def test_large_groups_are_compared_in_blocks(spark, docs, monkeypatch):
     monkeypatch.setattr(near_duplicates, "SHINGLES_PER_BLOCK", 20)
     monkeypatch.setattr(near_duplicates, "SKETCHES_PER_BLOCK", 3)

@@ -38,6 +38,8 @@ from vigil.workspace import new_workspace
 BUCKET_BITS = 7
 BUCKETS = 1 << BUCKET_BITS
 MANTISSA_BITS = 10
+MISSED = 1e-4  # greatest chance that a pair just at the threshold never meets
+WIDEST_BAND = 5
 UNSET = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 SKETCHES_PER_BLOCK = 4096
@@ -51,7 +53,17 @@ class Likeness:
 
     words: int = 5
     percent: int = 80
-    band: int = 5  # registers that must agree for two sketches to meet
+
+    def __post_init__(self):
+        if not self.band:
+            raise ValueError(f"sketches cannot find pairs that share only {self.percent}%")
+
+    @property
+    def band(self) -> int:
+        """Registers that must agree for two sketches to meet: as many as keep
+        within MISSED; 0 if even one is too many."""
+        t = self.percent / 100
+        return next((n for n in range(WIDEST_BAND, 0, -1) if (1 - t**n) ** (BUCKETS // n) <= MISSED), 0)
 
     @property
     def least_estimate(self) -> float:
