@@ -36,6 +36,7 @@ UNKNOWN = "und"
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 PARTIAL_RANKS = 64
+WORD = r"[^ \t-\r.,;:!?]+"
 
 CUT, BLANK = 1, 2
 KIND = np.zeros(256, dtype=np.uint8)
@@ -70,8 +71,7 @@ def fingerprint_mask(bits: int) -> np.uint64:
 
 
 class Runs:
-    """All runs of up to ``longest`` words within the pieces of some texts, and one
-    empty run for each word, which counts them."""
+    """All runs of up to ``longest`` words within the pieces of some texts."""
 
     def __init__(self, texts: pa.Array, langs: pa.Array, longest: int, bits: int):
         ends = value_offsets(texts)
@@ -93,14 +93,13 @@ class Runs:
         names = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist()), dtype=np.uint64, count=len(coded.dictionary))
         lang = names[np.asarray(coded.indices)][owner]
         firsts, hashes = [], []
-        for n in range(longest + 1):
-            first = np.arange(max(len(piece) - max(n - 1, 0), 0))
-            if n > 1:
-                first = first[piece[n - 1 :] == piece[: len(first)]]
+        for n in range(1, longest + 1):
+            first = np.arange(max(len(piece) - n + 1, 0))
+            first = first[piece[n - 1 :] == piece[: len(first)]]
             firsts.append(first)
             hashes.append([mix(p.ranges(first, first + n) + lang[first] + np.uint64(n)) for p in polynomials])
         self.first = np.concatenate(firsts)
-        self.size = np.repeat(np.arange(longest + 1), [len(f) for f in firsts])
+        self.size = np.repeat(np.arange(1, longest + 1), [len(f) for f in firsts])
         self.owner = owner[self.first]
         self.fingerprint = np.concatenate([h[0] for h in hashes]) & fingerprint_mask(bits)
         self.check = (np.concatenate([h[1] for h in hashes]) >> np.uint64(48)).astype(np.uint16)
@@ -185,12 +184,24 @@ def frequent_runs(texts: DataFrame, least: int, longest: int, buckets: int, poin
     return dealt.groupBy("bucket").applyInArrow(total, "fingerprint long, check int, pointer long, count long")
 
 
+def texts_by_language(docs: DataFrame, lang_col: str, text_col: str) -> DataFrame:
+    texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN)).alias("lang"), F.col(text_col).alias("text"))
+    return texts.where("text <> ''")
+
+
+def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drops texts that came before in the same task, so that no task after it gets
+    the many copies of one text."""
+    seen: set[int] = set()
+    for rows in batches:
+        yield rows.filter(pa.array([not (p in seen or seen.add(p)) for p in rows.column("pointer").to_pylist()], type=pa.bool_()))
+
+
 def frequent_phrases(docs: DataFrame, least: int, longest: int, lang_col: str = "lang", text_col: str = "text", bits: int = 64) -> DataFrame:
     """``lang``, ``phrase`` (words joined by a space), ``words`` and ``count`` of every
-    phrase that occurs at least ``least`` times in its language.  The empty phrase
-    of a language counts all its words.  ``bits`` is the width of fingerprints."""
-    texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN)).alias("lang"), F.col(text_col).alias("text"))
-    texts = texts.where("text <> ''").withColumn("pointer", F.xxhash64("lang", "text"))
+    run of words that occurs at least ``least`` times in its language.  ``bits`` is
+    the width of fingerprints."""
+    texts = texts_by_language(docs, lang_col, text_col).withColumn("pointer", F.xxhash64("lang", "text"))
     rows, volume = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     # Pointers are as short as the number of texts allows, in whole bytes.
     shift = max(64 - 8 * -(-(rows.bit_length() + 4) // 8), 0)
@@ -215,8 +226,8 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, lang_col: str =
             yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "fingerprint", "check", "count"])
 
     wanted = found.groupBy("pointer").agg(F.collect_list(F.struct("fingerprint", "check", "count")).alias("wanted"))
-    different = texts.groupBy("pointer").agg(F.first("lang").alias("lang"), F.first("text").alias("text"))
-    sources = different.withColumn("pointer", F.shiftrightunsigned("pointer", shift)).join(wanted, "pointer").select("lang", "text", "wanted")
+    different = texts.mapInArrow(without_copies, texts.schema).withColumn("pointer", F.shiftrightunsigned("pointer", shift))
+    sources = different.join(wanted, "pointer").select("lang", "text", "wanted")
     read_back = sources.mapInArrow(read, "lang string, phrase string, words int, fingerprint long, check int, count long")
     once = read_back.groupBy("lang", "phrase", "words", "fingerprint", "check").agg(F.first("count").alias("count"))
     return once.groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count"))
@@ -273,7 +284,7 @@ def collocations(
     part = F.pmod(F.xxhash64("phrase"), F.lit(PARTIAL_RANKS))
     kept = kept.withColumn("part", part).withColumn("rank", F.row_number().over(Window.partitionBy("lang", "part").orderBy(*order)))
     best = kept.where(F.col("rank") <= top).withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)))
-    totals = counted.where("words = 0").select("lang", F.col("count").alias("n"))
+    totals = texts_by_language(docs, lang_col, text_col).groupBy("lang").agg(F.sum(F.regexp_count("text", F.lit(WORD))).alias("n"))
     return best.where(F.col("rank") <= top).join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
