@@ -10,7 +10,7 @@ over, for phrases that mostly occur once.  Here they travel as fingerprints:
    buckets, packed, and added up there.
 3. *Text.*  Only frequent fingerprints are looked up: the documents pointed to are
    read again, and what stands there is the phrase.  A second hash tells phrases
-   with equal fingerprints apart, and counts of equal text are joined.
+   with equal fingerprints apart.
 4. *Scores* are exact integer arithmetic over the frequent phrases.
 """
 
@@ -30,7 +30,7 @@ from vigil.llm.components import durable
 from vigil.llm.shingles import mix
 
 HASH_BYTES = 1 << 20  # text hashed at a time
-COUNT_BYTES = 8 << 20  # text whose fingerprints are counted before they are sent
+COUNT_BYTES = 4 << 20  # text whose fingerprints are counted before they are sent
 BUCKET_BYTES = 8 << 20  # text for each bucket of fingerprints
 UNKNOWN = "und"
 BASE = 0x9E3779B97F4A7C15
@@ -100,6 +100,7 @@ class Runs:
             hashes.append([mix(p.ranges(first, first + n) + lang[first] + np.uint64(n)) for p in polynomials])
         self.first = np.concatenate(firsts)
         self.size = np.repeat(np.arange(1, longest + 1), [len(f) for f in firsts])
+        self.by_size = np.split(np.arange(len(self.size)), np.cumsum([len(f) for f in firsts])[:-1])
         self.owner = owner[self.first]
         self.fingerprint = np.concatenate([h[0] for h in hashes]) & fingerprint_mask(bits)
         self.check = (np.concatenate([h[1] for h in hashes]) >> np.uint64(48)).astype(np.uint16)
@@ -110,17 +111,19 @@ class Runs:
 
 
 def add_up(fingerprint: np.ndarray, check: np.ndarray, pointer: np.ndarray, count: np.ndarray | None = None) -> list[np.ndarray]:
-    """The different fingerprints in order, each with its least pointer and its count."""
-    order = np.argsort(fingerprint, kind="stable")
-    same = fingerprint[order[1:]] == fingerprint[order[:-1]]
-    if (same & (check[order[1:]] != check[order[:-1]])).any():
+    """The different fingerprints in order, each with one of its pointers and its count."""
+    order = np.argsort(fingerprint)
+    values, checks = fingerprint[order], check[order]
+    other, differ = values[1:] != values[:-1], checks[1:] != checks[:-1]
+    if (differ & ~other).any():
         order = np.lexsort((check, fingerprint))
-    fingerprint, check = fingerprint[order], check[order]
-    at = np.flatnonzero(np.concatenate([[True], (fingerprint[1:] != fingerprint[:-1]) | (check[1:] != check[:-1])])[: len(order)])
+        values, checks = fingerprint[order], check[order]
+        other, differ = values[1:] != values[:-1], checks[1:] != checks[:-1]
+    at = np.flatnonzero(np.concatenate([[True], other | differ])[: len(order)])
     if not len(at):
         return [fingerprint, check, pointer, np.empty(0, dtype=np.int64)]
     total = np.diff(np.append(at, len(order))) if count is None else np.add.reduceat(count[order], at)
-    return [fingerprint[at], check[at], np.minimum.reduceat(pointer[order], at), total]
+    return [values[at], checks[at], pointer[order[at]], total]
 
 
 def packed(columns: list[np.ndarray]) -> bytes:
@@ -150,11 +153,11 @@ def frequent_runs(texts: DataFrame, least: int, longest: int, buckets: int, poin
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         edges = np.array([-(-(b << 64) // buckets) for b in range(1, buckets)], dtype=np.uint64)
-        held: list[tuple[np.ndarray, ...]] = []
+        held: list[list[tuple[np.ndarray, ...]]] = [[] for _ in range(longest)]
 
-        def send() -> pa.RecordBatch:
-            found = add_up(*(np.concatenate(c) for c in zip(*held)))
-            held.clear()
+        def send(runs: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+            found = add_up(*(np.concatenate(c) for c in zip(*runs)))
+            runs.clear()
             columns = [c.astype(t) for c, t in zip(found, PACKED)]
             ends = [0, *np.searchsorted(columns[0], edges).tolist(), len(columns[0])]
             filled = [b for b in range(buckets) if ends[b] < ends[b + 1]]
@@ -165,13 +168,15 @@ def frequent_runs(texts: DataFrame, least: int, longest: int, buckets: int, poin
         for rows in slices(batches, "text", HASH_BYTES):
             runs = Runs(rows.column("text"), rows.column("lang"), longest, bits)
             pointer = np.asarray(rows.column("pointer")).view(np.uint64) >> np.uint64(pointer_shift)
-            held.append((runs.fingerprint, runs.check, pointer[runs.owner]))
+            # Runs of one length at a time are sorted, to need less memory at once.
+            for own, at in zip(held, runs.by_size):
+                own.append((runs.fingerprint[at], runs.check[at], pointer[runs.owner[at]]))
             size += int(np.ptp(value_offsets(rows.column("text"))))
             if size >= COUNT_BYTES:
-                yield send()
+                yield from map(send, held)
                 size = 0
-        if held:
-            yield send()
+        if size:
+            yield from map(send, held)
 
     def total(rows: pa.Table) -> pa.Table:
         parts = [unpacked(data, PACKED) for data in rows["runs"].to_pylist()]
@@ -197,7 +202,7 @@ def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield rows.filter(pa.array([not (p in seen or seen.add(p)) for p in rows.column("pointer").to_pylist()], type=pa.bool_()))
 
 
-def frequent_phrases(docs: DataFrame, least: int, longest: int, lang_col: str = "lang", text_col: str = "text", bits: int = 64) -> DataFrame:
+def frequent_phrases(docs: DataFrame, least: int, longest: int, lang_col: str = "lang", text_col: str = "text", bits: int = 56) -> DataFrame:
     """``lang``, ``phrase`` (words joined by a space), ``words`` and ``count`` of every
     run of words that occurs at least ``least`` times in its language.  ``bits`` is
     the width of fingerprints."""
@@ -221,16 +226,15 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, lang_col: str =
             there = place >= 0
             place = place[there]
             phrases = pa.array([runs.text(i) for i in place.tolist()], type=pa.binary()).cast(pa.string())
-            columns = [rows.column("lang").take(pa.array(owner[there])), phrases, pa.array(runs.size[place].astype(np.int32))]
-            columns += [pa.array(c[there]) for c in (fingerprint, check, count)]
-            yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "fingerprint", "check", "count"])
+            columns = [rows.column("lang").take(pa.array(owner[there])), phrases, pa.array(runs.size[place].astype(np.int32)), pa.array(count[there])]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "count"])
 
     wanted = found.groupBy("pointer").agg(F.collect_list(F.struct("fingerprint", "check", "count")).alias("wanted"))
     different = texts.mapInArrow(without_copies, texts.schema).withColumn("pointer", F.shiftrightunsigned("pointer", shift))
     sources = different.join(wanted, "pointer").select("lang", "text", "wanted")
-    read_back = sources.mapInArrow(read, "lang string, phrase string, words int, fingerprint long, check int, count long")
-    once = read_back.groupBy("lang", "phrase", "words", "fingerprint", "check").agg(F.first("count").alias("count"))
-    return once.groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count"))
+    read_back = sources.mapInArrow(read, "lang string, phrase string, words int, count long")
+    # Copies of a text, and texts that share a pointer, tell the same count again.
+    return read_back.groupBy("lang", "phrase").agg(F.first("words").alias("words"), F.first("count").alias("count"))
 
 
 def exact(count: str) -> Column:
@@ -246,7 +250,7 @@ def collocations(
     top: int = 2000,
     lang_col: str = "lang",
     text_col: str = "text",
-    bits: int = 64,
+    bits: int = 56,
 ) -> DataFrame:
     """The ``top`` phrases of each language whose words are most bound to each other.
 
