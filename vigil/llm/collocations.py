@@ -31,7 +31,7 @@ from vigil.llm.shingles import mix
 
 HASH_BYTES = 1 << 20  # text hashed at a time
 COUNT_BYTES = 4 << 20  # text whose fingerprints are counted before they are sent
-BUCKET_BYTES = 8 << 20  # text for each bucket of fingerprints
+BUCKET_BYTES = 2 << 20  # text for each bucket of fingerprints
 UNKNOWN = "und"
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
