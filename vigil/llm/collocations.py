@@ -29,7 +29,7 @@ from vigil.llm.arrow_text import slices, value_offsets
 from vigil.llm.components import durable
 from vigil.llm.shingles import mix
 
-HASH_BYTES = 1 << 20  # text hashed at a time
+HASH_BYTES = 1 << 18  # text hashed at a time
 COUNT_BYTES = 4 << 20  # text whose fingerprints are counted before they are sent
 BUCKET_BYTES = 2 << 20  # text for each bucket of fingerprints
 UNKNOWN = "und"
@@ -189,6 +189,11 @@ def frequent_runs(texts: DataFrame, least: int, longest: int, buckets: int, poin
     return dealt.groupBy("bucket").applyInArrow(total, "fingerprint long, check int, pointer long, count long")
 
 
+def run_keys(owner: np.ndarray, fingerprint: np.ndarray, check: np.ndarray) -> np.ndarray:
+    """One number for each run in each text of a batch."""
+    return fingerprint ^ mix(owner.astype(np.uint64) << np.uint64(16) | check.astype(np.uint64))
+
+
 def texts_by_language(docs: DataFrame, lang_col: str, text_col: str) -> DataFrame:
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN)).alias("lang"), F.col(text_col).alias("text"))
     return texts.where("text <> ''")
@@ -218,13 +223,13 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int, lang_col: str =
             wanted = rows.column("wanted")
             owner = np.repeat(np.arange(rows.num_rows), np.asarray(pc.list_value_length(wanted)))
             fingerprint, check, count = (np.asarray(c) for c in wanted.flatten().flatten())
-            own = runs.fingerprint.view(np.int64)
-            at = np.flatnonzero(np.isin(own, fingerprint))
-            places = dict(zip(zip(runs.owner[at].tolist(), own[at].tolist(), runs.check[at].tolist()), at.tolist()))
+            own = run_keys(runs.owner, runs.fingerprint, runs.check)
+            order = np.argsort(own)
+            own, asked = own[order], run_keys(owner, fingerprint.view(np.uint64), check)
+            place = np.searchsorted(own, asked)
             # Texts may share a pointer, so not every one has the run.
-            place = np.array([places.get(k, -1) for k in zip(owner.tolist(), fingerprint.tolist(), check.tolist())], dtype=np.int64)
-            there = place >= 0
-            place = place[there]
+            there = np.append(own, 0)[place] == asked
+            place = order[place[there]]
             phrases = pa.array([runs.text(i) for i in place.tolist()], type=pa.binary()).cast(pa.string())
             columns = [rows.column("lang").take(pa.array(owner[there])), phrases, pa.array(runs.size[place].astype(np.int32)), pa.array(count[there])]
             yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "count"])
