@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +31,7 @@ from vigil.llm.components import durable
 from vigil.llm.shingles import mix
 
 HASH_BYTES = 1 << 18  # text hashed at a time
-COUNT_BYTES = 4 << 20  # text whose fingerprints are counted before they are sent
+COUNT_BYTES = 6 << 20  # text whose fingerprints are counted before they are sent
 BUCKET_BYTES = 2 << 20  # text for each bucket of fingerprints
 UNKNOWN = "und"
 BASE = 0x9E3779B97F4A7C15
@@ -127,14 +128,14 @@ def add_up(fingerprint: np.ndarray, check: np.ndarray, pointer: np.ndarray, coun
 
 
 def packed(columns: list[np.ndarray]) -> bytes:
-    """Sorted fingerprints with what belongs to them, byte by byte: bytes of the
-    same place are alike, so that Spark's compression takes most of them away."""
+    """Sorted fingerprints with what belongs to them, compressed byte by byte, as
+    bytes of the same place are alike."""
     planes = [c.view(np.uint8).reshape(len(c), c.itemsize).T.tobytes() for c in columns]
-    return b"".join(planes)
+    return zstandard.compress(b"".join(planes), 1)
 
 
 def unpacked(data: bytes, types: list[str]) -> list[np.ndarray]:
-    sizes = [np.dtype(t).itemsize for t in types]
+    data, sizes = zstandard.decompress(data), [np.dtype(t).itemsize for t in types]
     rows = len(data) // sum(sizes)
     out, at = [], 0
     for kind, size in zip(types, sizes):
