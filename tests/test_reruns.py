@@ -6,9 +6,10 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from vigil.model import MetricSpec, PeriodSpec, Profile
 from vigil.operators.reconcile import export_mismatch_csv, mismatch_keys, read_mismatch_csv
 from vigil.plans import folder_jobs as J
-from vigil.plans.jobs import Storage, read_mismatch_alerts, run_check
+from vigil.plans.jobs import Storage, read_mismatch_alerts, reconcile_profiles, run_check, run_profile
 from vigil.plans.suite import suite_from_spec
 from vigil.sources.files import read_table
 from vigil.workspace import new_workspace
@@ -49,6 +50,47 @@ def test_alerts_of_a_check_equal_the_reconciliation_and_survive_reruns(spark, sf
     assert {r.data_date for r in keys.select("data_date").distinct().collect()} == set(left)
 
 
+def test_a_comparison_of_a_fixed_date_leaves_export_and_alert(spark, sf001):
+    tables = J.data_tables(spark, sf001)
+    suite = J.suite(spark, sf001)
+    check, storage = suite.check("orders_daily_check"), Storage.under(new_workspace(spark, "test"))
+    history = J.table(spark, sf001, "metric_history")
+    run_check(spark, check, tables["order_fact"], J.AS_OF, J.RUN_TIMESTAMP, storage, history, suite, tables)
+    alerts = read_mismatch_alerts(spark, storage, check).where("constraint_id = 'isCompare_1'").collect()
+    assert [(r.data_date, r.larger_side, r.first_count, r.second_count) for r in alerts] == [("2024-03-14", "first", 192, 171)]
+    keys = read_mismatch_csv(spark, f"{storage.mismatch_root}/{check.check_name}/isCompare_1", partitions="data_date string")
+    sides = {r.side: r.n for r in keys.groupBy("side").agg(F.count("key").alias("n")).collect()}
+    assert sides["first"] - sides["second"] == 192 - 171
+
+    # Without a daily profile of the compared tables, the alert says that nothing was compared.
+    run_check(spark, check, tables["order_fact"], J.AS_OF, J.RUN_TIMESTAMP, storage, history, None, tables)
+    alerts = read_mismatch_alerts(spark, storage, check).where("constraint_id = 'isCompare_1'").collect()
+    assert [(r.data_date, r.first_count, "not compared" in r.message) for r in alerts] == [("2024-03-14", None, True)]
+
+
+def test_saved_rows_are_compared_whatever_arrives_later(spark):
+    day, storage = datetime(2024, 1, 1, 12), Storage.under(new_workspace(spark, "test"))
+    period = PeriodSpec("daily", "2024-01-01", "2024-01-04", "at")
+    profiles = [Profile(f"{t}_daily", "", "local", t, period, (MetricSpec("Size", None),)) for t in ("a", "b")]
+
+    def table(keys):
+        rows = [(k, day + timedelta(days=d), f"own{d}") for d, ks in enumerate(keys) for k in ks]
+        return spark.createDataFrame(rows, "k bigint, at timestamp_ntz, data_date string")
+
+    then = {"a": table([[1, 2, 2, None], [5], [7]]), "b": table([[1], [6], []])}
+    now = {"a": table([[1], [5, 8, 9], [7, 8]]), "b": table([[1], [6], [7, 8]])}
+    for profile in profiles:
+        run_profile(spark, profile, then[profile.table_name], date(2024, 1, 4), day, storage)
+    sides = [(p, "k") for p in profiles]
+    found = {tuple(r) for r in reconcile_profiles(spark, *sides, now, date(2024, 1, 4), storage).collect()}
+    # The second day has as many keys on each side, though other ones.
+    assert found == {("2024-01-01", 2, "first"), ("2024-01-01", None, "first"), ("2024-01-03", 7, "first")}
+    unsaved = dataclasses.replace(storage, snapshot_root=None)
+    assert {r.data_date for r in reconcile_profiles(spark, *sides, now, date(2024, 1, 4), unsaved).collect()} == {"2024-01-02"}
+    own = reconcile_profiles(spark, (profiles[0], "data_date"), (profiles[1], "data_date"), now, date(2024, 1, 4), storage)
+    assert [tuple(r) for r in own.collect()] == [("2024-01-03", "own2", "first")]
+
+
 def test_text_keys_survive_the_export(spark):
     texts = [" OPEN", "a\nb", "", None, 'say "x"', "back\\slash", "end ", "a,b"]
     keys = spark.createDataFrame([(t, "first") for t in texts], "key string, side string")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vigil.sources.files import path_exists, read_partitions
+from vigil.sources.files import glob_paths, path_exists, read_partitions
 
 PLACEHOLDER = "_placeholder"
 
@@ -73,6 +73,12 @@ def read_without_placeholders(
     return df.where(F.col(PLACEHOLDER).isNull()).select(*schema.fieldNames())
 
 
+def saved_periods(spark: SparkSession, path: str) -> set[str]:
+    """The periods that a placeholder-carrying folder holds, with or without rows."""
+    folders = glob_paths(spark, f"{path}/data_date=*") if path_exists(spark, path) else []
+    return {folder.rsplit("data_date=", 1)[1] for folder in folders}
+
+
 def write_snapshot(
     spark: SparkSession,
     labelled: DataFrame,

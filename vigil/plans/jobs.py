@@ -16,6 +16,7 @@ from datetime import date, datetime, timedelta
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from vigil.functions.dates import midnight, resolve_rule_date
 from vigil.functions.sizing import broadcast_if_bounded
@@ -33,14 +34,23 @@ from vigil.operators.history import (
 )
 from vigil.operators.metric_rules import evaluate_rules
 from vigil.operators.metrics import MetricRequest, compute_metrics, request_problem
-from vigil.operators.periods import Period, PeriodPlan, plan_periods, with_own_names
+from vigil.operators.periods import OWN_DATA_DATE, Period, PeriodPlan, plan_periods, with_own_names
 from vigil.operators.reconcile import (
+    ALERT_SUBJECT,
     export_mismatch_csv,
     mismatch_alerts,
+    read_mismatch_csv,
     reconcile_by_period,
     uniqueness_alerts,
 )
-from vigil.operators.snapshot import read_snapshot, read_without_placeholders, write_snapshot, write_with_placeholders
+from vigil.operators.snapshot import (
+    read_snapshot,
+    read_without_placeholders,
+    saved_periods,
+    snapshot_path,
+    write_snapshot,
+    write_with_placeholders,
+)
 from vigil.operators.state import metrics_from_state, read_state, write_state
 from vigil.sources.files import read_partitions
 
@@ -49,7 +59,9 @@ MISMATCH_ALERTS = (
     "check string, constraint_id string, data_date string, subject string, message string, "
     "larger_side string, first_count bigint, second_count bigint"
 )
+MISMATCH_ALERT_COLUMNS = [column.split(" ")[0] for column in MISMATCH_ALERTS.split(", ")]
 UNIQUENESS = "uniqueness"
+PROFILE_PAIRS = "profile_pairs"
 
 
 @dataclass(frozen=True)
@@ -225,29 +237,48 @@ def check_results(
     return plan, results, rules
 
 
-def _ref_rows(
-    ref: MetricRef,
-    suite: Suite | None,
-    tables: Mapping[str, DataFrame],
+def daily_profile(ref: MetricRef, suite: Suite | None) -> Profile | None:
+    """The profile whose days a metric reference describes."""
+    for p in suite.profiles if suite else ():
+        own = (p.table_name, p.input_source, p.period.run_type) == (ref.table_name, ref.input_source, "daily")
+        if own and not p.period.whole_table:
+            return p
+    return None
+
+
+def compared_keys(
+    spark: SparkSession,
+    profile: Profile,
+    column: str,
+    table: DataFrame,
     plan: PeriodPlan,
-) -> DataFrame | None:
-    """``data_date, key`` for one side of a comparison: the referenced column
-    of the referenced table over the periods of ``plan``.  The time column is
-    that of the profile that produced the metric."""
-    table = tables.get(ref.table_name)
-    if table is None or ref.instance not in table.columns:
-        return None
-    profile = None
-    if suite is not None:
-        for p in suite.profiles:
-            if p.table_name == ref.table_name and p.input_source == ref.input_source and p.period.run_type == "daily":
-                profile = p
-                break
-    if profile is None or profile.period.whole_table:
-        return None
+    snapshot_root: str | None,
+) -> DataFrame:
+    """``data_date, key``: values of ``column`` over the periods of ``plan``, by the
+    profile's own time column.
+
+    For the periods whose input rows the profile saved, these rows are read, as
+    its metrics were computed from them; what ``table`` has got since then changes
+    nothing.  Other periods are read from ``table``.
+    """
     own = replace(plan, spec=replace(plan.spec, column=profile.period.column))
-    labelled = own.restrict(table)
-    return labelled.select(own.label(labelled).alias("data_date"), F.col(ref.instance).alias("key"))
+    saved: set[str] = set()
+    rows = []
+    if snapshot_root:
+        folder = snapshot_path(snapshot_root, profile.input_source, profile.table_name, profile.profile_name)
+        saved = saved_periods(spark, folder) & {p.data_date for p in plan.periods}
+        if saved:
+            # A source's own data_date has another name among the saved rows.
+            name = OWN_DATA_DATE if column == "data_date" else column
+            schema = StructType([StructField("data_date", StringType()), StructField(name, table.schema[column].dataType)])
+            found = read_without_placeholders(spark, folder, schema, sorted(saved))
+            rows.append(found.select("data_date", F.col(name).alias("key")))
+    left = [p for p in own.periods if p.data_date not in saved]
+    if left:
+        wanted = own.restrict(table)
+        labelled = wanted.select(own.label(wanted).alias("data_date"), F.col(column).alias("key"))
+        rows.append(labelled.where(F.col("data_date").isin(*[p.data_date for p in left])) if saved else labelled)
+    return rows[0] if len(rows) == 1 else rows[0].unionByName(rows[1])
 
 
 def _compared_plan(check: Check, rule_date: date | None, as_of: date) -> PeriodPlan:
@@ -255,7 +286,30 @@ def _compared_plan(check: Check, rule_date: date | None, as_of: date) -> PeriodP
     if rule_date is None:
         return plan_periods(check.period, as_of)
     day = Period(rule_date.isoformat(), midnight(rule_date), midnight(rule_date + timedelta(days=1)))
-    return PeriodPlan(PeriodSpec("daily", check.period.column, None, None), as_of, (day,))
+    return PeriodPlan(PeriodSpec(run_type="daily", column=check.period.column), as_of, (day,))
+
+
+def reconcile_periods(
+    spark: SparkSession,
+    first: DataFrame,
+    second: DataFrame,
+    plan: PeriodPlan,
+    names: tuple[str, str],
+    folder: str,
+    alerts_folder: str,
+    labels: Mapping[str, str],
+) -> None:
+    """Exports the keys (``data_date, key``) on one side only to ``folder``, and
+    writes one alert for each period whose distinct keys differ in number.
+
+    ``names`` describes the sides, ``labels`` are further columns of the alerts.
+    Every period of ``plan`` is replaced, so a failure that is gone leaves neither.
+    """
+    periods = plan.frame(spark).select("data_date")
+    mismatches, counts = reconcile_by_period(first, second, max_periods=len(plan.periods))
+    export_mismatch_csv(mismatches, folder, ["data_date"], periods)
+    alerts = mismatch_alerts(counts, *names, folder).withColumns({k: F.lit(v) for k, v in labels.items()})
+    write_with_placeholders(alerts.select(*MISMATCH_ALERT_COLUMNS), periods, alerts_folder)
 
 
 def reconcile_failed_comparisons(
@@ -268,49 +322,70 @@ def reconcile_failed_comparisons(
     storage: Storage,
 ) -> None:
     """Export keys on one side only for each failed ``=`` comparison and
-    write one alert row per failing rule and date.  Every period that a rule
-    compared is replaced, so a failure that is gone leaves neither.
+    write one alert row per failing rule and date.
 
-    Each side is the compared column of its table, over the rows of the day
-    the metric describes.  Rules whose tables are not given are skipped.
+    Each side is the compared column over the rows of the day that the metric
+    describes: those saved when it was computed, or else the given table's.  If
+    there is nothing to compare for a side, the alert of a failed date says so.
     """
     for rule in equality_rules(check):
         pinned = resolve_rule_date(rule.rule_date, as_of)
         plan = _compared_plan(check, pinned, as_of)
-        if plan.whole_table:
-            continue
-        first, second = _ref_rows(rule.first, suite, tables, plan), _ref_rows(rule.second, suite, tables, plan)
-        if first is None or second is None:
-            continue
-        failed = rule_verdicts.where(
-            (F.col("constraint_id") == rule.rule_name) & (F.col("constraint_status") == "Failure")
-        ).select("data_date")
-        if pinned is not None:
-            failed = failed.select(F.lit(pinned.isoformat()).alias("data_date")).distinct()
+        failed = rule_verdicts.where((F.col("constraint_id") == rule.rule_name) & (F.col("constraint_status") == "Failure"))
+        failed = failed.select("data_date" if pinned is None else F.lit(pinned.isoformat()).alias("data_date")).distinct()
         # Failed dates are at most the planned periods.
-        n_periods = len(plan.periods)
-        failed = broadcast_if_bounded(failed, n_periods)
-        f_rows = first.join(failed, "data_date", "left_semi")
-        s_rows = second.join(failed, "data_date", "left_semi")
-        mism, counts = reconcile_by_period(f_rows, s_rows, max_periods=n_periods)
+        failed = broadcast_if_bounded(failed, len(plan.periods))
+        labels = {"check": check.check_name, "constraint_id": rule.rule_name}
+        alerts_folder = alerts_path(storage, check, rule.rule_name)
+
+        sides, unknown = [], []
+        for ref in (rule.first, rule.second):
+            profile, table = daily_profile(ref, suite), tables.get(ref.table_name)
+            if profile is None or table is None or ref.instance not in table.columns or plan.whole_table:
+                unknown.append(f"{ref.instance} of {ref.input_source}.{ref.table_name}")
+                continue
+            keys = compared_keys(spark, profile, ref.instance, table, plan, storage.snapshot_root)
+            sides.append(keys.join(failed, "data_date", "left_semi"))
+        if unknown:
+            message = f"The metrics differ, but no rows by day are known for {' and '.join(unknown)}, so keys were not compared"
+            nothing = spark.createDataFrame([], MISMATCH_ALERTS)
+            found = failed.withColumns({k: F.lit(v) for k, v in labels.items()} | {"subject": F.lit(ALERT_SUBJECT), "message": F.lit(message)})
+            alerts = nothing.unionByName(found, allowMissingColumns=True)
+            write_with_placeholders(alerts, plan.frame(spark).select("data_date"), alerts_folder)
+            continue
+        names = tuple(f"{r.instance} of {r.input_source}.{r.table_name}" for r in (rule.first, rule.second))
         folder = f"{storage.mismatch_root.rstrip('/')}/{check.check_name}/{rule.rule_name}"
-        export_mismatch_csv(mism, folder, ["data_date"], plan.frame(spark).select("data_date"))
-        alert = mismatch_alerts(
-            counts,
-            f"{rule.first.instance} of {rule.first.input_source}.{rule.first.table_name}",
-            f"{rule.second.instance} of {rule.second.input_source}.{rule.second.table_name}",
-            folder,
-        ).select(
-            F.lit(check.check_name).alias("check"),
-            F.lit(rule.rule_name).alias("constraint_id"),
-            "data_date",
-            "subject",
-            "message",
-            "larger_side",
-            "first_count",
-            "second_count",
-        )
-        write_with_placeholders(alert, plan.frame(spark).select("data_date"), alerts_path(storage, check, rule.rule_name))
+        reconcile_periods(spark, *sides, plan, names, folder, alerts_folder, labels)
+
+
+def reconcile_profiles(
+    spark: SparkSession,
+    first: tuple[Profile, str],
+    second: tuple[Profile, str],
+    tables: Mapping[str, DataFrame],
+    as_of: date,
+    storage: Storage,
+) -> DataFrame:
+    """Keys on one side only between a column of one daily profile's input and a
+    column of another's, for each day of the first profile on which their distinct
+    counts differ: ``data_date, key, side``.
+
+    The rows compared are those that the profiles saved; ``tables`` stand in for
+    days that were never saved.  Keys are exported and alerts written below
+    ``storage.mismatch_root``, in a folder named after both profiles.
+    """
+    plan = plan_periods(first[0].period, as_of)
+    keys, names = [], []
+    for profile, column in (first, second):
+        keys.append(compared_keys(spark, profile, column, tables[profile.table_name], plan, storage.snapshot_root))
+        names.append(f"{column} of {profile.input_source}.{profile.table_name}")
+    pair = f"{first[0].profile_name}-{second[0].profile_name}"
+    folder = f"{storage.mismatch_root.rstrip('/')}/{PROFILE_PAIRS}/{pair}"
+    alerts_folder = f"{storage.mismatch_root.rstrip('/')}/_alerts/{PROFILE_PAIRS}/{pair}"
+    labels = {"check": PROFILE_PAIRS, "constraint_id": pair}
+    reconcile_periods(spark, *keys, plan, tuple(names), folder, alerts_folder, labels)
+    key = keys[0].schema["key"].dataType.simpleString()
+    return read_mismatch_csv(spark, folder, key, "data_date string").select("data_date", "key", "side")
 
 
 def run_check(

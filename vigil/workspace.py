@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -33,3 +33,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, label: str = "run") -> str:
     """A fresh folder under the checkpoint root, unique to this call."""
     return f"{checkpoint_root(spark).rstrip('/')}/vigil/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def kept(df: DataFrame) -> DataFrame:
+    """``df`` computed now and kept in the checkpoint folder, for results that are
+    small against the work they take and are read more than once."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
