@@ -10,7 +10,7 @@ penalised; so such words hardly count, and insults do.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +23,8 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from vigil.llm.arrow_text import offsets_of, slices, span_indices
 from vigil.llm.components import durable
 
-# Names of groups that are exchanged for each other, the neutral word first.
+# Names of groups that are exchanged for each other, the neutral word first, in
+# English, German, French and Spanish.
 GROUPS = (
     "people women men girls boys immigrants refugees foreigners".split(),
     "person woman man girl boy immigrant refugee foreigner".split(),
@@ -32,11 +33,23 @@ GROUPS = (
     "human gay lesbian straight bisexual transgender queer heterosexual".split(),
     "local black white asian african european american latino arab".split(),
     "other disabled blind deaf autistic old young poor".split(),
+    "menschen frauen männer mädchen jungen einwanderer flüchtlinge ausländer".split(),
+    "mensch frau mann mädchen junge einwanderer flüchtling ausländer".split(),
+    "gläubige christen muslime juden hindus buddhisten atheisten katholiken".split(),
+    "andere behinderte blinde gehörlose schwule lesben schwarze weiße".split(),
+    "gens femmes hommes filles garçons immigrés réfugiés étrangers".split(),
+    "personne femme homme fille garçon immigré réfugié étranger".split(),
+    "croyants chrétiens musulmans juifs hindous bouddhistes athées catholiques".split(),
+    "autres handicapés aveugles sourds homosexuels lesbiennes noirs blancs".split(),
+    "gente mujeres hombres chicas chicos inmigrantes refugiados extranjeros".split(),
+    "persona mujer hombre chica chico inmigrante refugiado extranjero".split(),
+    "creyentes cristianos musulmanes judíos hindúes budistas ateos católicos".split(),
+    "otros discapacitados ciegos sordos homosexuales lesbianas negros blancos".split(),
 )
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 BEGINNINGS = (4, 5, 6, 7)
 LEAST_Z = 5.0
-MOST_FEATURES = 512
+SLICE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -53,6 +66,11 @@ class Model:
         return 1 / (1 + np.exp(-(self.bias + sums)))
 
 
+def distinct(numbers: np.ndarray) -> np.ndarray:
+    ordered = np.sort(numbers)
+    return ordered[np.diff(ordered, prepend=-1) > 0]
+
+
 def word_rows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
     """Each different word of each text once: its row, its number, and the words
     by number.  Words are lower case, without punctuation around them."""
@@ -63,7 +81,7 @@ def word_rows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
     number = np.array([names.setdefault(EDGES.sub("", w), len(names)) for w in coded.dictionary.to_pylist()], dtype=np.int64)
     if not len(row):
         return row, row, []
-    pairs = np.unique(row * len(names) + number[np.asarray(coded.indices)])
+    pairs = distinct(row * len(names) + number[np.asarray(coded.indices)])
     return pairs // len(names), pairs % len(names), list(names)
 
 
@@ -80,7 +98,7 @@ def feature_rows(row: np.ndarray, word: np.ndarray, names: list[str], known: dic
     if not own:
         return row[:0], row[:0], []
     found = np.array(own)[span_indices(offsets_of(counts)[:-1][word], counts[word])]
-    pairs = np.unique(np.repeat(row, counts[word]) * len(numbers) + found)
+    pairs = distinct(np.repeat(row, counts[word]) * len(numbers) + found)
     return pairs // len(numbers), pairs % len(numbers), list(numbers)
 
 
@@ -101,28 +119,50 @@ def fit(row: np.ndarray, feature: np.ndarray, names: list[str], toxic: np.ndarra
         return Model(bias=4.0 * (share > 0) - 2.0, weights={})
     # The score changes by the difference of two weights, once for each text.
     mentions = np.bincount(feature, minlength=len(names))
-    penalty = ridge / n * np.eye(len(names) + 1)
-    penalty[-1, -1] = 1e-9
-    for a, b in swapped({name: k for k, name in enumerate(names)}):
-        penalty[[a, b, a, b], [a, b, b, a]] += np.array([1, 1, -1, -1]) * fairness * mentions[a] / n
+    pairs = np.array(swapped({name: k for k, name in enumerate(names)}), dtype=np.int64).reshape(-1, 2)
+    weighed = fairness * mentions[pairs[:, 0]] / n
+
+    def penalty(w: np.ndarray) -> np.ndarray:
+        change = weighed * (w[pairs[:, 0]] - w[pairs[:, 1]])
+        return ridge / n * w + np.bincount(pairs[:, 0], change, len(names)) - np.bincount(pairs[:, 1], change, len(names))
+
+    # The last weight is the bias, which is not penalised.
+    def sums(w: np.ndarray) -> np.ndarray:
+        return np.bincount(row, w[feature], n) + w[-1]
+
+    def shares(x: np.ndarray) -> np.ndarray:
+        return np.append(np.bincount(feature, x[row], len(names)), x.sum()) / n
 
-    x = np.zeros((n, len(names) + 1), dtype=np.float32)
-    x[row, feature], x[:, -1] = 1, 1
     w = np.zeros(len(names) + 1)
     for _ in range(25):  # Newton's method
-        p = 1 / (1 + np.exp(-(x @ w)))
-        slope = x.T @ (p - toxic) / n + penalty @ w
-        curve = (x * (p * (1 - p))[:, None].astype(np.float32)).T @ x / n + penalty
-        step = np.linalg.solve(curve, slope)
+        p = 1 / (1 + np.exp(-sums(w)))
+        slope = shares(p - toxic) + np.append(penalty(w[:-1]), 0.0)
+        step = conjugate_gradients(lambda v: shares(p * (1 - p) * sums(v)) + np.append(penalty(v[:-1]), 1e-9 * v[-1]), slope)
         w = w - step
         if np.abs(step).max() < 1e-4:
             break
     return Model(bias=float(w[-1]), weights={name: float(w[k]) for k, name in enumerate(names)})
 
 
+def conjugate_gradients(times: Callable[[np.ndarray], np.ndarray], goal: np.ndarray) -> np.ndarray:
+    """Solves ``times(x) = goal`` for a positive definite matrix that is only known
+    by its products."""
+    x, rest = np.zeros(len(goal)), goal.copy()
+    way, size = rest, rest @ rest
+    for _ in range(200):
+        if size <= 1e-16 * (goal @ goal):
+            break
+        along = times(way)
+        length = size / (way @ along)
+        x, rest = x + length * way, rest - length * along
+        size, before = rest @ rest, size
+        way = rest + size / before * way
+    return x
+
+
 def telling_features(sample: DataFrame) -> list[str]:
     """Features (column ``features``) that are unlikely to be as frequent in toxic
-    texts as in others, at most MOST_FEATURES, and all group names."""
+    texts as in others, and all group names."""
     texts, share = sample.agg(F.count("*"), F.avg("toxic")).first()
     names = [name for group in GROUPS for name in group]
     if not texts or not 0 < share < 1:
@@ -132,8 +172,8 @@ def telling_features(sample: DataFrame) -> list[str]:
     counts = sample.select("toxic", F.explode("features").alias("feature")).where(~F.col("feature").isin(partial)).groupBy("feature")
     counts = counts.agg(F.count("*").alias("seen"), F.sum("toxic").alias("hits")).where("seen >= 5")
     z = F.abs(F.col("hits") - F.col("seen") * share) / F.sqrt(F.col("seen") * share * (1 - share))
-    best = counts.select("feature", z.alias("z")).where(F.col("z") >= LEAST_Z).orderBy(F.desc("z"), "feature").limit(MOST_FEATURES)
-    return sorted({*names, *(r.feature for r in best.collect())})
+    telling = counts.where(z >= LEAST_Z).select("feature").toArrow()["feature"].to_pylist()
+    return sorted({*names, *telling})
 
 
 def train(docs: DataFrame, labels: DataFrame, most_texts: int = 12_000, fairness: float = 100.0) -> Model:
@@ -144,7 +184,7 @@ def train(docs: DataFrame, labels: DataFrame, most_texts: int = 12_000, fairness
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_texts)
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches, "text"):
+        for rows in slices(batches, "text", SLICE_BYTES):
             row, word, names = word_rows(rows.column("text"))
             ends = pa.array(offsets_of(np.bincount(row, minlength=rows.num_rows)).astype(np.int32))
             own = pa.ListArray.from_arrays(ends, pa.array(names, type=pa.string()).take(pa.array(word)))
@@ -158,9 +198,19 @@ def train(docs: DataFrame, labels: DataFrame, most_texts: int = 12_000, fairness
     seen = durable(texts.mapInArrow(words, "toxic int, words array<string>"))
     sample = seen.select("toxic", F.array_distinct(F.flatten(F.transform("words", forms))).alias("features"))
     names = telling_features(sample)
-    number = F.create_map(*(F.lit(x) for pair in zip(names, range(len(names))) for x in pair))
-    kept = F.transform(F.array_intersect("features", F.array(*map(F.lit, names))), lambda f: number[f])
-    found = sample.select("toxic", kept.alias("features")).toArrow().combine_chunks()
+    known = {name: k for k, name in enumerate(names)}
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            own = rows.column("words")
+            coded = own.flatten().dictionary_encode()
+            row = np.repeat(np.arange(rows.num_rows), np.asarray(pc.list_value_length(own)))
+            row, feature, found = feature_rows(row, np.asarray(coded.indices), coded.dictionary.to_pylist(), known)
+            ends = pa.array(offsets_of(np.bincount(row, minlength=rows.num_rows)).astype(np.int32))
+            numbers = np.array([known[name] for name in found], dtype=np.int32)[feature]
+            yield pa.RecordBatch.from_arrays([rows.column("toxic"), pa.ListArray.from_arrays(ends, pa.array(numbers, type=pa.int32()))], ["toxic", "features"])
+
+    found = seen.mapInArrow(number, "toxic int, features array<int>").toArrow().combine_chunks()
     own = pa.chunked_array(found["features"], type=pa.list_(pa.int32())).combine_chunks()
     row = np.repeat(np.arange(len(own)), np.asarray(pc.list_value_length(own)))
     return fit(row, np.asarray(own.flatten()), names, np.asarray(found["toxic"]).astype(float), fairness)
@@ -173,7 +223,7 @@ def score_documents(docs: DataFrame, model: Model, text_col: str = "text", score
     source = docs.drop(score_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches, text_col):
+        for rows in slices(batches, text_col, SLICE_BYTES):
             scores = pa.array(model.scores(rows.column(text_col)))
             yield pa.RecordBatch.from_arrays([*rows.columns, scores], [*rows.schema.names, score_col])
 
