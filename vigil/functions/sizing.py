@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +13,32 @@ from pyspark.sql import functions as F
 # memory.
 BROADCAST_ROW_LIMIT = 500_000
 
+# Keys whose rows are never shuffled by key in ``join_totals``.
+BUSIEST_KEYS = 1000
+
 
 def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
     """``df`` marked for broadcast when ``max_rows`` (a proven upper bound on
     its row count) is within :data:`BROADCAST_ROW_LIMIT`; otherwise left to
     Spark's shuffle join."""
     return F.broadcast(df) if max_rows <= BROADCAST_ROW_LIMIT else df
+
+
+def join_totals(rows: DataFrame, totals: DataFrame, keys: list[str], count: str, how: str = "inner") -> DataFrame:
+    """``rows`` joined (``inner`` or ``left``) with ``totals``, an aggregate of the
+    same rows by ``keys`` that holds their number in ``count``.
+
+    However unequal the keys are, no task gets many rows of one: the 1000 most
+    frequent keys are joined by broadcast, and each other one has at most a
+    thousandth of all rows.  Rows with a null key have no partner.  Both tables
+    are read more than once, so they should be cheap to read.
+    """
+    # The keys settle ties, as both uses must see the same ones.
+    busiest = F.broadcast(totals.orderBy(F.desc(count), *keys).limit(BUSIEST_KEYS))
+    found = rows.join(busiest, keys)
+    complete = rows.dropna(subset=keys)
+    found = found.unionByName(complete.join(busiest.select(*keys), keys, "left_anti").join(totals, keys, how))
+    if how == "left":
+        missing = reduce(or_, (F.col(k).isNull() for k in keys))
+        found = found.unionByName(rows.where(missing), allowMissingColumns=True)
+    return found
