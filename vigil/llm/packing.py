@@ -10,12 +10,13 @@ capacity and is best by the rule:
   (pieces go where the capacities they use are still free).
 
 Each partition packs its own documents, buffer by buffer, with the sequences
-left open passed on.  So nothing is shuffled, memory is bounded, and a lost
-task repeats its part alone.
+left open passed on.  So nothing is shuffled, and a lost task repeats its part
+alone.  Of a sequence left open only its number and what is left are held.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -34,7 +35,8 @@ PACKED = "piece int, start long, length long, token_ids binary, sequence_id long
 
 @dataclass(frozen=True)
 class Capacity:
-    """What one sequence holds, and how much each limit counts in the choice."""
+    """What one sequence holds, and how much each limit counts in the choice.  A
+    piece that costs more attention than ``attention`` has a sequence to itself."""
 
     tokens: int = 2048
     documents: int = 2048
@@ -45,50 +47,88 @@ class Capacity:
     def __post_init__(self):
         if self.rule not in ("norm", "dot"):
             raise ValueError(f"rule must be norm or dot, not {self.rule!r}")
-        if self.documents < 1 or self.attention < self.tokens**2:
-            raise ValueError("a sequence must be able to hold one piece of full length")
+        if min(self.tokens, self.documents, self.attention) < 1:
+            raise ValueError("a sequence must be able to hold a token")
 
 
 class OpenSequences:
-    """Sequences with room left, and their residual capacities."""
+    """Sequences with room left, by the tokens, documents and attention left.
+
+    The search for the best one begins where the tokens fit best, and ends where
+    they alone make every other sequence worse.
+    """
 
     def __init__(self, capacity: Capacity, first_id: int):
-        self.full = np.array([capacity.tokens, capacity.documents, capacity.attention], dtype=np.int64)
-        self.scale = np.sqrt(np.array(capacity.weights)) / self.full
-        self.rule = capacity.rule
-        self.next_id = first_id
-        self.ids = np.empty(64, dtype=np.int64)
-        self.left = np.empty((64, 3), dtype=np.int64)
-        self.count = 0
+        self.capacity, self.next_id = capacity, first_id
+        full = (capacity.tokens, capacity.documents, capacity.attention)
+        self.scale = [weight / limit**2 for weight, limit in zip(capacity.weights, full)]
+        # For each number of tokens and of documents left: attention left and id, in order.
+        self.rooms: list[dict[int, list[tuple[int, int]]]] = [{} for _ in range(capacity.tokens + 1)]
+        self.filled = 0  # bit t is set if a sequence has t tokens left
 
     def place(self, length: int) -> tuple[int, int]:
         """The sequence and the offset for a piece of ``length`` tokens."""
-        need = np.array([length, 1, length * length], dtype=np.int64)
-        left = self.left[: self.count]
-        fitting = np.flatnonzero((left[:, 0] >= length) & (left[:, 1] >= 1) & (left[:, 2] >= need[2]))
-        if len(fitting):
-            if self.rule == "dot":
-                chosen = np.argmax((left[fitting] * self.scale) @ (need * self.scale))
-            else:
-                rest = (left[fitting] - need) * self.scale
-                chosen = np.argmin(np.einsum("ij,ij->i", rest, rest))
-            at = int(fitting[chosen])
+        cost = length * length
+        found = (self._tightest if self.capacity.rule == "norm" else self._roomiest)(length, cost)
+        if found:
+            tokens, documents, at = found
+            attention, sequence = self._take(tokens, documents, at)
         else:
-            at = self._open()
-        sequence, offset = int(self.ids[at]), int(self.full[0] - self.left[at, 0])
-        self.left[at] -= need
-        if (self.left[at] == 0).any():
-            self.count -= 1
-            self.ids[at], self.left[at] = self.ids[self.count], self.left[self.count]
-        return sequence, offset
-
-    def _open(self) -> int:
-        if self.count == len(self.ids):
-            self.ids, self.left = np.resize(self.ids, 2 * self.count), np.resize(self.left, (2 * self.count, 3))
-        self.ids[self.count], self.left[self.count] = self.next_id, self.full
-        self.next_id += 1
-        self.count += 1
-        return self.count - 1
+            tokens, documents, attention = self.capacity.tokens, self.capacity.documents, self.capacity.attention
+            sequence = self.next_id
+            self.next_id += 1
+        if tokens > length and documents > 1 and attention > cost:
+            insort(self.rooms[tokens - length].setdefault(documents - 1, []), (attention - cost, sequence))
+            self.filled |= 1 << tokens - length
+        return sequence, self.capacity.tokens - tokens
+
+    def _take(self, tokens: int, documents: int, at: int) -> tuple[int, int]:
+        room = self.rooms[tokens]
+        found = room[documents].pop(at)
+        if not room[documents]:
+            del room[documents]
+            if not room:
+                self.filled ^= 1 << tokens
+        return found
+
+    def _tightest(self, length: int, cost: int) -> tuple[int, int, int] | None:
+        """Where least is left, as a weighted norm."""
+        by_tokens, by_documents, by_attention = self.scale
+        best, least = None, float("inf")
+        left = self.filled >> length
+        tokens = length - 1
+        while left:
+            step = (left & -left).bit_length()
+            tokens, left = tokens + step, left >> step
+            rest = by_tokens * (tokens - length) ** 2
+            if rest >= least:
+                break
+            for documents, room in self.rooms[tokens].items():
+                at = bisect_left(room, (cost, -1))
+                if at < len(room):
+                    norm = rest + by_documents * (documents - 1) ** 2 + by_attention * (room[at][0] - cost) ** 2
+                    if norm < least:
+                        best, least = (tokens, documents, at), norm
+        return best
+
+    def _roomiest(self, length: int, cost: int) -> tuple[int, int, int] | None:
+        """Where what is left has the largest weighted product with the piece."""
+        by_tokens, by_documents, by_attention = self.scale
+        most_of_others = by_documents * self.capacity.documents + by_attention * self.capacity.attention * cost
+        best, largest = None, -1.0
+        left = self.filled >> length << length
+        while left:
+            tokens = left.bit_length() - 1
+            left ^= 1 << tokens
+            product = by_tokens * tokens * length
+            if product + most_of_others <= largest:
+                break
+            for documents, room in self.rooms[tokens].items():
+                attention = room[-1][0]
+                value = product + by_documents * documents + by_attention * attention * cost
+                if attention >= cost and value > largest:
+                    best, largest = (tokens, documents, len(room) - 1), value
+        return best
 
 
 def cut(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

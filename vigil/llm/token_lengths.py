@@ -73,16 +73,17 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
 
 
 def tokens_at_limits(histogram: DataFrame, limits: list[int]) -> DataFrame:
-    """``context_limit``, ``docs_cut`` and ``tokens_kept`` for each limit."""
-    wanted = histogram.sparkSession.createDataFrame([(int(x),) for x in limits], "context_limit long")
-    over = F.col("n_tokens") > F.col("context_limit")
-    return (
-        histogram.join(F.broadcast(wanted))
-        .groupBy("context_limit")
-        .agg(
-            F.sum(F.when(over, F.col("n_docs")).otherwise(0)).alias("docs_cut"),
-            F.sum(F.col("n_docs") * F.least("n_tokens", "context_limit")).alias("tokens_kept"),
-        )
+    """``context_limit``, ``docs_cut`` and ``tokens_kept`` for each limit, read off the
+    sums of the greatest length within it.  An empty histogram gives no rows."""
+    row = F.struct("n_tokens", "n_docs", "docs_longer", "tokens_total")
+    found = [F.struct(F.lit(int(x)).cast("long").alias("context_limit"), F.max(F.when(F.col("n_tokens") <= x, row)).alias("at")) for x in limits]
+    answers = histogram.agg(F.min(row).alias("least"), F.array(*found).alias("found")).where("least is not null")
+    all_docs = F.col("least.docs_longer") + F.col("least.n_docs")  # if even the least length is over the limit
+    beyond = F.col("context_limit") - F.col("at.n_tokens")
+    return answers.select("least", F.inline("found")).select(
+        "context_limit",
+        F.coalesce("at.docs_longer", all_docs).alias("docs_cut"),
+        F.coalesce(F.col("at.tokens_total") + F.col("at.docs_longer") * beyond, all_docs * F.col("context_limit")).alias("tokens_kept"),
     )
 
 
