@@ -22,6 +22,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.functions.sizing import join_totals
+from vigil.llm.components import durable
+
 # Fields of a header line by the version in the first block.
 ARC_FIELDS = {
     1: ("url", "ip", "date", "mime", "length"),
@@ -198,6 +201,8 @@ def convert_archives(spark: SparkSession, source: str, target: str, order: Colum
     first is that with the least ``order`` (an expression over the record; nulls
     come last), then the earliest date, URL and place.  Version blocks become
     ``warcinfo`` records, and the bytes of broken records ``metadata`` records.
+    A capture that an archive holds twice is two records, one a revisit of the
+    other.  A folder without archives, or with empty ones, gives no records.
     """
     found = arc_records(spark, source).withColumns(
         {
@@ -214,11 +219,12 @@ def convert_archives(spark: SparkSession, source: str, target: str, order: Colum
     found = found.withColumn("day", day)
 
     place = F.struct(F.col("order").isNull().alias("unordered"), "order", "day", "url", "file", "position", "record_id")
-    shared = found.where((F.col("size") >= REVISIT_FROM_BYTES) & F.col("capture"))
-    first = shared.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("captures")).where("captures > 1")
-    joined = found.join(first.select("digest", "first"), "digest", "left")
-    again = F.col("capture") & (F.col("first.record_id") != F.col("record_id"))
-    again = F.coalesce(again & (F.col("size") >= REVISIT_FROM_BYTES), F.lit(False))
+    # Copies are told from first captures without their payloads.
+    shared = durable(found.where((F.col("size") >= REVISIT_FROM_BYTES) & F.col("capture")).select("digest", "record_id", place.alias("place")))
+    first = shared.groupBy("digest").agg(F.min("place").getField("record_id").alias("first_id"), F.count("*").alias("captures"))
+    copies = join_totals(shared, first.where("captures > 1"), ["digest"], "captures").where("first_id <> record_id")
+    joined = found.join(copies.select("record_id", "first_id"), "record_id", "left")
+    again = F.col("first_id").isNotNull()
 
     block = F.when(again, F.col("head")).otherwise(F.concat("head", "payload"))
     http = F.octet_length("head") > 0
@@ -232,7 +238,7 @@ def convert_archives(spark: SparkSession, source: str, target: str, order: Colum
         ("WARC-Payload-Length", F.col("size").cast("string")),
         ("WARC-Block-Digest", F.concat(F.lit("sha256:"), F.sha2(block, 256))),
         ("WARC-Profile", F.when(again, REVISIT_PROFILE)),
-        ("WARC-Refers-To", F.when(again, F.col("first.record_id"))),
+        ("WARC-Refers-To", F.col("first_id")),
         ("Content-Type", F.when(http, "application/http; msgtype=response").otherwise(F.col("mime"))),
         ("Content-Length", F.octet_length(block).cast("string")),
     ]
@@ -250,13 +256,19 @@ def capture_report(spark: SparkSession, folder: str, number_field: str) -> DataF
     kind = F.col("fields")["warc-type"]
     again = kind == "revisit"
     records = warc_records(spark, folder).where(kind != "warcinfo")
-    captures = records.select(
-        http_field(F.col("head"), number_field).cast("long").alias("page_id"),
-        F.when(again, F.col("fields")["warc-payload-length"].cast("long")).otherwise(F.octet_length("payload")).alias("payload_bytes"),
-        F.when(again, F.substring_index(F.col("fields")["warc-payload-digest"], ":", -1)).otherwise(F.sha2("payload", 256)).alias("payload_digest"),
-        kind.alias("record_type"),
-        F.col("fields")["warc-record-id"].alias("record_id"),
-        F.col("fields")["warc-refers-to"].alias("refers_to_record"),
+    captures = durable(
+        records.select(
+            http_field(F.col("head"), number_field).cast("long").alias("page_id"),
+            F.when(again, F.col("fields")["warc-payload-length"].cast("long")).otherwise(F.octet_length("payload")).alias("payload_bytes"),
+            F.when(again, F.substring_index(F.col("fields")["warc-payload-digest"], ":", -1)).otherwise(F.sha2("payload", 256)).alias("payload_digest"),
+            kind.alias("record_type"),
+            F.col("fields")["warc-record-id"].alias("record_id"),
+            F.col("fields")["warc-refers-to"].alias("refers_to_record"),
+        )
     )
-    first = captures.where("record_type = 'response'").select(F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"))
-    return captures.join(first, "refers_to_record", "left").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    revisits = captures.where("record_type = 'revisit'")
+    times = revisits.groupBy("refers_to_record").agg(F.count("*").alias("times"))
+    responses = captures.where("record_type = 'response'").select(F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"))
+    named = join_totals(revisits, responses.join(times, "refers_to_record"), ["refers_to_record"], "times", "left")
+    others = captures.where("record_type <> 'revisit'").withColumn("refers_to", F.lit(None).cast("long"))
+    return named.drop("times").unionByName(others).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
