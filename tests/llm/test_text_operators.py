@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from vigil.llm import bpe, chat_format, impact_index, near_duplicates, packing, personal_data, quality_rules, token_lengths, toxicity
+from vigil.llm import bpe, chat_format, components, impact_index, near_duplicates, packing, personal_data, quality_rules, token_lengths, toxicity
 
 LONG = "the quick brown fox jumps over it " * 3000
 # Made up for the test: marks of a chat template, a special token, and other scripts.
@@ -71,12 +71,35 @@ def test_packed_pieces_hold_every_token_once(docs, library):
         assert at <= 2048
 
 
-def test_every_capacity_holds():
-    limits = packing.Capacity(tokens=100, documents=3, attention=10_000, rule="dot")
-    sequences, used = packing.OpenSequences(limits, 0), defaultdict(list)
-    for length in sorted(np.random.default_rng(2).integers(1, 100, 500).tolist(), reverse=True):
-        used[sequences.place(length)[0]].append(length)
-    assert all(sum(u) <= 100 and len(u) <= 3 for u in used.values())
+def plain_choice(open_ones, length, limits):
+    """The best of all open sequences (what is left of each), looked at one by one."""
+    need, full = np.array([length, 1, length**2]), np.array([limits.tokens, limits.documents, limits.attention])
+    scale = np.array(limits.weights) / full.astype(float) ** 2
+    fitting = [left for left in open_ones.values() if (left >= need).all()]
+    values = [scale @ (left - need) ** 2 if limits.rule == "norm" else -(scale * left) @ need for left in fitting]
+    return min(values, default=None), lambda left: scale @ (left - need) ** 2 if limits.rule == "norm" else -(scale * left) @ need
+
+
+@pytest.mark.parametrize("rule", ["norm", "dot"])
+@pytest.mark.parametrize("limits", [dict(documents=3, attention=10_000), dict(documents=50, attention=4000), dict(documents=4, attention=6000, weights=(0.2, 1, 1))])
+def test_pieces_go_where_a_plain_search_would_put_them(rule, limits):
+    limits = packing.Capacity(tokens=100, rule=rule, **limits)
+    sequences, left = packing.OpenSequences(limits, 0), {}
+    full = np.array([limits.tokens, limits.documents, limits.attention])
+    for length in sorted(np.random.default_rng(2).integers(1, 101, 400).tolist(), reverse=True):
+        best, value = plain_choice(left, length, limits)
+        chosen, offset = sequences.place(length)
+        before = left.get(chosen, full)
+        assert (chosen in left) == (best is not None) and offset == limits.tokens - before[0]
+        assert best is None or value(before) == pytest.approx(best)
+        left[chosen] = before - [length, 1, length**2]
+        assert (left[chosen] >= 0).all() or (chosen not in left or best is None) and length**2 > limits.attention
+
+
+def test_the_attention_limit_decides():
+    sequences = packing.OpenSequences(packing.Capacity(tokens=100, attention=5000), 0)
+    # 60 and 40 tokens would fit, but cost 3600 + 1600; a piece of 90 stands alone.
+    assert [sequences.place(n)[0] for n in (90, 60, 50, 50, 40, 10)] == [0, 1, 2, 2, 3, 1]
     with pytest.raises(ValueError):
         packing.Capacity(rule="first")
 
@@ -87,9 +110,12 @@ def test_length_histogram_answers_limits(spark):
     for r in histogram.collect():
         assert r.tokens_total == sum(min(n, r.n_tokens) for n in lengths)
         assert r.docs_longer == sum(n > r.n_tokens for n in lengths)
-    for r in token_lengths.tokens_at_limits(histogram, [1, 4096]).collect():
+    for r in token_lengths.tokens_at_limits(histogram, [0, 3, 4096, 100_000]).collect():
         assert (r.tokens_kept, r.docs_cut) == (sum(min(n, r.context_limit) for n in lengths), sum(n > r.context_limit for n in lengths))
-    assert token_lengths.length_histogram(spark.createDataFrame([], "n_tokens long")).count() == 0
+    beyond = token_lengths.length_histogram(spark.createDataFrame([(5,), (7,)], "n_tokens long"))
+    assert [tuple(r) for r in token_lengths.tokens_at_limits(beyond, [4]).collect()] == [(4, 2, 8)]
+    none = token_lengths.length_histogram(spark.createDataFrame([], "n_tokens long"))
+    assert none.count() == token_lengths.tokens_at_limits(none, [4]).count() == 0
 
 
 def measures(text):
@@ -120,7 +146,11 @@ def test_texts_in_other_languages_need_no_listed_stop_words(spark):
     assert quality_rules.keep_good(table.drop("lang")).count() == 0
 
 
-def test_near_duplicates_equal_brute_force(spark, docs):
+@pytest.mark.parametrize("shingles, sketches", [(near_duplicates.SHINGLES_PER_BLOCK, near_duplicates.SKETCHES_PER_BLOCK), (900, 5)])
+def test_near_duplicates_equal_brute_force(spark, docs, monkeypatch, shingles, sketches):
+    # The smaller limits split the family into many blocks.
+    monkeypatch.setattr(near_duplicates, "SHINGLES_PER_BLOCK", shingles)
+    monkeypatch.setattr(near_duplicates, "SKETCHES_PER_BLOCK", sketches)
     random = np.random.default_rng(3)
     base = random.integers(0, 5000, 120)
     rows = []
@@ -165,13 +195,23 @@ def test_low_thresholds_lose_no_links(spark):
         near_duplicates.Likeness(percent=5)
 
 
-def test_large_groups_are_compared_in_blocks(spark, docs, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "SHINGLES_PER_BLOCK", 20)
-    monkeypatch.setattr(near_duplicates, "SKETCHES_PER_BLOCK", 3)
+def test_texts_of_a_large_group_are_sent_a_few_times(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SHINGLES_PER_BLOCK", 1200)
+    sent = []
+    by_unit = near_duplicates.by_unit
+    monkeypatch.setattr(near_duplicates, "by_unit", lambda rows, link: sent.append(rows.count()) or by_unit(rows, link))
     text = [f"w{i}" for i in range(60)]
-    rows = [(i, " ".join([*text, f"end{i}"])) for i in range(12)]
+    rows = [(i, " ".join([*text, f"end{i}"])) for i in range(400)]
     found = near_duplicates.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.component_id for r in found} == {0}
+    # 400 texts of 57 runs in 19 blocks, and four of them in every block.
+    assert len(sent) == 2 and sent[1] <= 400 + 4 * 19
+
+
+def test_links_of_a_busy_node_are_followed(spark):
+    links = [(0, i) for i in range(1, 3000)] + [(i, i + 5000) for i in range(1, 3000)] + [(9000, 9001), (9001, 8999), (4, None), (7, 7)]
+    found = {r.node: r.component for r in components.components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert found == {i: 0 for a in range(1, 3000) for i in (a, a + 5000)} | {9000: 8999, 9001: 8999}
 
 
 def test_personal_data_is_found_and_masked(spark):

@@ -44,8 +44,8 @@ LATIN_END = "\u0250"
 WORD_END = "\n"  # stands for the word-end suffix; never occurs inside a word
 NEVER = 1 << 40
 MATCH = [("end", np.int64), ("token", np.int32)]
-PAIR_CACHE = 400_000
-WORD_CACHE = 1_000_000
+PAIR_CACHE = 100_000
+WORD_CACHE_BYTES = 16 << 20
 GATHER_TOKENS = 1 << 19
 
 
@@ -258,7 +258,7 @@ class Bpe:
 
     def _remember(self, words: pa.Array) -> np.ndarray:
         """Encodes the words not seen lately; returns where each word is kept."""
-        if len(self.words) > WORD_CACHE:
+        if self.words.nbytes + self.word_tokens.nbytes + 2 * self.word_starts.nbytes > WORD_CACHE_BYTES:
             self._forget()
         place = pc.index_in(words, value_set=self.words)
         fresh = np.asarray(pc.is_null(place))

@@ -14,8 +14,9 @@ sets' Jaccard similarity reaches the threshold.
 4. *Verification.*  Within each group of candidates the full shingle sets
    decide.  Groups return links that keep their members connected, not pairs.
 
-Large groups are split into blocks, and every pair of blocks is one unit of
-work, so that no task holds a whole group and no link is lost.
+Large groups are split into blocks, so that no task holds a whole group.  A few
+members of the group are in every block, and mostly connect it; only what they
+leave apart is then compared across blocks, so no link is lost.
 """
 
 from __future__ import annotations
@@ -27,9 +28,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.functions.sizing import join_totals
 from vigil.llm.arrow_text import offsets_of, slices, span_indices
 from vigil.llm.components import components, durable
 from vigil.llm.shingles import mix, shingle_sets
@@ -42,8 +44,13 @@ MISSED = 1e-4  # greatest chance that a pair just at the threshold never meets
 WIDEST_BAND = 5
 UNSET = np.uint64(0xFFFFFFFFFFFFFFFF)
 
-SKETCHES_PER_BLOCK = 4096
+# Finds links (two arrays of ids) among rows that are compared with each other.
+Linker = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
+
+SKETCHES_PER_BLOCK = 8192
 SHINGLES_PER_BLOCK = 500_000
+REPRESENTATIVES = 4  # members of a large group that are in each of its blocks
+SLICE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -122,7 +129,7 @@ def sketch(docs: DataFrame, like: Likeness) -> DataFrame:
     no other set can be near)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in slices(batches, "text"):
+        for rows in slices(batches, "text", SLICE_BYTES):
             sets, offsets = shingle_sets(rows.column("text"), like.words)
             sizes = np.diff(offsets)
             able = np.flatnonzero(sizes >= like.smallest_set)
@@ -140,24 +147,63 @@ def sketch(docs: DataFrame, like: Likeness) -> DataFrame:
     return docs.mapInArrow(run, "id long, n_shingles long, set_a long, set_b long, registers binary")
 
 
-def in_block_pairs(members: DataFrame, group: str, weight: str, limit: int) -> DataFrame:
-    """``members`` with a column ``unit``: rows of equal unit are compared with
-    each other.  A group within ``limit`` (sum of ``weight``) is one unit; a
-    larger one is dealt into blocks, and each pair of blocks is a unit."""
-    blocks = members.groupBy(group).agg(F.ceil(F.sum(weight) / limit).cast("int").alias("blocks"), F.count("*").alias("size"))
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: (F.col("blocks") == 1) | (j != F.col("own_block")))
-    unit = F.xxhash64(group, F.least("own_block", "other_block"), F.greatest("own_block", "other_block"))
-    return (
-        members.join(blocks.where("size > 1"), group)
-        .withColumn("own_block", own)
-        .withColumn("other_block", F.explode(others))
-        .withColumn("unit", unit)
-        .drop("blocks", "size", "own_block", "other_block")
+def blocks_of(weight: Column, limit: int) -> Column:
+    """Number of blocks of about ``limit`` (sum of ``weight``) for the rows of a group."""
+    return F.ceil(F.sum(weight) / limit).cast("int")
+
+
+def every(blocks: str) -> Column:
+    return F.sequence(F.lit(0), F.col(blocks) - 1)
+
+
+def connected(members: DataFrame, limit: int, data: DataFrame, link: Linker) -> DataFrame:
+    """``node`` and ``component`` of all members that ``link`` connects, directly or
+    by way of others, within any ``group``.
+
+    ``members`` has ``group``, ``id`` and ``weight``; ``data`` has what ``link`` compares,
+    by ``id``.  Groups over ``limit`` (sum of weights) are compared block by block.
+    """
+    speakers = F.array(*(F.min_by("id", F.xxhash64("id", F.lit(n))) for n in range(REPRESENTATIVES)))
+    groups = members.groupBy("group").agg(blocks_of(F.col("weight"), limit).alias("blocks"), speakers.alias("speakers"), F.count("*").alias("size"))
+    sized = join_totals(members, groups.where("size > 1"), ["group"], "size")
+    sized = durable(sized.select("group", "id", "weight", "blocks", F.array_contains("speakers", F.col("id")).alias("everywhere")))
+
+    def own(blocks: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(blocks)).cast("int")
+
+    block = F.explode(F.when(F.col("everywhere"), every("blocks")).otherwise(F.array(own("blocks"))))
+    units = sized.select("group", "id", block.alias("block")).select("id", F.xxhash64("group", "block").alias("unit"))
+    found = components(by_unit(units.join(data, "id"), link))
+    large = sized.where("blocks > 1")
+    if large.isEmpty():
+        return found
+
+    # Members of one part are connected already: only different parts may still meet.
+    large = large.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("part", F.coalesce("component", "id"))
+    parts = large.groupBy("group", "part").agg(F.sum("weight").alias("heft"), F.count("*").alias("size"))
+    main = parts.groupBy("group").agg(F.max_by("part", F.struct("heft", "part")).alias("main"), F.count("*").alias("parts"), F.sum("size").alias("size"))
+    apart = join_totals(large.select("group", "id", "weight", "part"), main.where("parts > 1"), ["group"], "size")
+    apart = durable(apart.select("group", "id", "weight", (F.col("part") == F.col("main")).alias("in_main")))
+    if apart.isEmpty():
+        return found
+    main_weight, other_weight = (F.when(F.col("in_main") == side, F.col("weight")) for side in (True, False))
+    counts = apart.groupBy("group").agg(
+        blocks_of(main_weight, limit).alias("main_blocks"), blocks_of(other_weight, limit).alias("other_blocks"), F.count("*").alias("size")
     )
+    dealt = join_totals(apart, counts, ["group"], "size").withColumn("own", F.when(F.col("in_main"), own("main_blocks")).otherwise(own("other_blocks")))
+
+    def meeting(kind: str, one: Column, other: Column) -> Column:
+        return F.xxhash64("group", F.lit(kind), one, other)
+
+    with_main = F.transform(every("main_blocks"), lambda m: meeting("main", m, F.col("own")))
+    with_others = F.transform(every("other_blocks"), lambda o: meeting("others", F.least("own", o), F.greatest("own", o)))
+    of_main = F.transform(every("other_blocks"), lambda o: meeting("main", F.col("own"), o))
+    unit = F.explode(F.when(F.col("in_main"), of_main).otherwise(F.concat(with_main, with_others)))
+    more = by_unit(dealt.select("id", unit.alias("unit")).join(data, "id"), link)
+    return components(found.toDF("a", "b").union(more))
 
 
-def by_unit(rows: DataFrame, link: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+def by_unit(rows: DataFrame, link: Linker) -> DataFrame:
     """Links (``a``, ``b``) that ``link`` finds among the rows of each unit."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,7 +251,7 @@ def join_up(ids: np.ndarray, near: Callable[[int, np.ndarray], np.ndarray]) -> t
     return ids[linked], ids[least[linked]]
 
 
-def link_by_sketch(like: Likeness) -> Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]:
+def link_by_sketch(like: Likeness) -> Linker:
     def link(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         ids, sizes = np.asarray(rows["id"]), np.asarray(rows["n_shingles"])
         own = np.frombuffer(b"".join(rows["registers"].to_pylist()), dtype=np.uint16).reshape(len(ids), BUCKETS)
@@ -221,7 +267,7 @@ def link_by_sketch(like: Likeness) -> Callable[[pa.Table], tuple[np.ndarray, np.
     return link
 
 
-def link_by_sets(like: Likeness) -> Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]:
+def link_by_sets(like: Likeness) -> Linker:
     def link(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         ids = np.asarray(rows["id"])
         sets, offsets = shingle_sets(rows["text"].combine_chunks(), like.words)
@@ -268,16 +314,13 @@ def duplicate_classes(docs: DataFrame, like: Likeness = Likeness(), id_col: str
 
     width = 2 * like.band
     bands = [F.xxhash64(F.lit(i), F.substring("registers", 1 + i * width, width)) for i in range(BUCKETS // like.band)]
-    meetings = classes.where("registers is not null").select("id", F.explode(F.array(*bands)).alias("band"), F.lit(1).alias("one"))
-    met = in_block_pairs(meetings, "band", "one", SKETCHES_PER_BLOCK).select("id", "unit")
-    candidates = by_unit(met.join(classes.select("id", "n_shingles", "registers"), "id"), link_by_sketch(like))
+    meetings = classes.where("registers is not null").select(F.explode(F.array(*bands)).alias("group"), "id", F.lit(1).alias("weight"))
+    found = connected(meetings, SKETCHES_PER_BLOCK, classes.select("id", "n_shingles", "registers"), link_by_sketch(like))
 
-    found = components(candidates)
-    everyone = found.union(found.select("component", "component").distinct()).toDF("id", "candidates")
-    weighed = durable(in_block_pairs(everyone.join(classes.select("id", "n_shingles"), "id"), "candidates", "n_shingles", SHINGLES_PER_BLOCK))
-    links = by_unit(weighed.select("id", "unit").join(source, "id"), link_by_sets(like))
+    everyone = found.union(found.select("component", "component").distinct()).toDF("id", "group")
+    candidates = everyone.join(classes.select("id", F.col("n_shingles").alias("weight")), "id")
+    linked = connected(candidates, SHINGLES_PER_BLOCK, source, link_by_sets(like)).withColumnRenamed("node", "id")
 
-    linked = components(links).withColumnRenamed("node", "id")
     final = classes.select("set_a", "set_b", "id").join(linked, "id", "left")
     final = final.select("set_a", "set_b", F.coalesce("component", "id").alias("component"))
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
