@@ -23,8 +23,9 @@ TOXIC_FROM = 0.7
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the classifier, fitted on the folder's labels, does not find toxic."""
-    scored = score_documents(docs, train_on_folder(spark, data_dir), score_col="toxicity")
-    return scored.where(F.col("toxicity") < TOXIC_FROM).drop("toxicity")
+    score = max(docs.columns, key=len) + "_score"  # longer than, so unlike, any column
+    scored = score_documents(docs, train_on_folder(spark, data_dir), score_col=score)
+    return scored.where(F.col(score) < TOXIC_FROM).drop(score)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
