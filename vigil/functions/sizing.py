@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +10,8 @@ from pyspark.sql import functions as F
 # memory.
 BROADCAST_ROW_LIMIT = 500_000
 
-# Keys whose rows are never shuffled by key in ``join_totals``.
+# A key with more rows than this is not left to one task of a join.
+BUSY_ROWS = 1 << 20
 BUSIEST_KEYS = 1000
 
 
@@ -24,21 +22,18 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if max_rows <= BROADCAST_ROW_LIMIT else df
 
 
-def join_totals(rows: DataFrame, totals: DataFrame, keys: list[str], count: str, how: str = "inner") -> DataFrame:
-    """``rows`` joined (``inner`` or ``left``) with ``totals``, an aggregate of the
-    same rows by ``keys`` that holds their number in ``count``.
+def join_unequal(rows: DataFrame, partners: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """``rows`` joined (``inner`` or ``left``) with ``partners``, which has one row for
+    each ``key``, when one key may have most of the rows.
 
-    However unequal the keys are, no task gets many rows of one: the 1000 most
-    frequent keys are joined by broadcast, and each other one has at most a
-    thousandth of all rows.  Rows with a null key have no partner.  Both tables
-    are read more than once, so they should be cheap to read.
+    The most frequent keys are estimated first.  Those with over a million rows, at
+    most 1000, are joined by broadcast, so no task gets all their rows.  ``rows`` is read once
+    more for it, so it should be cheap to read.
     """
-    # The keys settle ties, as both uses must see the same ones.
-    busiest = F.broadcast(totals.orderBy(F.desc(count), *keys).limit(BUSIEST_KEYS))
-    found = rows.join(busiest, keys)
-    complete = rows.dropna(subset=keys)
-    found = found.unionByName(complete.join(busiest.select(*keys), keys, "left_anti").join(totals, keys, how))
-    if how == "left":
-        missing = reduce(or_, (F.col(k).isNull() for k in keys))
-        found = found.unionByName(rows.where(missing), allowMissingColumns=True)
-    return found
+    found = rows.where(F.col(key).isNotNull()).agg(F.call_function("approx_top_k", key, F.lit(BUSIEST_KEYS)).alias("top")).first()["top"]
+    busy = [item["item"] for item in found or () if item["count"] > BUSY_ROWS]
+    if not busy:
+        return rows.join(partners, key, how)
+    among = F.col(key).isin(busy)
+    few = F.broadcast(partners.where(among))
+    return rows.where(among).join(few, key, how).unionByName(rows.where(~F.coalesce(among, F.lit(False))).join(partners, key, how))
