@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from vigil.functions import sizing
 from vigil.llm import bpe, chat_format, components, impact_index, near_duplicates, packing, personal_data, quality_rules, token_lengths, toxicity
 
 LONG = "the quick brown fox jumps over it " * 3000
@@ -208,7 +209,8 @@ def test_texts_of_a_large_group_are_sent_a_few_times(spark, monkeypatch):
     assert len(sent) == 2 and sent[1] <= 400 + 4 * 19
 
 
-def test_links_of_a_busy_node_are_followed(spark):
+def test_links_of_a_busy_node_are_followed(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "BUSY_ROWS", 1000)
     links = [(0, i) for i in range(1, 3000)] + [(i, i + 5000) for i in range(1, 3000)] + [(9000, 9001), (9001, 8999), (4, None), (7, 7)]
     found = {r.node: r.component for r in components.components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {i: 0 for a in range(1, 3000) for i in (a, a + 5000)} | {9000: 8999, 9001: 8999}

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.functions.sizing import join_totals
+from vigil.functions.sizing import join_unequal
 from vigil.workspace import checkpoint_root
 
 
@@ -21,11 +21,8 @@ def durable(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def _with_least(links: DataFrame) -> DataFrame:
-    """``links`` with ``least``, the smallest ``b`` of each ``a``.  One ``a`` may have
-    most of the links."""
-    least = links.groupBy("a").agg(F.min("b").alias("least"), F.count("*").alias("n"))
-    return join_totals(links, least, ["a"], "n")
+def _least(links: DataFrame) -> DataFrame:
+    return links.groupBy("a").agg(F.min("b").alias("least"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -43,12 +40,12 @@ def components(links: DataFrame) -> DataFrame:
         seen = state
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = (
-            _with_least(both)
+            join_unequal(both, _least(both), "a")  # one node may have most of the links
             .where("b > a")
             .select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
             .where("a <> b")
             .distinct()
         )
         # The node itself joins its smaller neighbours; each then points at the least.
-        small = _with_least(large).select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
+        small = large.join(_least(large), "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
         links = durable(small.where("a <> b").distinct())

@@ -31,7 +31,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.functions.sizing import join_totals
+from vigil.functions.sizing import join_unequal
 from vigil.llm.arrow_text import offsets_of, slices, span_indices
 from vigil.llm.components import components, durable
 from vigil.llm.shingles import mix, shingle_sets
@@ -165,32 +165,33 @@ def connected(members: DataFrame, limit: int, data: DataFrame, link: Linker) ->
     """
     speakers = F.array(*(F.min_by("id", F.xxhash64("id", F.lit(n))) for n in range(REPRESENTATIVES)))
     groups = members.groupBy("group").agg(blocks_of(F.col("weight"), limit).alias("blocks"), speakers.alias("speakers"), F.count("*").alias("size"))
-    sized = join_totals(members, groups.where("size > 1"), ["group"], "size")
-    sized = durable(sized.select("group", "id", "weight", "blocks", F.array_contains("speakers", F.col("id")).alias("everywhere")))
+    groups = durable(groups.where("size > 1").select("group", "blocks", F.when(F.col("blocks") > 1, F.col("speakers")).alias("speakers")))
+    sized = join_unequal(members, groups, "group")
 
     def own(blocks: str) -> Column:
         return F.pmod(F.xxhash64("id"), F.col(blocks)).cast("int")
 
-    block = F.explode(F.when(F.col("everywhere"), every("blocks")).otherwise(F.array(own("blocks"))))
+    everywhere = F.array_contains("speakers", F.col("id"))
+    block = F.explode(F.when(everywhere, every("blocks")).otherwise(F.array(own("blocks"))))
     units = sized.select("group", "id", block.alias("block")).select("id", F.xxhash64("group", "block").alias("unit"))
     found = components(by_unit(units.join(data, "id"), link))
-    large = sized.where("blocks > 1")
+    large = groups.where("blocks > 1").select("group")
     if large.isEmpty():
         return found
 
     # Members of one part are connected already: only different parts may still meet.
-    large = large.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("part", F.coalesce("component", "id"))
-    parts = large.groupBy("group", "part").agg(F.sum("weight").alias("heft"), F.count("*").alias("size"))
-    main = parts.groupBy("group").agg(F.max_by("part", F.struct("heft", "part")).alias("main"), F.count("*").alias("parts"), F.sum("size").alias("size"))
-    apart = join_totals(large.select("group", "id", "weight", "part"), main.where("parts > 1"), ["group"], "size")
-    apart = durable(apart.select("group", "id", "weight", (F.col("part") == F.col("main")).alias("in_main")))
-    if apart.isEmpty():
+    large = join_unequal(members, large, "group").join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("part", F.coalesce("component", "id"))
+    large = durable(large.select("group", "id", "weight", "part"))
+    parts = large.groupBy("group", "part").agg(F.sum("weight").alias("heft"))
+    main = durable(parts.groupBy("group").agg(F.max_by("part", F.struct("heft", "part")).alias("main"), F.count("*").alias("parts")).where("parts > 1"))
+    if main.isEmpty():
         return found
+    apart = join_unequal(large, main, "group").withColumn("in_main", F.col("part") == F.col("main"))
     main_weight, other_weight = (F.when(F.col("in_main") == side, F.col("weight")) for side in (True, False))
     counts = apart.groupBy("group").agg(
-        blocks_of(main_weight, limit).alias("main_blocks"), blocks_of(other_weight, limit).alias("other_blocks"), F.count("*").alias("size")
+        blocks_of(main_weight, limit).alias("main_blocks"), blocks_of(other_weight, limit).alias("other_blocks")
     )
-    dealt = join_totals(apart, counts, ["group"], "size").withColumn("own", F.when(F.col("in_main"), own("main_blocks")).otherwise(own("other_blocks")))
+    dealt = join_unequal(apart, counts, "group").withColumn("own", F.when(F.col("in_main"), own("main_blocks")).otherwise(own("other_blocks")))
 
     def meeting(kind: str, one: Column, other: Column) -> Column:
         return F.xxhash64("group", F.lit(kind), one, other)

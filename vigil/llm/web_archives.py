@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.functions.sizing import join_totals
+from vigil.functions.sizing import join_unequal
 from vigil.llm.components import durable
 
 # Fields of a header line by the version in the first block.
@@ -222,7 +222,7 @@ def convert_archives(spark: SparkSession, source: str, target: str, order: Colum
     # Copies are told from first captures without their payloads.
     shared = durable(found.where((F.col("size") >= REVISIT_FROM_BYTES) & F.col("capture")).select("digest", "record_id", place.alias("place")))
     first = shared.groupBy("digest").agg(F.min("place").getField("record_id").alias("first_id"), F.count("*").alias("captures"))
-    copies = join_totals(shared, first.where("captures > 1"), ["digest"], "captures").where("first_id <> record_id")
+    copies = join_unequal(shared, first.where("captures > 1"), "digest").where("first_id <> record_id")
     joined = found.join(copies.select("record_id", "first_id"), "record_id", "left")
     again = F.col("first_id").isNotNull()
 
@@ -267,8 +267,7 @@ def capture_report(spark: SparkSession, folder: str, number_field: str) -> DataF
         )
     )
     revisits = captures.where("record_type = 'revisit'")
-    times = revisits.groupBy("refers_to_record").agg(F.count("*").alias("times"))
     responses = captures.where("record_type = 'response'").select(F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"))
-    named = join_totals(revisits, responses.join(times, "refers_to_record"), ["refers_to_record"], "times", "left")
+    named = join_unequal(revisits, responses, "refers_to_record", "left")
     others = captures.where("record_type <> 'revisit'").withColumn("refers_to", F.lit(None).cast("long"))
-    return named.drop("times").unionByName(others).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return named.unionByName(others).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
