@@ -35,6 +35,9 @@ CASES = [
     (J.upsert_metrics_job, X.CURRENT_METRICS),
     (J.upsert_check_results_job, X.CURRENT_RESULTS),
     (J.metric_anomalies_job, X.METRICS_FAR_FROM_EARLIER_ONES),
+    (J.metric_lookup_as_of, X.METRICS_KNOWN_BY_EACH_DAY),
+    (J.unique_across_periods, X.ORDER_KEYS_THAT_ARRIVE_AGAIN),
+    (J.profile_custom_query, X.ORDERS_WITH_COUNTRY_PROFILE),
     (J.scan_warehouse_named_format, X.SHIPMENTS_RECEIVED_IN_FEBRUARY),
     (J.read_metrics_path, X.ALL_METRICS),
     (J.read_metrics_catalog, X.ALL_METRICS),

@@ -77,6 +77,13 @@ def _daily_order_metric(name: str, columns: list[str]) -> str:
     return _metric_rows(_Q1_ORDERS, _Q1_DAYS, name, columns)
 
 
+_ORDERS_WITH_COUNTRY = f"SELECT o.data_date, o.pk, o.p_totalprice, a.country_code FROM ({_Q1_ORDERS}) o LEFT JOIN delivery_address a ON o.p_deliveryaddress = a.address_id"
+ORDERS_WITH_COUNTRY_PROFILE = "\nUNION ALL\n".join(
+    f"SELECT data_date, '{name}' AS name, instance, value FROM ({_metric_rows(_ORDERS_WITH_COUNTRY, _Q1_DAYS, name, [column])})"
+    for name, column in (("Size", "*"), ("Completeness", "country_code"), ("CountDistinct", "country_code"), ("Sum", "p_totalprice"), ("Distinctness", "pk"))
+)
+
+
 def _labelled(table: str, time_col: str | None, periods_sql: str) -> str:
     """Rows of ``table`` with the ``data_date`` of the period holding them."""
     if time_col is None:
@@ -249,6 +256,23 @@ FROM m a LEFT JOIN m b
  AND a.input_source = b.input_source AND a.table_name = b.table_name AND b.data_date < a.data_date
 GROUP BY 1, 2, 3, 4, 5, 6, 7
 """
+METRICS_KNOWN_BY_EACH_DAY = f"""
+WITH s AS (SELECT DISTINCT instance, name, profile_name, input_source, table_name FROM metric_history),
+     a AS (SELECT * FROM s CROSS JOIN ({_Q1_DAYS}) d),
+     v AS (SELECT * FROM ({CURRENT_METRICS}) WHERE value IS NOT NULL)
+SELECT a.instance, a.name, a.profile_name, a.input_source, a.table_name, a.data_date AS as_of_date, v.value,
+       v.data_date AS value_date, date_diff('day', v.data_date::DATE, a.data_date::DATE) AS age_days
+FROM a ASOF LEFT JOIN v
+  ON a.instance = v.instance AND a.name = v.name AND a.profile_name = v.profile_name
+ AND a.input_source = v.input_source AND a.table_name = v.table_name AND a.data_date >= v.data_date
+"""
+ORDER_KEYS_THAT_ARRIVE_AGAIN = """
+WITH a AS (
+  SELECT strftime(CAST(loaded_at AS DATE), '%Y-%m-%d') AS data_date, pk, count(*) AS arrivals
+  FROM order_fact WHERE pk IS NOT NULL GROUP BY ALL
+), f AS (SELECT data_date, pk, min(data_date) OVER (PARTITION BY pk) AS first_date, arrivals FROM a)
+SELECT * FROM f WHERE data_date > first_date
+"""
 SHIPMENTS_RECEIVED_IN_FEBRUARY = """
 SELECT * FROM shipment_fact WHERE received_at >= TIMESTAMP '2024-02-01' AND received_at < TIMESTAMP '2024-03-01'
 """

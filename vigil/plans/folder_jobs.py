@@ -14,15 +14,17 @@ from __future__ import annotations
 
 import dataclasses
 from datetime import date, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.functions.dates import midnight, resolve_token
+from vigil.functions.dates import add_months, midnight, month_start, resolve_token
 from vigil.functions.predicates import period_filter, without_corrupt_marker
-from vigil.model import Check, PeriodSpec
+from vigil.model import Check, MetricSpec, PeriodSpec, Profile
 from vigil.operators.anomalies import metric_anomalies
 from vigil.operators.annotate import annotate_check_results, union_check_results
+from vigil.operators.arrivals import KnownKeys, repeated_arrivals
 from vigil.operators.checks import evaluate_constraints
 from vigil.operators.history import (
     METRICS_HISTORY_SCHEMA,
@@ -36,6 +38,7 @@ from vigil.operators.history import (
     upsert_metrics,
     RESULTS_KEY,
 )
+from vigil.operators.last_known import last_known_values
 from vigil.operators.metric_rules import evaluate_rules, lookup_metrics
 from vigil.operators.metrics import MetricRequest, compute_metrics
 from vigil.operators.periods import count_rows_per_period, plan_periods
@@ -48,9 +51,10 @@ from vigil.operators.reconcile import (
     reconcile_by_period,
     uniqueness_alerts,
 )
+from vigil.operators.rolling import rolling_profile, write_daily_sketches
 from vigil.operators.snapshot import read_snapshot, write_snapshot
 from vigil.operators.state import metrics_from_state, read_state, write_state
-from vigil.plans.jobs import Storage, profile_requests, run_check, run_profile, run_suite
+from vigil.plans.jobs import Storage, profile_requests, run_check, run_profile, run_query_profile, run_suite
 from vigil.plans.suite import suite_from_spec
 from vigil.plans.validate import validate_suite
 from vigil.sources.catalog import catalog_period_scan, register_table
@@ -381,6 +385,38 @@ def metric_anomalies_job(spark, data_dir):
     return metric_anomalies(table(spark, data_dir, "metric_history"))
 
 
+def metric_lookup_as_of(spark, data_dir):
+    """For every monitored metric and day of the quarter, the last value known by then."""
+    return last_known_values(table(spark, data_dir, "metric_history"), date(2024, 1, 1), date(2024, 3, 31))
+
+
+def unique_across_periods(spark, data_dir):
+    """Order keys that arrive again on a later load day.
+
+    The loads are run month by month, as they come in: each is compared with the keys
+    that the months before left in a table.
+    """
+    orders = table(spark, data_dir, "order_fact")
+    known = KnownKeys(spark, f"order_keys_{uuid4().hex[:12]}", orders.schema["pk"].dataType.simpleString())
+    first, last = orders.agg(F.to_date(F.min("loaded_at")), F.to_date(F.max("loaded_at"))).first()
+    found = spark.createDataFrame([], "data_date string, pk bigint, first_date string, arrivals bigint")
+    month = first and month_start(first)
+    while month and month <= last:
+        after = add_months(month, 1)
+        found = found.union(repeated_arrivals(orders, "pk", "loaded_at", month, after, known))
+        month = after
+    return found
+
+
+def rolling_order_profile(spark, data_dir):
+    """Orders, customers and prices of the four weeks up to each day of the quarter,
+    from daily sketches."""
+    plan, folder = plan_periods(ORDER_DAYS, AS_OF), f"{new_workspace(spark, 'sketches')}/orders"
+    write_daily_sketches(table(spark, data_dir, "order_fact"), plan, folder, ["customer_id"], ["p_totalprice"])
+    prices = {"median_price": ("p_totalprice", 0.5), "p95_price": ("p_totalprice", 0.95)}
+    return rolling_profile(spark, folder, plan, 28, {"customers": "customer_id"}, prices)
+
+
 def quarantine_shipments(spark, data_dir):
     """Shipments that violate a row constraint of their monthly check; the clean
     ones go to a table beside them."""
@@ -586,6 +622,30 @@ def run_profile_job_relative(spark, data_dir):
     return _run_profile(spark, data_dir, "shipment_fact_daily")
 
 
+ORDERS_WITH_COUNTRY = """
+select o.pk, o.p_totalprice, a.country_code
+from {orders} o left join {addresses} a on o.p_deliveryaddress = a.address_id
+where o.{date_column} >= {start_date} and o.{date_column} < {end_date}
+"""
+
+
+def profile_custom_query(spark, data_dir):
+    """Daily profile of a query's result: orders with the country they go to."""
+    pairs = [("Size", "*"), ("Completeness", "country_code"), ("CountDistinct", "country_code"), ("Sum", "p_totalprice"), ("Distinctness", "pk")]
+    profile = Profile(
+        profile_name="orders_with_country_daily",
+        description="Orders and the country of their address",
+        input_source="query",
+        table_name="orders_with_country",
+        period=ORDER_DAYS,
+        metrics=tuple(MetricSpec(*p) for p in pairs),
+    )
+    tables = {name: table(spark, data_dir, name) for name in ("order_fact", "delivery_address")}
+    params = {"orders": "order_fact", "addresses": "delivery_address", "date_column": "createdts"}
+    stored = run_query_profile(spark, profile, ORDERS_WITH_COUNTRY, params, tables, AS_OF, RUN_TIMESTAMP, _storage(spark, "query"))
+    return stored.select("data_date", "name", "instance", "value")
+
+
 def annotate_metrics_job(spark, data_dir):
     """Daily metrics of order_fact_daily labelled with run, period, profile and table."""
     from vigil.operators.annotate import annotate_metrics

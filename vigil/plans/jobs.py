@@ -53,6 +53,7 @@ from vigil.operators.snapshot import (
 )
 from vigil.operators.state import metrics_from_state, read_state, write_state
 from vigil.sources.files import read_partitions
+from vigil.sources.templates import PERIOD_START, scan_template
 
 
 MISMATCH_ALERTS = (
@@ -190,6 +191,24 @@ def run_profile(
     return stored_profile_rows(spark, storage.metrics_path, profile, plan)
 
 
+def run_query_profile(
+    spark: SparkSession,
+    profile: Profile,
+    template: str,
+    params: Mapping[str, object],
+    tables: Mapping[str, DataFrame],
+    as_of: date,
+    run_timestamp: datetime,
+    storage: Storage,
+) -> DataFrame:
+    """:func:`run_profile` of what a SQL template returns for each period (see
+    :mod:`vigil.sources.templates`).  The results are saved first if the profile saves
+    its input, so the queries run once."""
+    profile = replace(profile, period=replace(profile.period, column=PERIOD_START))
+    source = scan_template(spark, template, plan_periods(profile.period, as_of), params, tables)
+    return run_profile(spark, profile, source, as_of, run_timestamp, storage)
+
+
 def profile_partitions(profile: Profile, plan: PeriodPlan) -> list[tuple]:
     """The metrics-history partitions a profile run writes, in partition order."""
     return [(profile.input_source, profile.table_name, p.data_date, profile.profile_name) for p in plan.periods]
