@@ -38,6 +38,9 @@ CASES = [
     (J.metric_lookup_as_of, X.METRICS_KNOWN_BY_EACH_DAY),
     (J.unique_across_periods, X.ORDER_KEYS_THAT_ARRIVE_AGAIN),
     (J.profile_custom_query, X.ORDERS_WITH_COUNTRY_PROFILE),
+    (J.check_references, X.ORPHANED_REFERENCES),
+    (J.failure_incidents_job, X.RUNS_OF_FAILURES),
+    (J.suggest_constraints_job, X.CONSTRAINTS_KEPT_UNTIL_MARCH),
     (J.scan_warehouse_named_format, X.SHIPMENTS_RECEIVED_IN_FEBRUARY),
     (J.read_metrics_path, X.ALL_METRICS),
     (J.read_metrics_catalog, X.ALL_METRICS),

@@ -664,3 +664,91 @@ o AS (
 )
 {_verdict("o.u", "isunique")}
 """
+
+# Orders without their address and shipments without their order, per day.
+ORPHANED_REFERENCES = f"""
+WITH refs AS (
+  SELECT 'order_address' AS reference, createdts AS at, p_deliveryaddress AS key,
+         p_deliveryaddress IN (SELECT address_id FROM delivery_address WHERE address_id IS NOT NULL) AS found FROM order_fact
+  UNION ALL
+  SELECT 'shipment_order', received_at, order_pk, order_pk IN (SELECT pk FROM order_fact WHERE pk IS NOT NULL) FROM shipment_fact
+), counted AS (
+  SELECT r.reference, d.data_date, count(key) AS filled, count(key) FILTER (WHERE NOT found) AS orphans,
+         count(DISTINCT key) FILTER (WHERE NOT found) AS orphan_keys
+  FROM ({_Q1_DAYS}) d CROSS JOIN (VALUES ('order_address'), ('shipment_order')) r(reference)
+  LEFT JOIN refs ON refs.reference = r.reference AND strftime(CAST(at AS DATE), '%Y-%m-%d') = d.data_date
+  GROUP BY ALL
+)
+SELECT *, (filled - orphans) / NULLIF(filled, 0)::DOUBLE AS observed_value,
+       CASE WHEN filled > 0 AND orphans = 0 THEN 'Success' ELSE 'Failure' END AS constraint_status
+FROM counted
+"""
+
+# Failures that share the latest pass before them, with the first pass after them.
+RUNS_OF_FAILURES = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY "check", constraint_id, data_date, input_source, table_name ORDER BY run_timestamp DESC) AS version
+  FROM check_history
+), series AS (
+  SELECT *, constraint_status IS NOT DISTINCT FROM 'Failure' AS failed FROM ranked WHERE version = 1
+), bounded AS (
+  SELECT *, max(data_date) FILTER (WHERE NOT failed) OVER (s ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS pass_before,
+         min(data_date) FILTER (WHERE NOT failed) OVER (s ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS pass_after
+  FROM series WINDOW s AS (PARTITION BY "check", constraint_id, input_source, table_name ORDER BY data_date)
+)
+SELECT "check", constraint_id, input_source, table_name, min(data_date) AS first_date, max(data_date) AS last_date,
+       count(*) AS failures, any_value(pass_after) AS resolved_date
+FROM bounded WHERE failed GROUP BY "check", constraint_id, input_source, table_name, pass_before
+"""
+
+
+def _suggestions(table: str, time_col: str, column: str, kind: str) -> str:
+    """What one column kept to before March, with the days of March that break it."""
+    negative = f"count(*) FILTER (WHERE {column} < 0 AND NOT isnan({column}::DOUBLE))" if kind == "number" else "NULL"
+    values = f"(SELECT DISTINCT {column} AS v FROM r WHERE day < '2024-03' AND {column} IS NOT NULL)"
+    strange = f"count(*) FILTER (WHERE {column} NOT IN (SELECT v FROM {values}))" if kind == "text" else "NULL"
+    few = f"(SELECT count(*) BETWEEN 1 AND 30 FROM {values})" if kind == "text" else "FALSE"
+    allowed = f"(SELECT list_sort(list(v)) FROM {values})" if kind == "text" else "NULL::VARCHAR[]"
+    return f"""
+SELECT * FROM (
+  WITH r AS (
+    SELECT strftime(CAST(_at AS DATE), '%Y-%m-%d') AS day, {column} FROM (SELECT *, {time_col} AS _at FROM {table})
+    WHERE _at >= TIMESTAMP '2024-01-01 00:00:00' AND _at < TIMESTAMP '2024-04-01 00:00:00'
+  ), d AS (
+    SELECT day, day < '2024-03' AS learned, count({column}) / count(*)::DOUBLE AS share,
+           count({column}) - count(DISTINCT {column}) AS repeats, {negative} AS negative, {strange} AS strange
+    FROM r GROUP BY day
+  ), low AS (SELECT min(share) AS lowest, max(share) AS highest FROM d WHERE learned),
+  rules AS (
+    SELECT CASE WHEN lowest = 1 THEN 'isComplete' ELSE 'hasCompleteness' END AS constraint_type,
+           CASE WHEN lowest < 1 THEN lowest END AS threshold, NULL::VARCHAR[] AS allowed, learned, share < lowest AS broken FROM d, low
+    UNION ALL SELECT 'isUnique', NULL, NULL, learned, repeats > 0 FROM d
+    UNION ALL SELECT 'isNonNegative', NULL, NULL, learned, negative > 0 FROM d WHERE negative IS NOT NULL
+    UNION ALL SELECT 'isContainedIn', NULL, {allowed}, learned, strange > 0 FROM d WHERE {few}
+  )
+  SELECT '{table}' AS table_name, '{column}' AS column_name, constraint_type, threshold, allowed,
+         count(*) FILTER (WHERE broken AND NOT learned) AS failed_days
+  FROM rules WHERE (SELECT highest FROM low) > 0
+  GROUP BY ALL HAVING count(*) FILTER (WHERE broken AND learned) = 0
+)"""
+
+
+_SUGGESTED_COLUMNS = {
+    ("order_fact", "createdts"): {
+        "number": ["pk", "customer_id", "p_deliveryaddress", "p_calculated", "p_totalprice"],
+        "text": ["currency", "order_status", "channel", "order_note"],
+        "time": ["createdts", "loaded_at"],
+    },
+    ("shipment_fact", "received_at"): {
+        "number": ["shipment_id", "order_pk", "weight_kg", "declared_value"],
+        "text": ["carrier", "shipped_at_text", "shipment_status", "tracking_code"],
+        "time": ["received_at"],
+    },
+}
+
+CONSTRAINTS_KEPT_UNTIL_MARCH = "\nUNION ALL\n".join(
+    _suggestions(table, time_col, column, kind)
+    for (table, time_col), kinds in _SUGGESTED_COLUMNS.items()
+    for kind, columns in kinds.items()
+    for column in columns
+)

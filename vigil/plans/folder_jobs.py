@@ -26,6 +26,7 @@ from vigil.operators.anomalies import metric_anomalies
 from vigil.operators.annotate import annotate_check_results, union_check_results
 from vigil.operators.arrivals import KnownKeys, repeated_arrivals
 from vigil.operators.checks import evaluate_constraints
+from vigil.operators.explain import explain_failures
 from vigil.operators.history import (
     METRICS_HISTORY_SCHEMA,
     METRICS_PARTITIONS,
@@ -38,6 +39,7 @@ from vigil.operators.history import (
     upsert_metrics,
     RESULTS_KEY,
 )
+from vigil.operators.incidents import failure_incidents
 from vigil.operators.last_known import last_known_values
 from vigil.operators.metric_rules import evaluate_rules, lookup_metrics
 from vigil.operators.metrics import MetricRequest, compute_metrics
@@ -51,9 +53,11 @@ from vigil.operators.reconcile import (
     reconcile_by_period,
     uniqueness_alerts,
 )
+from vigil.operators.references import Reference, check_reference
 from vigil.operators.rolling import rolling_profile, write_daily_sketches
 from vigil.operators.snapshot import read_snapshot, write_snapshot
 from vigil.operators.state import metrics_from_state, read_state, write_state
+from vigil.operators.suggestions import suggest_constraints
 from vigil.plans.jobs import Storage, profile_requests, run_check, run_profile, run_query_profile, run_suite
 from vigil.plans.suite import suite_from_spec
 from vigil.plans.validate import validate_suite
@@ -425,6 +429,42 @@ def quarantine_shipments(spark, data_dir):
     return split_rows(shipments, plan_periods(check.period, AS_OF), check, new_workspace(spark, "quarantine"))[1]
 
 
+def check_references(spark, data_dir):
+    """Per day, whether orders point to existing addresses and shipments to existing
+    orders; the orphaned rows go to a quarantine table for each reference."""
+    tables, root = data_tables(spark, data_dir), new_workspace(spark, "orphans")
+    orders, shipments, addresses = (tables[t] for t in ("order_fact", "shipment_fact", "delivery_address"))
+    to_address = Reference("order_address", "p_deliveryaddress", "address_id")
+    to_order = Reference("shipment_order", "order_pk", "pk")
+    return check_reference(
+        orders, plan_periods(ORDER_DAYS, AS_OF), to_address, addresses, f"{root}/{to_address.name}"
+    ).unionByName(check_reference(shipments, plan_periods(SHIPMENT_DAYS, AS_OF), to_order, orders, f"{root}/{to_order.name}"))
+
+
+def failure_incidents_job(spark, data_dir):
+    """Failures of the results history on successive dates, as incidents with start and end."""
+    return failure_incidents(table(spark, data_dir, "check_history"))
+
+
+def suggest_constraints_job(spark, data_dir):
+    """What orders and shipments kept to in January and February, and on how many days of
+    March they no longer did."""
+    found = [
+        suggest_constraints(table(spark, data_dir, name), plan_periods(days, AS_OF), date(2024, 3, 1)).select(F.lit(name).alias("table_name"), "*")
+        for name, days in (("order_fact", ORDER_DAYS), ("shipment_fact", SHIPMENT_DAYS))
+    ]
+    return found[0].unionByName(found[1])
+
+
+def explain_failed_constraint(spark, data_dir):
+    """The channels, currencies, statuses, flags and customers among which the violations of
+    the daily order check gather, on the days that fail it."""
+    check = suite(spark, data_dir).check("orders_daily_check")
+    orders, plan = table(spark, data_dir, "order_fact"), plan_periods(check.period, AS_OF)
+    columns = ["channel", "currency", "order_status", "p_calculated", "customer_id"]
+    return explain_failures(orders, plan, check, evaluate_constraints(spark, orders, plan, check), columns)
+
+
 # ---------------------------------------------------------------- reconciliation
 
 
