@@ -668,7 +668,7 @@ o AS (
 # Orders without their address and shipments without their order, per day.
 ORPHANED_REFERENCES = f"""
 WITH refs AS (
-  SELECT 'order_address' AS reference, createdts AS at, p_deliveryaddress AS key,
+  SELECT 'order_address' AS reference, createdts AS moment, p_deliveryaddress AS key,
          p_deliveryaddress IN (SELECT address_id FROM delivery_address WHERE address_id IS NOT NULL) AS found FROM order_fact
   UNION ALL
   SELECT 'shipment_order', received_at, order_pk, order_pk IN (SELECT pk FROM order_fact WHERE pk IS NOT NULL) FROM shipment_fact
@@ -676,7 +676,7 @@ WITH refs AS (
   SELECT r.reference, d.data_date, count(key) AS filled, count(key) FILTER (WHERE NOT found) AS orphans,
          count(DISTINCT key) FILTER (WHERE NOT found) AS orphan_keys
   FROM ({_Q1_DAYS}) d CROSS JOIN (VALUES ('order_address'), ('shipment_order')) r(reference)
-  LEFT JOIN refs ON refs.reference = r.reference AND strftime(CAST(at AS DATE), '%Y-%m-%d') = d.data_date
+  LEFT JOIN refs ON refs.reference = r.reference AND strftime(CAST(moment AS DATE), '%Y-%m-%d') = d.data_date
   GROUP BY ALL
 )
 SELECT *, (filled - orphans) / NULLIF(filled, 0)::DOUBLE AS observed_value,
