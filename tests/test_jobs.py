@@ -5,7 +5,11 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from vigil.model import PeriodSpec
+from vigil.operators.metrics import compute_metrics
+from vigil.operators.periods import plan_periods
 from vigil.plans import folder_jobs as J
+from vigil.plans.jobs import profile_requests
 
 
 @pytest.fixture(scope="module")
@@ -95,3 +99,15 @@ def test_suite_runs_every_check_on_the_updated_history(spark, sf001):
     # every day either way.
     size_rows = [r for r in rows if r.constraint_id == "IsCompare_size"]
     assert len(size_rows) == 91
+
+
+def test_months_from_daily_state_equal_a_direct_profile(spark, sf0001):
+    found = {(r.profile_name, r.data_date, r.name, r.instance): r.value for r in J.monthly_rollup_from_daily_history(spark, sf0001).collect()}
+    direct = {}
+    for name, column in (("order_fact_daily", "createdts"), ("shipment_fact_daily", "received_at")):
+        profile = J.suite(spark, sf0001).profile(name)
+        rows = J.table(spark, sf0001, profile.table_name)
+        months = plan_periods(PeriodSpec("monthly", "2024-01", "2024-04", column), J.AS_OF)
+        metrics = compute_metrics(spark, rows, months, profile_requests(profile, rows.schema))
+        direct |= {(name, r.data_date, r.name, r.instance): r.value for r in metrics.collect()}
+    assert found == pytest.approx(direct, nan_ok=True)

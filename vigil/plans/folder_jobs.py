@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import dataclasses
 from datetime import date, datetime
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -609,21 +610,37 @@ def write_profile_state(spark, data_dir):
     return summary.where(F.col("instance") != "*").drop("matches")
 
 
-def incremental_profile_from_state(spark, data_dir):
-    """Monthly order_fact metrics rebuilt from stored daily state, without rescanning rows."""
-    profile = suite(spark, data_dir).profile("order_fact_daily")
-    orders = table(spark, data_dir, "order_fact")
-    day_plan = plan_periods(ORDER_DAYS, AS_OF)
-    requests = profile_requests(profile, orders.schema)
+def _months_from_days(spark, data_dir, profile: Profile) -> DataFrame:
+    """Writes the daily state of a profile for the first quarter and derives its months from it."""
+    rows, column = table(spark, data_dir, profile.table_name), profile.period.column
+    day_plan = plan_periods(PeriodSpec("daily", "2024-01-01", "2024-04-01", column), AS_OF)
+    requests = profile_requests(profile, rows.schema)
     columns = sorted({r.instance for r in requests if r.name != "Size"})
-    root = f"{new_workspace(spark, 'state')}/order_fact"
+    root = f"{new_workspace(spark, 'state')}/{profile.profile_name}"
     freq_columns = sorted({r.instance for r in requests if r.is_frequency})
-    write_state(spark, day_plan.assign(orders), day_plan.frame(spark), columns, root, frequency_columns=freq_columns)
+    write_state(spark, day_plan.assign(rows), day_plan.frame(spark), columns, root, frequency_columns=freq_columns)
     summary, freq = read_state(spark, root)
-    month_plan = plan_periods(PeriodSpec("monthly", "2024-01", "2024-04", "createdts"), AS_OF)
+    month_plan = plan_periods(PeriodSpec("monthly", "2024-01", "2024-04", column), AS_OF)
     return metrics_from_state(spark, summary, freq, month_plan, requests)
 
 
+def incremental_profile_from_state(spark, data_dir):
+    """Monthly order_fact metrics rebuilt from stored daily state, without rescanning rows."""
+    return _months_from_days(spark, data_dir, suite(spark, data_dir).profile("order_fact_daily"))
+
+
+def monthly_rollup_from_daily_history(spark, data_dir):
+    """Monthly metrics of every daily profile of the suite, each from its own daily state."""
+    daily = [p for p in suite(spark, data_dir).profiles if p.period.run_type == "daily" and p.period.column]
+    months = [
+        _months_from_days(spark, data_dir, p).select(
+            F.lit(p.profile_name).alias("profile_name"), F.lit(p.table_name).alias("table_name"), "data_date", "name", "instance", "value"
+        )
+        for p in daily
+    ]
+    return reduce(DataFrame.unionByName, months)
+
+
 # ---------------------------------------------------------------- jobs
 
 
