@@ -51,7 +51,10 @@ def test_predicate_that_fails_on_a_value_fails_alone(spark, rows):
     assert len(found) == 4
 
 
-def test_rows_are_split_by_their_violations(spark, rows):
+@pytest.mark.parametrize("busy_rows", [1, 1 << 20])
+def test_rows_are_split_by_their_violations(spark, rows, monkeypatch, busy_rows):
+    # From two rows on, or not at all, a value counts as frequent.
+    monkeypatch.setattr("vigil.operators.quarantine.BUSY_ROWS", busy_rows)
     made = check(Constraint("u", "isUnique", column="pk"), Constraint("n", "isComplete", column="pk"), Constraint("p", "satisfies", predicate="data_date <> 'b'"))
     clean, bad = split_rows(rows, plan_periods(DAYS, AS_OF), made, new_workspace(spark, "test"))
     assert sorted((r["at"].hour, r["violated"]) for r in bad.collect()) == [(1, ["u"]), (2, ["p", "u"]), (4, ["p"]), (5, ["n"])]
