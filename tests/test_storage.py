@@ -20,8 +20,10 @@ from vigil.operators.metrics import MetricRequest, compute_metrics
 from vigil.operators.periods import plan_periods
 from vigil.operators.snapshot import read_snapshot, write_snapshot
 from vigil.operators.state import metrics_from_state, read_state, write_state
+from vigil.plans.folder_jobs import read_metrics_catalog, read_metrics_path
 from vigil.plans.suite import suite_from_dict
-from vigil.sources.files import read_partitioned
+from vigil.sources import files
+from vigil.sources.files import by_partition, read_partitioned
 from vigil.sources.jdbc import fill_template
 from vigil.workspace import new_workspace
 
@@ -239,3 +241,27 @@ def test_suite_from_dict():
     assert [k.ctype for k in c.constraints] == ["isComplete", "isComplete", "satisfiesCount"]
     assert c.constraints[2].predicate == "p_totalprice>5000" and c.constraints[2].threshold == 200
     assert c.rules[0].kind == "compare" and c.rules[0].rule_date == "CURRENT_DATE_MINUS_1"
+
+
+@pytest.mark.parametrize("read", [read_metrics_path, read_metrics_catalog])
+def test_a_stored_history_has_one_file_for_each_partition(spark, read):
+    """However many tasks read the table that it comes from."""
+    days = [f"2024-01-{day:02d}" for day in range(1, 7)]
+    rows = metric_rows(spark, [(f"c{i}", day, float(i), datetime(2024, 2, 1)) for i in range(20) for day in days])
+    folder = new_workspace(spark, "test")
+    rows.repartition(5).write.parquet(f"{folder}/metric_history.parquet")
+    spark.conf.set("spark.sql.files.openCostInBytes", "128m")  # a task for each file
+    try:
+        found = read(spark, folder)
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert len(found.inputFiles()) == len(days)
+    assert sorted(found.collect()) == sorted(rows.collect())
+
+
+def test_a_large_partition_is_shared_out(spark, monkeypatch):
+    monkeypatch.setattr(files, "ROWS_PER_WRITER", 10)
+    rows = spark.range(100).select("id", F.when(F.col("id") < 90, "large").otherwise("small").alias("part"))
+    dealt = by_partition(rows, ["part"])
+    assert "REBALANCE" in dealt._jdf.queryExecution().executedPlan().toString().upper()
+    assert sorted(dealt.collect()) == sorted(rows.collect())
