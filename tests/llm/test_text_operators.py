@@ -1,6 +1,8 @@
 """Text operators against brute-force versions and round trips, odd rows included."""
 
+import itertools
 import re
+import string
 from collections import defaultdict
 
 import numpy as np
@@ -53,6 +55,18 @@ def test_random_words_are_encoded_like_the_library_does(library):
         assert ids[offsets[i] : offsets[i + 1]].tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_words_of_a_large_vocabulary_are_encoded_once(monkeypatch):
+    """A text with half a million different words does not push them out of the cache."""
+    encoder, asked = bpe.load(bpe.default_vocabulary()), []
+    encode_words = encoder.encode_words
+    monkeypatch.setattr(encoder, "encode_words", lambda words: asked.append(len(words)) or encode_words(words))
+    encoder._forget()
+    text = pa.array([" ".join("word" + "".join(end) for end in itertools.product(string.ascii_lowercase, repeat=4))])
+    first, again = encoder.encode(text)[0], encoder.encode(text)[0]
+    encoder._forget()
+    assert asked == [26**4, 0] and np.array_equal(first, again)
+
+
 def test_packed_pieces_hold_every_token_once(docs, library):
     rows = packing.pack_documents(docs, bpe.default_vocabulary()).collect()
     pieces, sequences = defaultdict(dict), defaultdict(list)

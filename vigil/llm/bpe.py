@@ -44,8 +44,8 @@ LATIN_END = "\u0250"
 WORD_END = "\n"  # stands for the word-end suffix; never occurs inside a word
 NEVER = 1 << 40
 MATCH = [("end", np.int64), ("token", np.int32)]
-PAIR_CACHE = 100_000
-WORD_CACHE_BYTES = 16 << 20
+PAIR_CACHE = 200_000
+WORD_CACHE_BYTES = 32 << 20
 GATHER_TOKENS = 1 << 19
 
 
