@@ -6,15 +6,14 @@ Two Structured Streaming queries read the same source:
   min, max per column, matches per predicate), and
 * a **frequency** aggregation per day, column and value.
 
-Both group by the day of the event time, carried as a timestamp under a
-watermark, so Spark's state store keeps each day open for late rows (up to
-the watermark delay) and then drops it; state does not grow with the length
-of the stream.  In
-update mode every emitted row is the full current aggregate of its key, so
-the summary sink merges it into the state tables of
+The summary is a running aggregate: its state holds one row per planned day,
+however many rows arrive, and every emitted row is the full current aggregate of
+its day, so the sink merges it into the state tables of
 :mod:`vigil.operators.state` with a keyed upsert (newest batch wins).  Value
-counts are many, so each batch only adds those that it changed, in a folder of
-its own; counts never fall, so readers take the largest of a value.  A
+counts are many, up to one for each row, so no running state is kept of them:
+each batch counts the values of its own rows and leaves the counts in a folder of
+its own, and readers add them up.  The work and memory of a batch follow
+its rows, not all that came before.  Rows count for their day however late they land.  A
 replayed batch rewrites the same values: both sinks are idempotent and the
 checkpoint makes the whole pipeline exactly-once.
 
@@ -33,7 +32,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from vigil.operators.history import read_partitioned, upsert
-from vigil.operators.metrics import VALUE_SLOTS, stacked_values
+from vigil.operators.metrics import VALUE_SLOTS, value_frequencies
 from vigil.operators.periods import PeriodPlan
 from vigil.operators.state import (
     FREQUENCY_SCHEMA,
@@ -43,9 +42,6 @@ from vigil.operators.state import (
     unpivot_summary,
 )
 
-# Rows may land this long after their event time and still count.
-DEFAULT_LATENESS = "31 days"
-
 _BATCH = T.StructField("batch_id", T.LongType())
 STREAM_SUMMARY_SCHEMA = T.StructType(SUMMARY_SCHEMA.fields + [_BATCH])
 STREAM_FREQUENCY_SCHEMA = T.StructType(FREQUENCY_SCHEMA.fields + [_BATCH])
@@ -73,8 +69,7 @@ class DailyStateStream:
 
 
 def _batch_days(batch: DataFrame) -> list[tuple]:
-    """The days an update batch touches.  Only days the watermark keeps open
-    can be updated, so the list is bounded by the lateness allowed."""
+    """The days an update batch touches, at most those planned."""
     return [(r["data_date"],) for r in batch.select("data_date").distinct().collect()]
 
 
@@ -87,7 +82,6 @@ def start_daily_state_stream(
     predicates: list[str],
     state_root: str,
     checkpoint_root: str,
-    lateness: str = DEFAULT_LATENESS,
     available_now: bool = True,
 ) -> DailyStateStream:
     """Start the summary and frequency queries over ``stream``.
@@ -99,15 +93,12 @@ def start_daily_state_stream(
     """
     if plan.whole_table or plan.spec.run_type != "daily":
         raise ValueError("a daily state stream needs a daily plan on a time column")
-    column = plan.spec.column
-    # The day label, and the same day as a timestamp for the watermark (which
-    # needs a timestamp with time zone; the label itself is zone-free).
-    rows = plan.assign(stream).withColumn("_day", F.to_timestamp("data_date")).withWatermark("_day", lateness)
+    rows = plan.assign(stream)
     summary_path, frequency_path = state_paths(state_root)
     schema = stream.schema
 
     exprs, structs = summary_aggregates(schema, columns, predicates)
-    summary_agg = rows.groupBy("_day", "data_date").agg(*exprs)
+    summary_agg = rows.groupBy("data_date").agg(*exprs)
 
     def sink_summary(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -139,25 +130,21 @@ def start_daily_state_stream(
 
     freq_q = None
     if frequency_columns:
-        stacked = stacked_values(rows, frequency_columns, ["_day", "data_date"])
-        freq_agg = stacked.groupBy("_day", "data_date", "instance", *VALUE_SLOTS).agg(
-            F.count(F.lit(1)).alias("count")
-        )
-
         def sink_frequency(batch: DataFrame, batch_id: int) -> None:
-            changed = batch.select(*FREQUENCY_SCHEMA.fieldNames(), F.lit(batch_id).cast("bigint").alias("batch_id"))
-            changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
+            counts = value_frequencies(batch, frequency_columns)
+            counts = counts.select(*FREQUENCY_SCHEMA.fieldNames(), F.lit(batch_id).cast("bigint").alias("batch_id"))
+            counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
                 frequency_path
             )
 
-        freq_q = start(freq_agg, sink_frequency, "frequency")
+        freq_q = start(rows, sink_frequency, "frequency")
     return DailyStateStream(summary_q, freq_q)
 
 
 def current_frequencies(spark: SparkSession, state_root: str) -> DataFrame:
     """The value counts of all batches so far, one row per day, column and value."""
-    changes = read_partitioned(spark, state_paths(state_root)[1], STREAM_FREQUENCY_SCHEMA)
-    counts = changes.groupBy("data_date", "instance", *VALUE_SLOTS).agg(F.max("count").alias("count"))
+    batches = read_partitioned(spark, state_paths(state_root)[1], STREAM_FREQUENCY_SCHEMA)
+    counts = batches.groupBy("data_date", "instance", *VALUE_SLOTS).agg(F.sum("count").alias("count"))
     return counts.select(*FREQUENCY_SCHEMA.fieldNames())
 
 
@@ -181,7 +168,6 @@ def stream_metrics(
     requests,
     state_root: str,
     checkpoint_root: str,
-    lateness: str = DEFAULT_LATENESS,
 ) -> DataFrame:
     """Process everything the stream has, then return metrics of the plan's days
     (``data_date, name, instance, value``) read off the maintained state."""
@@ -189,7 +175,7 @@ def stream_metrics(
 
     columns, freq, preds = _stream_requests(requests)
     running = start_daily_state_stream(
-        spark, stream, plan, columns, freq, preds, state_root, checkpoint_root, lateness, available_now=True
+        spark, stream, plan, columns, freq, preds, state_root, checkpoint_root, available_now=True
     )
     running.await_termination()
     summary, frequency = read_state(spark, state_root)[0], current_frequencies(spark, state_root)
