@@ -5,13 +5,14 @@ from datetime import date, datetime
 from itertools import combinations
 
 from vigil.model import Check, Constraint, PeriodSpec
+from vigil.operators import explain
 from vigil.operators.checks import evaluate_constraints
 from vigil.operators.explain import explain_failures
 from vigil.operators.incidents import failure_incidents
 from vigil.operators.periods import plan_periods
 from vigil.operators.references import Reference, check_reference
 from vigil.operators.suggestions import suggest_constraints
-from vigil.workspace import new_workspace
+from vigil.workspace import kept, new_workspace
 
 AS_OF = date(2024, 1, 10)
 
@@ -64,6 +65,28 @@ def test_explanation_equals_an_unpruned_search(spark):
     assert {len(conditions) for _, conditions in found} == {1, 2}
 
 
+def test_an_explanation_keeps_each_row_once_and_no_counts_of_rare_values(spark, monkeypatch):
+    days = PeriodSpec("daily", "2024-01-01", "2024-01-02", "at")
+    rows = [(datetime(2024, 1, 1, 8), None if n % 4 == 0 else n, n) for n in range(400)]
+    table = spark.createDataFrame(rows, "at timestamp_ntz, pk long, who long")
+    check = Check("c", "Error", "", "local", "t", days, (
+        Constraint("filled", "isComplete", column="pk"),
+        Constraint("early", "satisfies", predicate="who < 100", op=">", threshold=0.9),
+        Constraint("late", "satisfies", predicate="who > 300", op=">", threshold=0.9),
+    ), (), save_input_data=False)
+    plan = plan_periods(days, AS_OF)
+    sizes = []
+
+    def counted(df):
+        out = kept(df)
+        sizes.append(out.count())
+        return out
+
+    monkeypatch.setattr(explain, "kept", counted)
+    assert explain_failures(table, plan, check, evaluate_constraints(spark, table, plan, check), ["who"], least_percent=2).count() == 0
+    assert max(sizes) == len(rows)
+
+
 def test_incidents_end_with_the_next_pass(spark):
     # Day, verdict and run; days 3 and 6 have no result, and day 4 was run twice.
     results = [(1, "Failure", 1), (2, "Failure", 1), (4, "Failure", 1), (4, "Success", 2), (5, "Failure", 1), (5, "Failure", 1), (7, "Failure", 1)]

@@ -33,23 +33,25 @@ def explain_failures(
     reported if it holds at least ``least_percent`` of the violating rows, if their share in
     it is at least ``lift`` times their share among all rows, and if no part of it is reported.
 
-    Rows are counted by their values once.  A value with too few violations cannot be part of
-    a reported combination, so all such values become one before combinations are
-    counted.  At most ``100 / least_percent`` values of a column are left for each constraint, so the
-    search does not grow with the number of different values.
+    A value with too few violations cannot be part of a reported combination, so all such
+    values become one before rows are counted by their values.  At most ``100 / least_percent``
+    values of a column are left for each constraint, so neither the search nor the memory for
+    its counts grows with the number of different values.
     """
-    failed = verdicts.where("constraint_status = 'Failure'").select("data_date", "constraint_id").distinct()
+    failed = kept(verdicts.where("constraint_status = 'Failure'").select("data_date", "constraint_id").distinct())
     failed = broadcast_if_bounded(failed, len(plan.periods) * len(check.constraints))
-    marked = with_violations(df, plan, check).select("data_date", "violated", *[_condition(c).alias(c) for c in columns])
+    marked = with_violations(df, plan, check).join(failed, "data_date", "left_semi")
+    marked = kept(marked.select("data_date", "violated", *[_condition(c).alias(c) for c in columns]))
     violating = F.array_contains("violated", F.col("constraint_id"))
-    counts = [F.count("*").alias("matched"), F.count_if(violating).alias("violations")]
-    cells = kept(marked.join(failed, "data_date").groupBy("constraint_id", *columns).agg(*counts))
+    looked_at = marked.join(failed, "data_date").select("constraint_id", violating.alias("violates"), *columns)
+    counts = [F.count("*").alias("matched"), F.count_if("violates").alias("violations")]
 
-    totals = cells.groupBy("constraint_id").agg(F.sum("matched").alias("all_rows"), F.sum("violations").alias("all_violations"))
-    totals = broadcast_if_bounded(totals.where("all_violations > 0"), len(check.constraints))
+    totals = looked_at.groupBy("constraint_id").agg(F.count("*").alias("all_rows"), F.count_if("violates").alias("all_violations"))
+    totals = kept(totals.where("all_violations > 0"))
+    totals = broadcast_if_bounded(totals, len(check.constraints))
     enough = F.col("violations") * 100 >= F.col("all_violations") * least_percent
-    values = cells.select("constraint_id", "violations", F.explode(F.array(*columns)).alias("value"))
-    values = values.groupBy("constraint_id", "value").agg(F.sum("violations").alias("violations"))
+    values = looked_at.where("violates").select("constraint_id", F.explode(F.array(*columns)).alias("value"))
+    values = values.groupBy("constraint_id", "value").agg(F.count("*").alias("violations"))
     frequent = values.join(totals, "constraint_id").where(enough).groupBy("constraint_id").agg(F.collect_list("value").alias("frequent"))
     frequent = broadcast_if_bounded(frequent, len(check.constraints))
 
@@ -57,8 +59,8 @@ def explain_failures(
         return F.when(F.array_contains("frequent", F.col(c)), F.col(c)).otherwise(RARE).alias(c)
 
     sums = [F.sum("matched").alias("matched"), F.sum("violations").alias("violations")]
-    small = cells.join(frequent, "constraint_id").select("constraint_id", "matched", "violations", *[merged(c) for c in columns])
-    small = small.groupBy("constraint_id", *columns).agg(*sums)
+    small = looked_at.join(frequent, "constraint_id").select("constraint_id", "violates", *[merged(c) for c in columns])
+    small = small.groupBy("constraint_id", *columns).agg(*counts)
     # Every combination of the columns; a column that is left out is null.
     combined = small.cube("constraint_id", *columns).agg(*sums).where("constraint_id is not null")
     conditions = F.array_sort(F.array_compact(F.array(*columns)))
