@@ -3,9 +3,13 @@
 import re
 from datetime import date
 
-from vigil.model import PeriodSpec
+import pytest
+
+from vigil.model import MetricSpec, PeriodSpec, Profile
 from vigil.operators.metrics import MetricRequest, compute_metrics
 from vigil.operators.periods import plan_periods
+from vigil.plans.jobs import Storage, profile_metrics
+from vigil.workspace import new_workspace
 
 
 def plan_text(df, capsys):
@@ -42,3 +46,16 @@ def test_range_reaches_the_scan_and_columns_are_pruned(spark, sf0001, capsys):
     assert "LessThan(createdts,2024-02-01T00:00)" in text
     read_schemas = [line for line in text.splitlines() if line.startswith("ReadSchema")]
     assert read_schemas and all("order_note" not in s and "currency" not in s for s in read_schemas)
+
+
+@pytest.mark.parametrize("run_type, start, end", [("yearly", "2023", "2024-03-20")])
+def test_stored_value_counts_of_a_period_are_not_grouped_again(spark, sf0001, capsys, run_type, start, end):
+    orders = spark.read.parquet(f"{sf0001}/order_fact.parquet")
+    metrics = tuple(MetricSpec(name, "customer_id") for name in ("CountDistinct", "Uniqueness", "Distinctness"))
+    profile = Profile(profile_name="p", description="", input_source="local", table_name="order_fact",
+                      period=PeriodSpec(run_type, start, end, "createdts"), metrics=metrics)
+    plan, stored = profile_metrics(spark, profile, orders, date(2024, 3, 15), Storage.under(new_workspace(spark, "test")))
+    direct = compute_metrics(spark, orders, plan, [MetricRequest(m.name, m.instance) for m in metrics])
+    assert sorted(stored.collect()) == sorted(direct.collect())
+    keys = [line for line in plan_text(stored, capsys).splitlines() if line.startswith("Keys")]
+    assert keys and not any("v_long" in line for line in keys)
