@@ -48,7 +48,7 @@ def test_range_reaches_the_scan_and_columns_are_pruned(spark, sf0001, capsys):
     assert read_schemas and all("order_note" not in s and "currency" not in s for s in read_schemas)
 
 
-@pytest.mark.parametrize("run_type, start, end", [("yearly", "2023", "2024-03-20")])
+@pytest.mark.parametrize("run_type, start, end", [("yearly", "2023", "2024-03-20"), ("monthly", "2024-01", "2024-03-15")])
 def test_stored_value_counts_of_a_period_are_not_grouped_again(spark, sf0001, capsys, run_type, start, end):
     orders = spark.read.parquet(f"{sf0001}/order_fact.parquet")
     metrics = tuple(MetricSpec(name, "customer_id") for name in ("CountDistinct", "Uniqueness", "Distinctness"))
