@@ -186,6 +186,7 @@ def stream_metrics(
         frequency.where(F.col("data_date").isin(*days)),
         plan,
         requests,
+        same_periods=True,
     )
 
 
