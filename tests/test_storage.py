@@ -265,3 +265,20 @@ def test_a_large_partition_is_shared_out(spark, monkeypatch):
     dealt = by_partition(rows, ["part"])
     assert "REBALANCE" in dealt._jdf.queryExecution().executedPlan().toString().upper()
     assert sorted(dealt.collect()) == sorted(rows.collect())
+
+
+def test_folders_of_many_small_partitions_are_listed_by_one_job(spark):
+    path = f"{new_workspace(spark, 'test')}/metrics"
+    days = spark.range(9 * 33).selectExpr("id % 9 as table_name", "id div 9 as data_date", "id")
+    days.repartition(4, "table_name").write.partitionBy("table_name", "data_date").parquet(path)
+    threshold = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+    before = spark.conf.get(threshold)
+    spark.sparkContext.setJobGroup("listing", "listing")
+    try:
+        rows = read_partitioned(spark, path, days.schema)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("listing")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) == 1
+    assert spark.conf.get(threshold) == before
+    assert rows.count() == 9 * 33
