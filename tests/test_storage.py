@@ -18,7 +18,7 @@ from vigil.operators.history import (
 )
 from vigil.operators.metrics import MetricRequest, compute_metrics
 from vigil.operators.periods import plan_periods
-from vigil.operators.snapshot import read_snapshot, write_snapshot
+from vigil.operators.snapshot import read_snapshot, read_without_placeholders, write_snapshot, write_with_placeholders
 from vigil.operators.state import metrics_from_state, read_state, write_state
 from vigil.plans.folder_jobs import read_metrics_catalog, read_metrics_path
 from vigil.plans.suite import suite_from_dict
@@ -282,3 +282,19 @@ def test_folders_of_many_small_partitions_are_listed_by_one_job(spark):
     assert len(jobs) == 1
     assert spark.conf.get(threshold) == before
     assert rows.count() == 9 * 33
+
+
+def test_a_large_period_read_by_one_task_is_written_by_several(spark):
+    path = f"{new_workspace(spark, 'test')}/saved"
+    rows = spark.range(0, 50_000, 1, 1).select("id", F.lit("2024-01-01").alias("data_date"))
+    sizes = ["spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.minPartitionSize"]
+    for size in sizes:
+        spark.conf.set(size, "16k")
+    try:
+        write_with_placeholders(rows, rows.select("data_date").limit(1), path)
+    finally:
+        for size in sizes:
+            spark.conf.unset(size)
+    saved = read_without_placeholders(spark, path, rows.schema)
+    assert len(saved.inputFiles()) > 1
+    assert saved.count() == saved.distinct().count() == 50_000
