@@ -5,10 +5,11 @@ from datetime import date, datetime
 from itertools import combinations
 
 from vigil.model import Check, Constraint, PeriodSpec
-from vigil.operators import explain
+from vigil.operators import explain, suggestions
 from vigil.operators.checks import evaluate_constraints
 from vigil.operators.explain import explain_failures
 from vigil.operators.incidents import failure_incidents
+from vigil.operators.metrics import compute_metrics
 from vigil.operators.periods import plan_periods
 from vigil.operators.references import Reference, check_reference
 from vigil.operators.suggestions import suggest_constraints
@@ -136,3 +137,33 @@ def test_suggestions_hold_for_the_past_only(spark):
         ("kind", "isUnique"): (None, None, 0),
         ("kind", "isContainedIn"): (None, ["a", "b"], 1),
     }
+
+
+def test_suggestions_count_only_values_that_one_past_day_leaves_open(spark, monkeypatch):
+    counted = []
+
+    def recorded(spark, df, plan, requests, **options):
+        counted.append((len(plan.periods), {r.instance for r in requests if r.is_frequency}))
+        return compute_metrics(spark, df, plan, requests, **options)
+
+    monkeypatch.setattr(suggestions, "compute_metrics", recorded)
+    # Day 2 is of middling size; "late" repeats and "words" has a third value on day 3 only.
+    rows = [
+        (1, 1, "a", 1, "x", None), (2, 2, "a", 2, "x", None), (2, 3, "a", 3, "y", None), (2, None, None, None, None, None),
+        (3, 4, "b", 5, "x", "n"), (3, 5, "b", 5, "y", None), (3, 6, "c", 6, "z", None), (3, 7, "c", 7, "z", None),
+        (5, 8, "d", 8, "x", "n"), (5, 8, "a", 8, "w", "n"),
+    ]
+    rows = [(datetime(2024, 1, d, n), *rest) for n, (d, *rest) in enumerate(rows)]
+    table = spark.createDataFrame(rows, "at timestamp_ntz, id int, kind string, late int, words string, rare string")
+    plan = plan_periods(PeriodSpec("daily", "2024-01-01", "2024-01-07", "at"), AS_OF)
+    found = suggest_constraints(table, plan, date(2024, 1, 5), most_values=3).where("constraint_type in ('isUnique', 'isContainedIn')")
+    found = {(r.column_name, r.constraint_type): (r.allowed, r.failed_days) for r in found.collect()}
+    assert found == {
+        ("at", "isUnique"): (None, 0),
+        ("id", "isUnique"): (None, 1),
+        ("rare", "isUnique"): (None, 1),
+        ("kind", "isContainedIn"): (["a", "b", "c"], 1),
+        ("words", "isContainedIn"): (["x", "y", "z"], 1),
+        ("rare", "isContainedIn"): (["n"], 0),
+    }
+    assert counted == [(1, set(table.columns)), (6, {"at", "id", "late", "words", "rare"})]

suggest_constraints: count only values that one past day leaves open

Symptom: suggest_constraints spilled to disk, as every task held the distinct values of all columns: 3514 MB spilled for 1.3 GB of orders and shipments (local run, 6 threads, 3 GB heap).
Evidence: The four stages with all of the spill, 85% of the task time, were counting each value of each column per day, though most columns repeat a value, or have many values, on any single day.
Fix: One past day of middling size is counted first. Columns that repeat a value there cannot be unique, and texts with too many values there cannot be a short list, so only the other columns are counted over all days.
Effect: at 1 GB of input CPU 2214 -> 706 s, shuffle 2.66 -> 0.35 GB, spill 3.03 -> 0.00 GB, read 3.26 -> 3.46 GB, longest task 66 -> 9 s, peak JVM execution memory of a task 873 -> 470 MB; at 6 GB of input CPU 10233 -> 1985 s, shuffle 15.45 -> 0.70 GB, spill 11.23 -> 0.44 GB, read 19.57 -> 20.23 GB, longest task 108 -> 25 s, peak JVM execution memory of a task 1845 -> 638 MB; with hot keys, at 1 GB of input CPU 2228 -> 752 s, shuffle 2.62 -> 0.35 GB, spill 3.18 -> 0.00 GB, read 3.24 -> 3.43 GB, longest task 60 -> 10 s, peak JVM execution memory of a task 885 -> 470 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigil.operators.metrics import MetricRequest, compute_metrics, is_numeric_type
-from vigil.operators.periods import PERIOD, PeriodPlan, with_own_names
+from vigil.operators.periods import PERIOD, PeriodPlan, count_rows_per_period, with_own_names
 
 SUGGESTION_SCHEMA = "column_name string, constraint_type string, threshold double, allowed array<string>, failed_days bigint"
 
@@ -25,12 +25,40 @@ def suggest_constraints(df: DataFrame, plan: PeriodPlan, judge_from: date, most_
 
     Periods without rows are passed over, and columns without any value get no suggestion.
     """
-    return _from_metrics(df, plan, judge_from).unionByName(_from_values(df, plan, judge_from, most_values))
+    repeating, varied = _ruled_out(df, plan, judge_from, most_values)
+    maybe_unique = [c for c in df.columns if c not in repeating]
+    maybe_few = [f.name for f in df.schema if isinstance(f.dataType, T.StringType) and f.name not in varied]
+    return _from_metrics(df, plan, judge_from, maybe_unique).unionByName(_from_values(df, plan, judge_from, most_values, maybe_few))
 
 
-def _from_metrics(df: DataFrame, plan: PeriodPlan, judge_from: date) -> DataFrame:
+def _ruled_out(df: DataFrame, plan: PeriodPlan, judge_from: date, most_values: int) -> tuple[set[str], set[str]]:
+    """Columns that repeat a value within one past period, and columns with more than
+    ``most_values`` values in it.
+
+    One period is enough to rule out ``isUnique`` and ``isContainedIn``, so the values of these
+    columns, which can be as many as the rows, need no counting over all periods.  A period of
+    middling size is taken: one with few rows shows little, and the largest may hold most rows.
+    """
+    spark = df.sparkSession
+    past = {p.data_date: p for p in plan.periods if p.data_date < judge_from.isoformat()}
+    if len(past) < 2:
+        return set(), set()
+    sizes = count_rows_per_period(spark, df, plan).where("rows > 0").orderBy("rows", "data_date").collect()
+    filled = [past[r["data_date"]] for r in sizes if r["data_date"] in past]
+    if len(filled) < 2:
+        return set(), set()
+    one = PeriodPlan(plan.spec, plan.as_of, (filled[(len(filled) - 1) // 2],))
+    wanted = [MetricRequest(name, c) for c in df.columns for name in ("Uniqueness", "CountDistinct")]
+    found = compute_metrics(spark, df, one, wanted).where("value is not null").collect()
+    repeating = {r["instance"] for r in found if r["name"] == "Uniqueness" and r["value"] < 1}
+    varied = {r["instance"] for r in found if r["name"] == "CountDistinct" and r["value"] > most_values}
+    return repeating, varied
+
+
+def _from_metrics(df: DataFrame, plan: PeriodPlan, judge_from: date, maybe_unique: list[str]) -> DataFrame:
     numeric = [f.name for f in df.schema if is_numeric_type(f.dataType)]
-    wanted = [MetricRequest(name, c) for c in df.columns for name in ("Completeness", "Uniqueness")]
+    wanted = [MetricRequest("Completeness", c) for c in df.columns]
+    wanted += [MetricRequest("Uniqueness", c) for c in maybe_unique]
     wanted += [MetricRequest("Minimum", c) for c in numeric]
     metrics = compute_metrics(df.sparkSession, df, plan, wanted)
     of = {name: F.max(F.when(F.col("name") == name, F.col("value"))).alias(name) for name in ("Completeness", "Uniqueness", "Minimum")}
@@ -56,7 +84,7 @@ def _from_metrics(df: DataFrame, plan: PeriodPlan, judge_from: date) -> DataFram
     less_complete = rule("hasCompleteness", F.col("Completeness") < F.col("lowest"), F.col("lowest"))
     rules = F.array(
         F.when(F.col("lowest") == 1, incomplete).otherwise(less_complete),
-        rule("isUnique", F.col("Uniqueness") < 1),
+        F.when(F.col("column_name").isin(maybe_unique), rule("isUnique", F.col("Uniqueness") < 1)),
         F.when(F.col("column_name").isin(numeric), rule("isNonNegative", F.col("Minimum") < 0)),
     )
     broken_days = days.select("column_name", "learned", F.inline(F.array_compact(rules)))
@@ -68,9 +96,8 @@ def _from_metrics(df: DataFrame, plan: PeriodPlan, judge_from: date) -> DataFram
     return judged.where("against = 0").select("column_name", "constraint_type", "threshold", nothing, "failed_days")
 
 
-def _from_values(df: DataFrame, plan: PeriodPlan, judge_from: date, most_values: int) -> DataFrame:
+def _from_values(df: DataFrame, plan: PeriodPlan, judge_from: date, most_values: int, texts: list[str]) -> DataFrame:
     spark = df.sparkSession
-    texts = [f.name for f in df.schema if isinstance(f.dataType, T.StringType)]
     rows = with_own_names(plan.assign(df))
     learned = rows.where(F.col(PERIOD) < judge_from.isoformat())
     judged = rows.where(F.col(PERIOD) >= judge_from.isoformat())
