@@ -28,3 +28,16 @@ def test_values_of_all_batches_count_without_running_state(spark, tmp_path):
     running = start_daily_state_stream(spark, stream, plan, ["pk"], ["pk"], [], state, checkpoints)
     running.await_termination()
     assert running.frequency.lastProgress["stateOperators"] == []
+
+
+def test_running_state_has_parts_for_its_days(spark, tmp_path):
+    plan = plan_periods(PeriodSpec("daily", "2024-01-01", "2024-01-20", "created"), date(2024, 4, 1))
+    landing, state, checkpoints = (f"{tmp_path}/{n}" for n in ("landing", "state", "checkpoints"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.createDataFrame([(1, datetime(2024, 1, d, 8)) for d in range(1, 25)], SCHEMA).write.parquet(landing)
+    stream = spark.readStream.schema(SCHEMA).parquet(landing)
+    running = start_daily_state_stream(spark, stream, plan, ["pk"], [], [], state, checkpoints)
+    running.await_termination()
+    kept = running.summary.lastProgress["stateOperators"][0]
+    assert (kept["numShufflePartitions"], kept["numRowsTotal"]) == (2, 19)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before

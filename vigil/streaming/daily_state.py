@@ -24,6 +24,8 @@ rolls daily state up into months.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +49,10 @@ STREAM_SUMMARY_SCHEMA = T.StructType(SUMMARY_SCHEMA.fields + [_BATCH])
 STREAM_FREQUENCY_SCHEMA = T.StructType(FREQUENCY_SCHEMA.fields + [_BATCH])
 
 
+# Running state is one row a day.
+DAYS_PER_STATE_PART = 16
+
+
 @dataclass
 class DailyStateStream:
     """The two running queries of a daily state stream."""
@@ -68,6 +74,22 @@ class DailyStateStream:
             q.stop()
 
 
+@contextmanager
+def _state_shared_by_days(spark: SparkSession, days: int) -> Iterator[None]:
+    """Streams started here keep their running state in a number of parts that follows the ``days`` planned.
+
+    Each part costs a task and files in every batch, and there is one row a day to keep,
+    however many rows arrive.  A stream that was started before keeps its number of parts.
+    """
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    try:
+        spark.conf.set(name, min(int(before), -(-days // DAYS_PER_STATE_PART)))
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _batch_days(batch: DataFrame) -> list[tuple]:
     """The days an update batch touches, at most those planned."""
     return [(r["data_date"],) for r in batch.select("data_date").distinct().collect()]
@@ -126,7 +148,8 @@ def start_daily_state_stream(
         writer = writer.trigger(availableNow=True) if available_now else writer
         return writer.start()
 
-    summary_q = start(summary_agg, sink_summary, "summary")
+    with _state_shared_by_days(spark, len(plan.periods)):
+        summary_q = start(summary_agg, sink_summary, "summary")
 
     freq_q = None
     if frequency_columns:
