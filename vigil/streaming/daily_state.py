@@ -35,7 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vigil.operators.history import read_partitioned, upsert
 from vigil.operators.metrics import VALUE_SLOTS, value_frequencies
-from vigil.operators.periods import PeriodPlan
+from vigil.operators.periods import OWN_DATA_DATE, PeriodPlan
 from vigil.operators.state import (
     FREQUENCY_SCHEMA,
     SUMMARY_SCHEMA,
@@ -160,7 +160,9 @@ def start_daily_state_stream(
                 frequency_path
             )
 
-        freq_q = start(rows, sink_frequency, "frequency")
+        # A batch given to a function is read with all its columns, needed or not.
+        counted = [OWN_DATA_DATE if c == "data_date" else c for c in frequency_columns]
+        freq_q = start(rows.select("data_date", *counted), sink_frequency, "frequency")
     return DailyStateStream(summary_q, freq_q)
 
 
